@@ -1,7 +1,7 @@
 """Gap filling of long (entity, year, value) series with window functions.
 
 These work on long input of any origin. For wide tables, where one row already holds
-an entity's whole series, ``tessera.operators.reshape.fill_within_row`` does the same
+an entity's whole series, ``tessera.operators.reshape.series_frame`` does the same
 work without a shuffle.
 """
 

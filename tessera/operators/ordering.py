@@ -26,20 +26,19 @@ def _sort_keys(order: list) -> list[Column]:
 def range_buckets(df: DataFrame, order: list, buckets: int | None = None) -> DataFrame:
     """Range-partition by ``order``, sort each bucket, and record bucket and position.
 
+    Without an order the existing partitions serve as buckets (any order is fine).
+
     Bucket ``b`` holds keys below those of bucket ``b + 1``; ``_pos`` is the 0-based
     position inside the bucket. The result is checkpointed to the session's
     checkpoint folder, which cuts the lineage and fixes the buckets for later passes.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = _sort_keys(order)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_BUCKET, F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    if order:
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        keys = _sort_keys(order)
+        df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.withColumn(_BUCKET, F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     ranged = ranged.withColumn(_POS, F.col("_mid") - F.shiftleft(F.col(_BUCKET).cast("long"), 33)).drop("_mid")
     return ranged.checkpoint(eager=True)
 
@@ -47,6 +46,9 @@ def range_buckets(df: DataFrame, order: list, buckets: int | None = None) -> Dat
 def row_index(df: DataFrame, order: list, index_col: str = "index", start: int = 0, buckets: int | None = None) -> DataFrame:
     """Number rows densely from ``start`` in the stated order (ascending, nulls last).
 
+    With an empty ``order`` the numbering follows the existing partitions, which
+    saves the range shuffle when any order will do.
+
     Per-bucket row counts (one row per bucket) are turned into offsets and broadcast
     back; no step holds more than one bucket of rows.
     """

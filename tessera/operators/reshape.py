@@ -75,13 +75,12 @@ def _carry(arr):
     return F.aggregate(arr, start, step, lambda acc: acc["a"])
 
 
-def filled_array(cols: list[str], backward: bool = True):
-    """The row's year values as an array, gaps filled from the same row.
+def fill_array(arr, backward: bool = True):
+    """Gaps of a double array filled from the same array.
 
     Forward first (latest earlier known value); with ``backward`` a leading gap then
-    takes the earliest later known value. A row with no known value stays null.
+    takes the earliest later known value. An array with no known value stays null.
     """
-    arr = F.array(*[F.col(c).cast("double") for c in cols])
     ahead = _carry(arr)
     if not backward:
         return ahead
@@ -89,22 +88,51 @@ def filled_array(cols: list[str], backward: bool = True):
     return F.zip_with(ahead, behind, lambda a, b: F.coalesce(a, b))
 
 
-def fill_within_row(df: DataFrame, cols: list[str] | None = None, backward: bool = True) -> DataFrame:
-    """Fill each row's missing years from the same row: the latest earlier known value,
-    else (with ``backward``) the earliest later one; a row with no known value stays null.
+def series_array(cols: list[str]):
+    """A wide row's year values as one array of doubles, NaN as null."""
+    return F.array(*[nan_to_null(c) for c in cols])
 
-    A wide row already holds one country's whole series, so this needs no shuffle and
-    no window: the years are filled as one array per row and put back as columns.
-    """
-    cols = cols or year_columns(df)
-    others = [F.col(f"`{c}`") for c in df.columns if c not in set(cols)]
-    with_arr = df.select(*others, filled_array(cols, backward).alias("_filled"))
-    return with_arr.select(*others, *[F.col("_filled")[i].alias(c) for i, c in enumerate(cols)])
 
+def year_labels(cols: list[str]) -> list[str]:
+    """Four-digit year texts of year columns (``y1960`` gives ``'1960'``)."""
+    return [YEAR_COLUMN.match(c).group(1) for c in cols]
 
-def forward_fill_within_row(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Carry each row's latest earlier known value forward; leading gaps stay null."""
-    return fill_within_row(df, cols, backward=False)
+
+def series_frame(
+    wide: DataFrame,
+    value: str,
+    fill: str | None = "both",
+    keys=PAIR_KEYS,
+    dedupe: str | None = "keys",
+) -> DataFrame:
+    """Keys plus one array column ``value`` holding the row's years in order.
+
+    A wide row already holds one entity's whole series, so filling needs no shuffle
+    and no window: ``fill`` is ``'both'`` (earlier value first, then later),
+    ``'forward'`` or None. ``dedupe='keys'`` keeps one row per key (rows repeating
+    the keys are identical copies); ``'rows'`` removes only rows that repeat keys and
+    values alike.
+    """
+    keys = list(keys)
+    cols = year_columns(wide)
+    base = wide.select(*keys, series_array(cols).alias(value))
+    if dedupe == "keys":
+        base = base.dropDuplicates(keys)
+    elif dedupe == "rows":
+        base = base.distinct()
+    if fill:
+        base = base.select(*keys, fill_array(F.col(value), backward=(fill == "both")).alias(value))
+    return base
+
+
+def explode_series(df: DataFrame, ids: list[str], years: list[str], values: list[str], year_name: str = "year") -> DataFrame:
+    """Long rows from aligned series arrays: one row per id tuple and year.
+
+    ``values`` are array columns with one element per entry of ``years``; null
+    elements give null values (rows are never dropped).
+    """
+    labelled = df.select(*ids, F.array(*[F.lit(y) for y in years]).alias(year_name), *values)
+    return labelled.select(*ids, F.inline(F.arrays_zip(year_name, *values)))
 
 
 def melt_years(
@@ -123,28 +151,6 @@ def melt_years(
     return long.select(*ids, F.substring("_ycol", 2, 4).alias(year_name), value_name)
 
 
-def melt_year_pairs(df: DataFrame, ids: list[str], left: tuple[str, str], right: tuple[str, str]) -> DataFrame:
-    """Melt two aligned sets of year columns at once.
-
-    ``left`` and ``right`` are (column prefix, value name); the columns are named
-    prefix + year. Used to melt a joined wide panel in one pass.
-    """
-    lp, lname = left
-    rp, rname = right
-    years = sorted(int(c[len(lp):]) for c in df.columns if c.startswith(lp) and c[len(lp):].isdigit())
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(str(y)).alias("year"),
-                F.col(f"{lp}{y}").alias(lname),
-                F.col(f"{rp}{y}").alias(rname),
-            )
-            for y in years
-        ]
-    )
-    return df.select(*ids, F.inline(rows))
-
-
 def one_hot(
     df: DataFrame,
     col: str,

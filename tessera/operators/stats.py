@@ -81,27 +81,43 @@ def tukey_outliers(
     """
     from tessera.operators.lookup import broadcast_small
 
-    group_cols = group_cols or []
-    f = fences.select(*group_cols, "lower", "upper")
-    f = broadcast_small(f, row_bound=fence_rows if fence_rows is not None else (1 if not group_cols else None))
-    joined = df.join(f, group_cols, "inner") if group_cols else df.join(f, how="inner")
-    return joined.where(outside_fences(value))
+    if not group_cols:
+        df, fences, group_cols, fence_rows = df.withColumn("_g", F.lit(0)), fences.withColumn("_g", F.lit(0)), ["_g"], 1
+    f = broadcast_small(fences.select(*group_cols, "lower", "upper"), row_bound=fence_rows)
+    return df.join(f, group_cols, "inner").where(outside_fences(value)).drop("_g")
 
 
 def box_summary(df: DataFrame, value: str, group_cols: list[str] | None = None, k: float = TUKEY_K) -> DataFrame:
-    """q1, median, q3, whiskers (most extreme values within the fences) and outlier count."""
-    group_cols = group_cols or []
+    """q1, median, q3, whiskers (most extreme values within the fences) and outlier count.
+
+    The fences (one row per group) are broadcast to the values; the per-group result
+    is joined back to them so that a group without values still appears.
+    """
+    plain = not group_cols
+    if plain:
+        df, group_cols = df.withColumn("_g", F.lit(0)), ["_g"]
     fences = quartile_fences(df, value, group_cols, k)
-    f = F.broadcast(fences) if not group_cols else fences
-    joined = df.join(f, group_cols, "right") if group_cols else df.join(f, how="right")
     v = F.col(value)
     inside = (v >= F.col("lower")) & (v <= F.col("upper"))
-    grouped = joined.groupBy(*group_cols, "q1", "median", "q3", "lower", "upper")
-    return grouped.agg(
-        F.min(F.when(inside, v)).alias("low_whisker"),
-        F.max(F.when(inside, v)).alias("high_whisker"),
-        F.count_if(outside_fences(value)).alias("outliers"),
-    ).select(*group_cols, "q1", "median", "q3", "low_whisker", "high_whisker", F.col("outliers").cast("bigint"))
+    figures = (
+        df.join(F.broadcast(fences.select(*group_cols, "lower", "upper")), group_cols, "inner")
+        .groupBy(*group_cols)
+        .agg(
+            F.min(F.when(inside, v)).alias("low_whisker"),
+            F.max(F.when(inside, v)).alias("high_whisker"),
+            F.count_if(outside_fences(value)).alias("outliers"),
+        )
+    )
+    out = fences.join(figures, group_cols, "left").select(
+        *group_cols,
+        "q1",
+        "median",
+        "q3",
+        "low_whisker",
+        "high_whisker",
+        F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
+    )
+    return out.drop("_g") if plain else out
 
 
 def fit_line(df: DataFrame, x: str, y: str, group_cols: list[str] | None = None, keep=None) -> DataFrame:

@@ -149,42 +149,18 @@ def commitment_by_country_year(spark: SparkSession, source_dir: str) -> DataFram
 def extended_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature table with rural share, power access and a numeric amount.
 
-    The two extra indicators are filled like GDP and joined to the panel per pair on
-    the wide rows (one shuffled row per pair), then melted with it.
+    The two extra indicators are filled like GDP and left-joined to the panel per
+    pair on the series arrays (one shuffled row per pair), then exploded with it.
     """
     s = Sources(spark, source_dir)
-    non, non_rows = s.non_countries, s.rows("non_countries")
-    g = indicators.filled_wide(s.gdp_wide, non, non_rows)
-    p = indicators.filled_wide(s.population_wide(), non, non_rows)
-    r = indicators.filled_wide(s.rural_share_wide, non, non_rows)
-    e = indicators.filled_wide(s.power_access_wide, non, non_rows)
-    keys = ["country_name", "country_code"]
-    years = [str(y) for y in range(1960, 2018)]
-
-    def prefixed(df: DataFrame, prefix: str) -> DataFrame:
-        return df.select(*keys, *[F.col(f"y{y}").alias(f"{prefix}{y}") for y in years])
-
-    wide = (
-        prefixed(g, "g")
-        .join(prefixed(p, "p"), keys, "inner")
-        .join(prefixed(r, "r"), keys, "left")
-        .join(prefixed(e, "e"), keys, "left")
+    panel4 = indicators.panel_from_wide(
+        s.gdp_wide,
+        s.population_wide(),
+        s.non_countries,
+        s.rows("non_countries"),
+        extra={"rural_share": s.rural_share_wide, "power_access": s.power_access_wide},
     )
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(y).alias("year"),
-                F.col(f"g{y}").alias("vvp"),
-                F.col(f"p{y}").alias("population"),
-                F.col(f"r{y}").alias("rural_share"),
-                F.col(f"e{y}").alias("power_access"),
-            )
-            for y in years
-        ]
-    )
-    panel4 = wide.select(F.col("country_name").alias("countryname"), F.col("country_code").alias("countrycode"), F.inline(rows))
-    cleaned = proj.clean(s, s.projects)
-    joined = attach_panel(s, cleaned, panel4)
+    joined = attach_panel(s, proj.clean(s, s.projects), panel4)
     return joined.select(*FEATURE_COLUMNS, "rural_share", "power_access", parse_amount("totalamt").alias("amount"))
 
 

@@ -1,84 +1,77 @@
-"""Indicator series: wide country-by-year tables to gap-filled long series and panels."""
+"""Indicator series: wide country-by-year tables to gap-filled long series and panels.
+
+A wide row holds one country's whole series, so every per-country step (removing
+copies, filling gaps, joining two indicators) is done on one row per country, with the
+years carried as one array; the rows are exploded to one row per year only at the end.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.impute import carry_fill, mean_fill
 from tessera.operators.lookup import exclude_names
+from tessera.operators.ordering import global_backward_fill
 from tessera.operators.reshape import (
     PAIR_KEYS,
-    clean_years,
-    distinct_pairs,
-    fill_within_row,
-    forward_fill_within_row,
-    melt_year_pairs,
-    melt_years,
+    explode_series,
+    series_frame,
     year_columns,
+    year_labels,
 )
-from tessera.operators.impute import carry_fill, mean_fill
-from tessera.operators.ordering import global_backward_fill
 from tessera.sources.tables import Sources
 
-# Names of the indicators in long outputs, with the source of each.
-INDICATORS = ("gdp", "population", "rural_share", "power_access")
 SERIES_IDS = ["countryname", "countrycode"]
+_RENAME = {"country_name": "countryname", "country_code": "countrycode"}
 
 
-def pairs_wide(wide: DataFrame) -> DataFrame:
-    """One wide row per (country_name, country_code): the two keys and the year
-    columns as doubles with NaN as null. Indicator columns and extras are dropped."""
-    years = year_columns(wide)
-    return clean_years(distinct_pairs(wide.select(*PAIR_KEYS, *years)))
-
-
-def filled_wide(wide: DataFrame, non_countries: DataFrame | None = None, non_rows: int | None = None) -> DataFrame:
-    """Distinct pairs with each year filled from the same pair (earlier value first,
-    then later), country groups removed by exact name when ``non_countries`` is given.
+def filled_series(wide: DataFrame, value: str, non_countries: DataFrame | None = None, non_rows: int | None = None, fill: str | None = "both") -> DataFrame:
+    """(country_name, country_code, value array): distinct pairs, filled within the
+    pair, country groups removed by exact name when ``non_countries`` is given.
 
     Exclusion is by name and the fill never crosses pairs, so removing groups before
-    the melt gives the same rows with 58 times less data to move.
+    the explode gives the same rows with 58 times less data.
     """
-    w = pairs_wide(wide)
+    f = series_frame(wide, value, fill=fill)
     if non_countries is not None:
-        w = exclude_names(w, "country_name", non_countries, non_rows)
-    return fill_within_row(w)
+        f = exclude_names(f, "country_name", non_countries, non_rows)
+    return f
 
 
-def series_from_wide(
-    wide: DataFrame, non_countries: DataFrame | None, value_name: str, non_rows: int | None = None
-) -> DataFrame:
-    """Gap-filled long series (countryname, countrycode, year, value_name)."""
-    f = filled_wide(wide, non_countries, non_rows).withColumnsRenamed(
-        {"country_name": "countryname", "country_code": "countrycode"}
-    )
-    return melt_years(f, SERIES_IDS, value_name)
+def series_from_wide(wide: DataFrame, non_countries: DataFrame | None, value: str, non_rows: int | None = None) -> DataFrame:
+    """Gap-filled long series (countryname, countrycode, year, value)."""
+    f = filled_series(wide, value, non_countries, non_rows).withColumnsRenamed(_RENAME)
+    return explode_series(f, SERIES_IDS, year_labels(year_columns(wide)), [value])
 
 
-def panel_from_wide(gdp_wide: DataFrame, pop_wide: DataFrame, non_countries: DataFrame, non_rows: int | None = None) -> DataFrame:
-    """Country-year panel (countryname, countrycode, year, vvp, population).
+def panel_from_wide(gdp_wide: DataFrame, pop_wide: DataFrame, non_countries: DataFrame, non_rows: int | None = None, extra: dict | None = None) -> DataFrame:
+    """Country-year panel (countryname, countrycode, year, vvp, population, extras).
 
-    Equals the inner join of the two long series on name, code and year. Both series
-    hold every year for each pair, so the join is done once per pair on the wide rows
-    and the result is melted afterwards: one shuffled row per pair instead of 58.
+    Equals the inner join of the two long series on name, code and year: both hold
+    every year for each pair, so the join is done once per pair on the series arrays
+    and exploded afterwards, one shuffled row per pair instead of 58. ``extra`` maps
+    value names to further wide tables that are filled alike and left-joined.
     """
-    g = filled_wide(gdp_wide, non_countries, non_rows)
-    p = filled_wide(pop_wide, non_countries, non_rows)
-    gy = {c: f"g{c[1:]}" for c in year_columns(g)}
-    py = {c: f"p{c[1:]}" for c in year_columns(p)}
-    years = sorted(set(gy) & set(py))
-    g = g.select(*PAIR_KEYS, *[F.col(c).alias(gy[c]) for c in years])
-    p = p.select(*PAIR_KEYS, *[F.col(c).alias(py[c]) for c in years])
-    joined = g.join(p, list(PAIR_KEYS), "inner").withColumnsRenamed(
-        {"country_name": "countryname", "country_code": "countrycode"}
-    )
-    return melt_year_pairs(joined, SERIES_IDS, ("g", "vvp"), ("p", "population"))
-
-
-def long_raw(wide: DataFrame, value_name: str = "value") -> DataFrame:
+    years = year_labels(year_columns(gdp_wide))
+    if year_labels(year_columns(pop_wide)) != years:
+        raise ValueError("GDP and population tables cover different years")
+    g = filled_series(gdp_wide, "vvp", non_countries, non_rows)
+    p = filled_series(pop_wide, "population", non_countries, non_rows)
+    joined = g.join(p, list(PAIR_KEYS), "inner")
+    values = ["vvp", "population"]
+    for name, wide in (extra or {}).items():
+        if year_labels(year_columns(wide)) != years:
+            raise ValueError(f"{name} covers different years")
+        joined = joined.join(filled_series(wide, name, non_countries, non_rows), list(PAIR_KEYS), "left")
+        values.append(name)
+    return explode_series(joined.withColumnsRenamed(_RENAME), SERIES_IDS, years, values)
+
+
+def long_raw(wide: DataFrame, value: str = "value") -> DataFrame:
     """Distinct pairs melted to (countryname, countrycode, year, value), gaps kept."""
-    w = pairs_wide(wide).withColumnsRenamed({"country_name": "countryname", "country_code": "countrycode"})
-    return melt_years(w, SERIES_IDS, value_name)
+    f = series_frame(wide, value, fill=None).withColumnsRenamed(_RENAME)
+    return explode_series(f, SERIES_IDS, year_labels(year_columns(wide)), [value])
 
 
 # ---------------------------------------------------------------------------
@@ -123,13 +116,16 @@ def indicator_long(spark: SparkSession, source_dir: str) -> DataFrame:
 def exclude_country_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long GDP rows without the country groups, matched by exact name."""
     s = Sources(spark, source_dir)
-    long = long_raw(s.gdp_wide)
-    return exclude_names(long, "countryname", s.non_countries, s.rows("non_countries"))
+    return exclude_names(long_raw(s.gdp_wide), "countryname", s.non_countries, s.rows("non_countries"))
 
 
 def dedupe_indicator_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One wide GDP row per (country_name, country_code), years as doubles."""
-    return pairs_wide(Sources(spark, source_dir).gdp_wide)
+    """One wide GDP row per (country_name, country_code), years as doubles (NaN as null)."""
+    w = Sources(spark, source_dir).gdp_wide
+    cols = year_columns(w)
+    return w.select(*PAIR_KEYS, *cols).dropDuplicates(list(PAIR_KEYS)).select(
+        *PAIR_KEYS, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in cols]
+    )
 
 
 def distinct_country_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,37 +144,29 @@ def distinct_country_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forward_fill_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw GDP beside the value carried forward from the pair's latest earlier year."""
-    w = pairs_wide(Sources(spark, source_dir).gdp_wide)
-    years = year_columns(w)
-    both = w.select(
-        F.col("country_name").alias("countryname"),
-        F.col("country_code").alias("countrycode"),
-        *[F.col(c).alias(f"v{c[1:]}") for c in years],
-        *[F.col(c).alias(f"f{c[1:]}") for c in years],
-    )
-    both = forward_fill_within_row(both, [f"f{c[1:]}" for c in years])
-    return melt_year_pairs(both, SERIES_IDS, ("v", "value"), ("f", "filled"))
+    from tessera.operators.reshape import fill_array
+
+    w = Sources(spark, source_dir).gdp_wide
+    raw = series_frame(w, "value", fill=None).withColumnsRenamed(_RENAME)
+    both = raw.withColumn("filled", fill_array(F.col("value"), backward=False))
+    return explode_series(both, SERIES_IDS, year_labels(year_columns(w)), ["value", "filled"])
 
 
 def mean_fill_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """GDP with missing years filled by the pair's mean over its known years."""
-    w = pairs_wide(Sources(spark, source_dir).gdp_wide)
-    years = year_columns(w)
-    known = F.array_compact(F.array(*[F.col(c) for c in years]))
+    w = Sources(spark, source_dir).gdp_wide
+    raw = series_frame(w, "value", fill=None).withColumnsRenamed(_RENAME)
+    known = F.filter(F.col("value"), lambda x: x.isNotNull())
     mean = F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda a, x: a + x) / F.size(known))
-    filled = w.select(*PAIR_KEYS, mean.alias("_mean"), *years).select(
-        F.col("country_name").alias("countryname"),
-        F.col("country_code").alias("countrycode"),
-        *[F.coalesce(F.col(c), F.col("_mean")).alias(c) for c in years],
-    )
-    return melt_years(filled, SERIES_IDS, "filled")
+    filled = raw.select(*SERIES_IDS, F.transform(F.col("value"), lambda x: F.coalesce(x, mean)).alias("filled"))
+    return explode_series(filled, SERIES_IDS, year_labels(year_columns(w)), ["filled"])
 
 
 def compare_imputations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw, mean-filled and carried GDP side by side per pair and year (groups kept).
 
-    This one works on the long series with windows, the general form of the fills,
-    partitioned once by the pair so the three columns share one exchange.
+    This one works on the long series with windows, the general form of the fills
+    for long input; both windows share the pair partitioning, so one exchange.
     """
     long = long_raw(Sources(spark, source_dir).gdp_wide, "gdp")
     out = mean_fill(long, SERIES_IDS, "gdp", "gdp_mean_filled")
@@ -191,18 +179,17 @@ def gdp_series_reference_fill(spark: SparkSession, source_dir: str) -> DataFrame
     year, name and code (so a leading gap may borrow another country's value); groups
     are removed only after the fill."""
     s = Sources(spark, source_dir)
-    w = forward_fill_within_row(pairs_wide(s.gdp_wide)).withColumnsRenamed(
-        {"country_name": "countryname", "country_code": "countrycode"}
-    )
-    long = melt_years(w, SERIES_IDS, "vvp")
+    f = series_frame(s.gdp_wide, "vvp", fill="forward").withColumnsRenamed(_RENAME)
+    long = explode_series(f, SERIES_IDS, year_labels(year_columns(s.gdp_wide)), ["vvp"])
     filled = global_backward_fill(long, ["year", "countryname", "countrycode"], "vvp")
-    return exclude_names(filled, "countryname", s.non_countries, s.rows("non_countries")).select(
-        *SERIES_IDS, "year", "vvp"
-    )
+    return exclude_names(filled, "countryname", s.non_countries, s.rows("non_countries")).select(*SERIES_IDS, "year", "vvp")
 
 
 def indicator_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share of distinct pairs with a known value per indicator and year, before filling."""
+    """Share of distinct pairs with a known value per indicator and year, before filling.
+
+    Per table, one aggregate counts the pairs and the known cells of every year.
+    """
     s = Sources(spark, source_dir)
     frames = {
         "gdp": s.gdp_wide,
@@ -212,19 +199,11 @@ def indicator_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     parts = []
     for name, wide in frames.items():
-        w = pairs_wide(wide)
-        years = year_columns(w)
-        agg = w.agg(
-            F.count(F.lit(1)).alias("entities"),
-            *[F.count(c).alias(c) for c in years],
-        )
-        parts.append(
-            agg.select(
-                F.lit(name).alias("indicator"),
-                "entities",
-                F.inline(F.array(*[F.struct(F.lit(c[1:]).alias("year"), F.col(c).alias("known")) for c in years])),
-            )
-        )
+        cols = year_columns(wide)
+        pairs = wide.select(*PAIR_KEYS, *cols).dropDuplicates(list(PAIR_KEYS))
+        agg = pairs.agg(F.count(F.lit(1)).alias("entities"), *[F.count_if(F.col(c).isNotNull() & ~F.isnan(c)).alias(c) for c in cols])
+        stacked = F.array(*[F.struct(F.lit(c[1:]).alias("year"), F.col(c).alias("known")) for c in cols])
+        parts.append(agg.select(F.lit(name).alias("indicator"), "entities", F.inline(stacked)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -253,11 +232,7 @@ def population_shard_coverage(spark: SparkSession, source_dir: str) -> DataFrame
         F.max((F.col("_s") == 2).cast("int")).cast("boolean").alias("in_second"),
         F.max((F.col("_s") == 3).cast("int")).cast("boolean").alias("in_third"),
     )
-    lost = (
-        F.when(~F.col("in_first"), F.lit(58))
-        .when(~F.col("in_second"), F.lit(37))
-        .otherwise(F.lit(17))
-    )
+    lost = F.when(~F.col("in_first"), F.lit(58)).when(~F.col("in_second"), F.lit(37)).otherwise(F.lit(17))
     return g.where(~(F.col("in_first") & F.col("in_second") & F.col("in_third"))).select(
         F.col("country_name").alias("countryname"),
         F.col("country_code").alias("countrycode"),

@@ -44,14 +44,15 @@ def latest_versions(projects: DataFrame, key: str = "id", order: str = LOAD_TIME
     return projects.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def clean(s: Sources, projects: DataFrame) -> DataFrame:
+def clean(s: Sources, projects: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Cleaned projects: primary country and its code, years, label and sector.
 
     Rows without a code and rows naming a country group are dropped; repeated rows
     stay. Missing years and a missing amount are ``''``; a missing sector is ``''``
-    and the bare sector marker becomes null.
+    and the bare sector marker becomes null. ``keep`` names extra columns to pass on.
     """
-    named = with_primary_name(projects.select("id", "countryname", "boardapprovaldate", "closingdate", "sector1", "totalamt"))
+    keep = keep or []
+    named = with_primary_name(projects.select("id", "countryname", "boardapprovaldate", "closingdate", "sector1", "totalamt", *keep))
     resolved = resolve_projects(s, named)
     kept = exclude_names(resolved.where(F.col("countrycode") != ""), "name", s.non_countries, s.rows("non_countries"))
     year_close = year_text("closingdate")
@@ -64,6 +65,7 @@ def clean(s: Sources, projects: DataFrame) -> DataFrame:
         year_text("boardapprovaldate").alias("year"),
         year_close.alias("year_close"),
         (year_close != "").cast("int").alias("target"),
+        *keep,
     )
 
 

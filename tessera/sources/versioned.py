@@ -1,0 +1,138 @@
+"""Tables kept as immutable snapshots under one folder, with a small commit log.
+
+Every write goes to a new data folder; the write becomes visible only when one row is
+added to the table's log (``<root>/_log``), which is a single small file written by
+Spark's commit protocol. So a replace is seen whole or not at all, a job that stops
+half way leaves the table as it was, and a plan never overwrites a path it reads.
+Readers take the latest ``replace`` entry and every ``append`` entry after it.
+
+Each log row may carry a batch number; a streaming job uses it to skip a batch that
+was already committed, which makes re-delivered batches harmless.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+from tessera.operators.ordering import row_index
+
+LOG_SCHEMA = StructType(
+    [
+        StructField("version", LongType(), False),
+        StructField("kind", StringType(), False),
+        StructField("path", StringType(), False),
+        StructField("batch", LongType(), True),
+        StructField("committed_at", TimestampType(), False),
+    ]
+)
+
+
+class VersionedTable:
+    """A table at ``root`` with atomic replace and append."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # -- log ---------------------------------------------------------------
+    def entries(self) -> list:
+        """The committed log rows, oldest first (metadata only: one row per commit)."""
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+            return sorted(log.collect(), key=lambda r: r["version"])
+        except AnalysisException:
+            return []
+
+    def exists(self) -> bool:
+        return bool(self.entries())
+
+    def committed_batches(self) -> set[int]:
+        return {r["batch"] for r in self.entries() if r["batch"] is not None}
+
+    def current_paths(self) -> list[str]:
+        paths: list[str] = []
+        for r in self.entries():
+            if r["kind"] == "replace":
+                paths = [r["path"]]
+            else:
+                paths.append(r["path"])
+        return paths
+
+    def _commit(self, kind: str, path: str, batch: int | None) -> None:
+        entries = self.entries()
+        version = (entries[-1]["version"] + 1) if entries else 0
+        row = [(version, kind, path, batch, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+
+    # -- data --------------------------------------------------------------
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """Current contents. An absent table reads as empty with ``schema``."""
+        paths = self.current_paths()
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"no table at {self.root}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)
+
+    def _write(self, df: DataFrame) -> str:
+        path = f"{self.root}/data/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def replace(self, df: DataFrame, batch: int | None = None) -> None:
+        """Switch the table to exactly the rows of ``df`` in one step."""
+        self._commit("replace", self._write(df), batch)
+
+    def append(self, df: DataFrame, batch: int | None = None) -> str:
+        """Add the rows of ``df``; returns the folder holding just these rows."""
+        path = self._write(df)
+        self._commit("append", path, batch)
+        return path
+
+    def create_if_absent(self, schema: StructType) -> None:
+        """Create the table empty, with ``schema``, unless it exists."""
+        if not self.exists():
+            self.replace(self.spark.createDataFrame([], schema))
+
+
+def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
+    """One row per key: the one with the greatest ``order_col`` (any among ties)."""
+    w = Window.partitionBy(key).orderBy(F.col(order_col).desc())
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def merge_by_key(current: DataFrame, incoming: DataFrame, key: str, order_col: str, id_col: str = "id") -> DataFrame:
+    """The table after upserting ``incoming`` into ``current``.
+
+    Per key the newest row wins by ``order_col``; an incoming row that is not newer
+    than the stored one changes nothing, so replaying a batch is harmless. Stored keys
+    keep their surrogate ``id_col``; new keys get ids above the current maximum, one
+    each, numbered in key order.
+    """
+    cols = [c for c in current.columns]
+    inc = latest_per_key(incoming, key, order_col)
+    old = current.select(F.col(key), F.col(id_col).alias("_old_id"), F.col(order_col).alias("_old_order"))
+    matched = inc.join(old, key, "left")
+    changed = matched.where(F.col("_old_id").isNotNull() & (F.col(order_col) > F.col("_old_order")))
+    fresh = matched.where(F.col("_old_id").isNull()).drop("_old_id", "_old_order")
+    kept = current.join(changed.select(key), key, "left_anti")
+    top = current.agg(F.max(id_col)).first()[0] or 0
+    numbered = row_index(fresh.drop(id_col) if id_col in fresh.columns else fresh, [key], index_col=id_col, start=int(top) + 1)
+    updated = changed.withColumn(id_col, F.col("_old_id")).drop("_old_id", "_old_order")
+    return kept.select(*cols).unionByName(updated.select(*cols)).unionByName(numbered.select(*cols))
+
+
+def upsert(table: VersionedTable, incoming: DataFrame, key: str, order_col: str, schema: StructType, id_col: str = "id", batch: int | None = None) -> None:
+    """Create the table if absent, then merge ``incoming`` into it as one new snapshot."""
+    table.create_if_absent(schema)
+    current = table.read(schema)
+    if id_col not in incoming.columns:
+        incoming = incoming.withColumn(id_col, F.lit(None).cast("bigint"))
+    merged = merge_by_key(current, incoming.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), key, order_col, id_col)
+    table.replace(merged, batch)
