@@ -64,6 +64,8 @@ def panel_from_wide(gdp_wide: DataFrame, pop_wide: DataFrame, non_countries: Dat
         if year_labels(year_columns(wide)) != years:
             raise ValueError(f"{name} covers different years")
         joined = joined.join(filled_series(wide, name, non_countries, non_rows), list(PAIR_KEYS), "left")
+        # A pair absent from this table still gets its rows, with null values.
+        joined = joined.withColumn(name, F.coalesce(F.col(name), F.array_repeat(F.lit(None).cast("double"), len(years))))
         values.append(name)
     return explode_series(joined.withColumnsRenamed(_RENAME), SERIES_IDS, years, values)
 
