@@ -25,24 +25,26 @@ def stitch_shards(first: DataFrame, second: DataFrame, third: DataFrame, keys=WI
     """Join year-range shards back into one wide table: ``first LEFT (second LEFT third)``.
 
     The nesting matters: a key missing from the second shard loses the third shard's
-    years too. Keys match null-safely. Shards are joined on their keys only, so each
-    side is shuffled once by the keys (or broadcast by AQE when small).
+    years too. Keys match null-safely. Each side's keys are renamed before the join,
+    so shards cut from one table can be stitched without ambiguity.
     """
     keys = list(keys)
 
-    def on(a: DataFrame, b: DataFrame):
-        return [a[k].eqNullSafe(b[k]) for k in keys]
-
-    s2 = second.alias("s2")
-    s3 = third.alias("s3")
-    tail = s2.join(s3, on(s2, s3), "left").select(
-        *[s2[k] for k in keys], *[s2[c] for c in year_columns(second)], *[s3[c] for c in year_columns(third)]
-    )
-    s1 = first.alias("s1")
-    t = tail.alias("t")
-    return s1.join(t, on(s1, t), "left").select(
-        *[s1[k] for k in keys], *[s1[c] for c in year_columns(first)], *[t[c] for c in year_columns(tail)]
-    )
+    def tagged(df: DataFrame, tag: str) -> DataFrame:
+        return df.select(*[F.col(k).alias(f"_{tag}{i}") for i, k in enumerate(keys)], *year_columns(df))
+
+    def on(a: str, b: str):
+        cond = None
+        for i in range(len(keys)):
+            c = F.col(f"_{a}{i}").eqNullSafe(F.col(f"_{b}{i}"))
+            cond = c if cond is None else cond & c
+        return cond
+
+    tail = tagged(second, "b").join(tagged(third, "c"), on("b", "c"), "left")
+    tail = tail.drop(*[f"_c{i}" for i in range(len(keys))])
+    joined = tagged(first, "a").join(tail, on("a", "b"), "left")
+    years = year_columns(first) + year_columns(second) + year_columns(third)
+    return joined.select(*[F.col(f"_a{i}").alias(k) for i, k in enumerate(keys)], *years)
 
 
 def split_years(df: DataFrame, ranges: list[tuple[int, int]], keys=WIDE_KEYS) -> list[DataFrame]:

@@ -548,3 +548,10 @@ SPLIT_POPULATION_STORES = _with(
     "SELECT 'json_1960_1980' AS store, count(*) AS row_count, 25 AS column_count FROM population "
     "UNION ALL SELECT 'table_1981_2000', count(*), 24 FROM population UNION ALL SELECT 'csv_2001_2017', count(*), 21 FROM population",
 )
+
+STREAM_COMMITMENT_TOTALS = _with(
+    [("aliases", ALIASES), ("resolved", _LATEST_RESOLVED)],
+    "SELECT countrycode, count(DISTINCT id) AS projects, "
+    f"CAST(coalesce(sum(CAST({_amount('totalamt')} AS DECIMAL(38,0))), 0) AS DECIMAL(38,0)) AS commitment "
+    f"FROM resolved WHERE countrycode <> '' AND name NOT IN {NON_NAMES} GROUP BY countrycode",
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tessera.operators.reshape import stitch_shards
 
@@ -23,6 +24,18 @@ SOURCE_TABLES = (
 )
 
 
+# Columns of the projects extract: text throughout, plus the extraction time.
+PROJECT_TEXT_COLUMNS = (
+    "id", "regionname", "countryname", "country", "status", "project_name", "lendinginstr",
+    "boardapprovaldate", "board_approval_month", "closingdate", "lendprojectcost", "totalamt",
+    "grantamt", "sector1", "sector", "mjsector", "theme1", "borrower", "impagency",
+    "ibrdcommamt", "idacommamt",
+)
+PROJECTS_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in PROJECT_TEXT_COLUMNS] + [StructField("loaded_at", TimestampNTZType())]
+)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one source table: ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

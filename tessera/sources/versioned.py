@@ -39,15 +39,26 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list | None = None
 
     # -- log ---------------------------------------------------------------
     def entries(self) -> list:
-        """The committed log rows, oldest first (metadata only: one row per commit)."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
-            return sorted(log.collect(), key=lambda r: r["version"])
-        except AnalysisException:
-            return []
+        """The committed log rows, oldest first (metadata only: one row per commit).
+
+        The log is read once per object and then kept up to date by this object's own
+        commits; a table has one writer at a time.
+        """
+        if self._entries is None:
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+                self._entries = sorted((tuple(r) for r in log.collect()), key=lambda r: r[0])
+            except AnalysisException:
+                self._entries = []
+        return [dict(zip(LOG_SCHEMA.names, r)) for r in self._entries]
+
+    def refresh(self) -> None:
+        """Forget the cached log, so the next access reads it again."""
+        self._entries = None
 
     def exists(self) -> bool:
         return bool(self.entries())
@@ -67,8 +78,9 @@ class VersionedTable:
     def _commit(self, kind: str, path: str, batch: int | None) -> None:
         entries = self.entries()
         version = (entries[-1]["version"] + 1) if entries else 0
-        row = [(version, kind, path, batch, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        row = (version, kind, path, batch, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        self._entries = (self._entries or []) + [row]
 
     # -- data --------------------------------------------------------------
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -107,32 +119,39 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def merge_by_key(current: DataFrame, incoming: DataFrame, key: str, order_col: str, id_col: str = "id") -> DataFrame:
+def merge_by_key(current: DataFrame, incoming: DataFrame, key: str, order_col: str, id_col: str | None = "id") -> DataFrame:
     """The table after upserting ``incoming`` into ``current``.
 
     Per key the newest row wins by ``order_col``; an incoming row that is not newer
-    than the stored one changes nothing, so replaying a batch is harmless. Stored keys
-    keep their surrogate ``id_col``; new keys get ids above the current maximum, one
-    each, numbered in key order.
+    than the stored one changes nothing, so replaying a batch is harmless. With an
+    ``id_col``, stored keys keep their surrogate id and new keys get ids above the
+    current maximum, one each, numbered in key order.
     """
-    cols = [c for c in current.columns]
+    cols = list(current.columns)
     inc = latest_per_key(incoming, key, order_col)
-    old = current.select(F.col(key), F.col(id_col).alias("_old_id"), F.col(order_col).alias("_old_order"))
+    old_cols = [F.col(key), F.lit(True).alias("_stored"), F.col(order_col).alias("_old_order")]
+    if id_col:
+        old_cols.append(F.col(id_col).alias("_old_id"))
+    old = current.select(*old_cols)
     matched = inc.join(old, key, "left")
-    changed = matched.where(F.col("_old_id").isNotNull() & (F.col(order_col) > F.col("_old_order")))
-    fresh = matched.where(F.col("_old_id").isNull()).drop("_old_id", "_old_order")
+    changed = matched.where(F.col("_stored").isNotNull() & (F.col(order_col) > F.col("_old_order")))
+    fresh = matched.where(F.col("_stored").isNull())
     kept = current.join(changed.select(key), key, "left_anti")
-    top = current.agg(F.max(id_col)).first()[0] or 0
-    numbered = row_index(fresh.drop(id_col) if id_col in fresh.columns else fresh, [key], index_col=id_col, start=int(top) + 1)
-    updated = changed.withColumn(id_col, F.col("_old_id")).drop("_old_id", "_old_order")
-    return kept.select(*cols).unionByName(updated.select(*cols)).unionByName(numbered.select(*cols))
+    if id_col:
+        top = current.agg(F.max(id_col)).first()[0] or 0
+        base = fresh.drop(id_col) if id_col in fresh.columns else fresh
+        fresh = row_index(base, [key], index_col=id_col, start=int(top) + 1)
+        changed = changed.withColumn(id_col, F.col("_old_id"))
+    return kept.select(*cols).unionByName(changed.select(*cols)).unionByName(fresh.select(*cols))
 
 
-def upsert(table: VersionedTable, incoming: DataFrame, key: str, order_col: str, schema: StructType, id_col: str = "id", batch: int | None = None) -> None:
+def upsert(
+    table: VersionedTable, incoming: DataFrame, key: str, order_col: str, schema: StructType, id_col: str | None = "id", batch: int | None = None
+) -> None:
     """Create the table if absent, then merge ``incoming`` into it as one new snapshot."""
     table.create_if_absent(schema)
     current = table.read(schema)
-    if id_col not in incoming.columns:
+    if id_col and id_col not in incoming.columns:
         incoming = incoming.withColumn(id_col, F.lit(None).cast("bigint"))
     merged = merge_by_key(current, incoming.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), key, order_col, id_col)
     table.replace(merged, batch)

@@ -1,0 +1,50 @@
+import datetime as dt
+
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+
+from tessera.sources.versioned import VersionedTable, upsert
+
+SCHEMA = StructType(
+    [StructField("id", LongType()), StructField("key", StringType()), StructField("v", StringType()), StructField("t", TimestampNTZType())]
+)
+
+
+def _rows(spark, rows):
+    return spark.createDataFrame([(None, k, v, dt.datetime(2019, 1, d)) for k, v, d in rows], SCHEMA)
+
+
+def _state(table):
+    return {r["key"]: (r["id"], r["v"]) for r in table.read().collect()}
+
+
+def test_replace_and_append(spark, scratch):
+    t = VersionedTable(spark, f"{scratch}/t")
+    assert not t.exists()
+    t.replace(spark.range(3))
+    t.append(spark.range(10, 12))
+    assert sorted(r[0] for r in t.read().collect()) == [0, 1, 2, 10, 11]
+    t.replace(spark.range(5, 6))
+    assert [r[0] for r in VersionedTable(spark, f"{scratch}/t").read().collect()] == [5]
+
+
+def test_upsert_keeps_ids_and_newest_rows(spark, scratch):
+    t = VersionedTable(spark, f"{scratch}/u")
+    upsert(t, _rows(spark, [("a", "a1", 1), ("b", "b1", 1), ("b", "b2", 2)]), "key", "t", SCHEMA)
+    first = _state(t)
+    assert first["b"][1] == "b2"  # the later row of a batch wins
+    assert sorted(i for i, _ in first.values()) == [1, 2]
+    upsert(t, _rows(spark, [("a", "a0", 1), ("b", "old", 1), ("c", "c1", 3), ("a", "a3", 3)]), "key", "t", SCHEMA)
+    second = _state(t)
+    assert second["a"] == (first["a"][0], "a3")  # updated in place, id kept
+    assert second["b"] == first["b"]  # an older late row changes nothing
+    assert second["c"][0] == 3  # a new key gets an unused id
+    before = _state(t)
+    upsert(t, _rows(spark, [("a", "a3", 3), ("c", "c1", 3)]), "key", "t", SCHEMA)
+    assert _state(t) == before  # replaying a batch changes nothing
+
+
+def test_committed_batches(spark, scratch):
+    t = VersionedTable(spark, f"{scratch}/b")
+    t.append(spark.range(1), batch=0)
+    t.append(spark.range(1), batch=1)
+    assert VersionedTable(spark, f"{scratch}/b").committed_batches() == {0, 1}
