@@ -23,10 +23,12 @@ def _sort_keys(order: list) -> list[Column]:
     return out
 
 
-def range_buckets(df: DataFrame, order: list, buckets: int | None = None) -> DataFrame:
+def range_buckets(df: DataFrame, order: list, buckets: int | None = None, split_ties: bool = False) -> DataFrame:
     """Range-partition by ``order``, sort each bucket, and record bucket and position.
 
     Without an order the existing partitions serve as buckets (any order is fine).
+    With ``split_ties`` rows with equal keys get an arbitrary tie-break, so that one
+    hot key can spread over several buckets (for orders whose ties are interchangeable).
 
     Bucket ``b`` holds keys below those of bucket ``b + 1``; ``_pos`` is the 0-based
     position inside the bucket. The result is checkpointed to the session's
@@ -37,13 +39,20 @@ def range_buckets(df: DataFrame, order: list, buckets: int | None = None) -> Dat
     if order:
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         keys = _sort_keys(order)
+        if split_ties:
+            df = df.withColumn("_tie", F.monotonically_increasing_id())
+            keys = keys + [F.col("_tie")]
         df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        if split_ties:
+            df = df.drop("_tie")
     ranged = df.withColumn(_BUCKET, F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     ranged = ranged.withColumn(_POS, F.col("_mid") - F.shiftleft(F.col(_BUCKET).cast("long"), 33)).drop("_mid")
     return ranged.checkpoint(eager=True)
 
 
-def row_index(df: DataFrame, order: list, index_col: str = "index", start: int = 0, buckets: int | None = None) -> DataFrame:
+def row_index(
+    df: DataFrame, order: list, index_col: str = "index", start: int = 0, buckets: int | None = None, split_ties: bool = False
+) -> DataFrame:
     """Number rows densely from ``start`` in the stated order (ascending, nulls last).
 
     With an empty ``order`` the numbering follows the existing partitions, which
@@ -52,7 +61,7 @@ def row_index(df: DataFrame, order: list, index_col: str = "index", start: int =
     Per-bucket row counts (one row per bucket) are turned into offsets and broadcast
     back; no step holds more than one bucket of rows.
     """
-    ranged = range_buckets(df, order, buckets)
+    ranged = range_buckets(df, order, buckets, split_ties)
     counts = ranged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _BUCKET,

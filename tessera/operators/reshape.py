@@ -66,33 +66,41 @@ def clean_years(df: DataFrame) -> DataFrame:
     )
 
 
-def _carry(arr):
-    """Forward-carried copy of a double array: each null takes the latest earlier value."""
-    start = F.struct(F.array().cast("array<double>").alias("a"), F.lit(None).cast("double").alias("last"))
+# Forward carry of a double array as one SQL expression: each null takes the latest
+# earlier value. {arr} is replaced by the array expression.
+_CARRY_SQL = (
+    "aggregate({arr}, named_struct('a', cast(array() as array<double>), 'last', cast(null as double)), "
+    "(acc, x) -> named_struct('a', array_append(acc.a, coalesce(x, acc.last)), 'last', coalesce(x, acc.last)), "
+    "acc -> acc.a)"
+)
 
-    def step(acc, x):
-        v = F.coalesce(x, acc["last"])
-        return F.struct(F.array_append(acc["a"], v).alias("a"), v.alias("last"))
 
-    return F.aggregate(arr, start, step, lambda acc: acc["a"])
-
-
-def fill_array(arr, backward: bool = True):
-    """Gaps of a double array filled from the same array.
+def fill_array_sql(arr: str, backward: bool = True) -> str:
+    """SQL for the gaps of a double array filled from the same array.
 
     Forward first (latest earlier known value); with ``backward`` a leading gap then
     takes the earliest later known value. An array with no known value stays null.
     """
-    ahead = _carry(arr)
+    ahead = _CARRY_SQL.format(arr=arr)
     if not backward:
         return ahead
-    behind = F.reverse(_carry(F.reverse(arr)))
-    return F.zip_with(ahead, behind, lambda a, b: F.coalesce(a, b))
+    behind = "reverse(" + _CARRY_SQL.format(arr=f"reverse({arr})") + ")"
+    return f"zip_with({ahead}, {behind}, (a, b) -> coalesce(a, b))"
+
+
+def fill_array(arr, backward: bool = True):
+    """Column version of ``fill_array_sql`` for an array column given by name."""
+    return F.expr(fill_array_sql(f"`{arr}`" if isinstance(arr, str) else arr, backward))
+
+
+def series_array_sql(cols: list[str]) -> str:
+    """SQL for a wide row's year values as one array of doubles, NaN as null."""
+    return "array(" + ", ".join(f"nanvl(cast(`{c}` as double), cast(null as double))" for c in cols) + ")"
 
 
 def series_array(cols: list[str]):
     """A wide row's year values as one array of doubles, NaN as null."""
-    return F.array(*[nan_to_null(c) for c in cols])
+    return F.expr(series_array_sql(cols))
 
 
 def year_labels(cols: list[str]) -> list[str]:
@@ -123,7 +131,7 @@ def series_frame(
     elif dedupe == "rows":
         base = base.distinct()
     if fill:
-        base = base.select(*keys, fill_array(F.col(value), backward=(fill == "both")).alias(value))
+        base = base.select(*keys, F.expr(fill_array_sql(f"`{value}`", backward=(fill == "both"))).alias(value))
     return base
 
 
@@ -133,7 +141,8 @@ def explode_series(df: DataFrame, ids: list[str], years: list[str], values: list
     ``values`` are array columns with one element per entry of ``years``; null
     elements give null values (rows are never dropped).
     """
-    labelled = df.select(*ids, F.array(*[F.lit(y) for y in years]).alias(year_name), *values)
+    labels = F.expr("array(" + ", ".join(f"'{y}'" for y in years) + ")")
+    labelled = df.select(*ids, labels.alias(year_name), *values)
     return labelled.select(*ids, F.inline(F.arrays_zip(year_name, *values)))
 
 

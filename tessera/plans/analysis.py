@@ -33,7 +33,8 @@ def joined_series(s: Sources, exclude: bool = True) -> tuple[DataFrame, list[str
     years = year_labels(year_columns(s.gdp_wide))
     if year_labels(year_columns(s.population_wide())) != years:
         raise ValueError("GDP and population tables cover different years")
-    j = _by_name(s.population_wide(), "population").join(_by_name(s.gdp_wide, "gdp"), "country_name", "inner")
+    g = broadcast_small(_by_name(s.gdp_wide, "gdp"), row_bound=s.rows("gdp_wide"), row_bytes=640)
+    j = _by_name(s.population_wide(), "population").join(g, "country_name", "inner")
     if exclude:
         j = exclude_names(j, "country_name", s.non_countries, s.rows("non_countries"))
     return j.withColumnRenamed("country_name", "countryname"), years

@@ -33,7 +33,9 @@ PANEL_YEARS = 58
 
 def panel(s: Sources) -> DataFrame:
     """The country-year GDP and population panel of a source folder."""
-    return indicators.panel_from_wide(s.gdp_wide, s.population_wide(), s.non_countries, s.rows("non_countries"))
+    return indicators.panel_from_wide(
+        s.gdp_wide, s.population_wide(), s.non_countries, s.rows("non_countries"), gdp_rows=s.rows("gdp_wide")
+    )
 
 
 def panel_rows_bound(s: Sources) -> int:
@@ -73,7 +75,8 @@ def feature_row_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature table numbered densely from 0 in a stated, total order."""
     f = features(Sources(spark, source_dir))
     order = ["id", "year", "year_close", "sector1", "totalamt", "countrycode", "countryname_off", "countryname", "vvp", "population", "target"]
-    return row_index(f, order, index_col="index").select("index", *FEATURE_COLUMNS)
+    # Identical rows are interchangeable, so ties may be split across buckets.
+    return row_index(f, order, index_col="index", split_ties=True).select("index", *FEATURE_COLUMNS)
 
 
 def label_balance_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,6 +162,7 @@ def extended_features(spark: SparkSession, source_dir: str) -> DataFrame:
         s.non_countries,
         s.rows("non_countries"),
         extra={"rural_share": s.rural_share_wide, "power_access": s.power_access_wide},
+        gdp_rows=s.rows("gdp_wide"),
     )
     joined = attach_panel(s, proj.clean(s, s.projects), panel4)
     return joined.select(*FEATURE_COLUMNS, "rural_share", "power_access", parse_amount("totalamt").alias("amount"))

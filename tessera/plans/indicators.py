@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.impute import carry_fill, mean_fill
-from tessera.operators.lookup import exclude_names
+from tessera.operators.lookup import broadcast_small, exclude_names
 from tessera.operators.ordering import global_backward_fill
 from tessera.operators.reshape import (
     PAIR_KEYS,
@@ -45,20 +45,35 @@ def series_from_wide(wide: DataFrame, non_countries: DataFrame | None, value: st
     return explode_series(f, SERIES_IDS, year_labels(year_columns(wide)), [value])
 
 
-def panel_from_wide(gdp_wide: DataFrame, pop_wide: DataFrame, non_countries: DataFrame, non_rows: int | None = None, extra: dict | None = None) -> DataFrame:
+# Estimated bytes of one per-country series row: names plus 58 doubles.
+SERIES_ROW_BYTES = 640
+
+
+def panel_from_wide(
+    gdp_wide: DataFrame,
+    pop_wide: DataFrame,
+    non_countries: DataFrame,
+    non_rows: int | None = None,
+    extra: dict | None = None,
+    gdp_rows: int | None = None,
+) -> DataFrame:
     """Country-year panel (countryname, countrycode, year, vvp, population, extras).
 
     Equals the inner join of the two long series on name, code and year: both hold
     every year for each pair, so the join is done once per pair on the series arrays
     and exploded afterwards, one shuffled row per pair instead of 58. ``extra`` maps
     value names to further wide tables that are filled alike and left-joined.
+    ``gdp_rows`` (the GDP table's row count) bounds the GDP side, which is then
+    broadcast while it fits the budget.
     """
     years = year_labels(year_columns(gdp_wide))
     if year_labels(year_columns(pop_wide)) != years:
         raise ValueError("GDP and population tables cover different years")
     g = filled_series(gdp_wide, "vvp", non_countries, non_rows)
+    if gdp_rows is not None:
+        g = broadcast_small(g, row_bound=gdp_rows, row_bytes=SERIES_ROW_BYTES)
     p = filled_series(pop_wide, "population", non_countries, non_rows)
-    joined = g.join(p, list(PAIR_KEYS), "inner")
+    joined = p.join(g, list(PAIR_KEYS), "inner").select(*PAIR_KEYS, "vvp", "population")
     values = ["vvp", "population"]
     for name, wide in (extra or {}).items():
         if year_labels(year_columns(wide)) != years:
@@ -96,7 +111,7 @@ def population_series(spark: SparkSession, source_dir: str) -> DataFrame:
 def indicator_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """GDP and population side by side per country and year (pairs in both only)."""
     s = Sources(spark, source_dir)
-    return panel_from_wide(s.gdp_wide, s.population_wide(), s.non_countries, s.rows("non_countries"))
+    return panel_from_wide(s.gdp_wide, s.population_wide(), s.non_countries, s.rows("non_countries"), gdp_rows=s.rows("gdp_wide"))
 
 
 def indicator_long(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,7 +165,7 @@ def forward_fill_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
     w = Sources(spark, source_dir).gdp_wide
     raw = series_frame(w, "value", fill=None).withColumnsRenamed(_RENAME)
-    both = raw.withColumn("filled", fill_array(F.col("value"), backward=False))
+    both = raw.withColumn("filled", fill_array("value", backward=False))
     return explode_series(both, SERIES_IDS, year_labels(year_columns(w)), ["value", "filled"])
 
 

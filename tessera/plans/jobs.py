@@ -260,9 +260,10 @@ def read_population_stores(spark: SparkSession, json_path: str, table_root: str,
 def quarantine_split(s: Sources, projects: DataFrame, typed: VersionedTable, quarantine: VersionedTable, batch: int | None = None) -> None:
     """Write good rows to the typed table and rows with a reason to the quarantine.
 
-    The validated rows are checkpointed once so both writes share one computation.
+    Each write scans the few columns it needs again; that is cheaper than storing the
+    validated table in between.
     """
-    v = proj.validated(projects).checkpoint(eager=True)
+    v = proj.validated(projects)
     typed.append(v.where(F.col("reason").isNull()), batch)
     quarantine.append(v.where(F.col("reason").isNotNull()), batch)
 

@@ -26,7 +26,7 @@ def resolve_projects(s: Sources, projects: DataFrame, name_col: str = "name", so
     return resolve_codes(
         projects,
         name_col,
-        s.registry,
+        s.checked_registry(),
         s.overrides,
         registry_rows=s.rows("country_registry"),
         overrides_rows=s.rows("country_overrides"),
@@ -284,3 +284,15 @@ def status_one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
 
     p = Sources(spark, source_dir).projects
     return one_hot(p, "status", keep=["id", LOAD_TIME])
+
+
+def load_country_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overrides and country-group names as one small lookup table (kind, name, code).
+
+    Fails when an override name appears twice.
+    """
+    from tessera.sources.lookups import check_unique_names, lookup_rows
+
+    s = Sources(spark, source_dir)
+    check_unique_names(s.overrides)
+    return lookup_rows(s.overrides, s.non_countries)

@@ -17,7 +17,9 @@ def _ys(lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> list[int]:
 
 
 def _nan(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+    # NaN as null. The value is tested through its text form because the engine's
+    # isnan() can miss NaN read straight from parquet.
+    return f"CASE WHEN isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {c} END"
 
 
 def _pairs(table: str, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> str:
@@ -555,3 +557,7 @@ STREAM_COMMITMENT_TOTALS = _with(
     f"CAST(coalesce(sum(CAST({_amount('totalamt')} AS DECIMAL(38,0))), 0) AS DECIMAL(38,0)) AS commitment "
     f"FROM resolved WHERE countrycode <> '' AND name NOT IN {NON_NAMES} GROUP BY countrycode",
 )
+LOAD_COUNTRY_LOOKUPS = (
+    "SELECT 'override' AS kind, name, code FROM country_overrides "
+    "UNION ALL SELECT 'exclude', name, CAST(NULL AS VARCHAR) FROM non_countries"
+)

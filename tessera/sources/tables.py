@@ -41,6 +41,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Row counts of source tables already read in this process, by path. Source folders
+# are inputs that do not change while a process runs; the counts only steer the
+# choice between broadcast and shuffle joins.
+_ROW_COUNTS: dict[str, int] = {}
+# Registries already checked for aliases with several codes in this process, by path.
+_SOUND_REGISTRIES: set[str] = set()
+
+
 class Sources:
     """Lazy access to a source folder's tables, with cheap row counts.
 
@@ -51,15 +59,27 @@ class Sources:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._counts: dict[str, int] = {}
+
+    def checked_registry(self) -> DataFrame:
+        """The registry, after checking once that no alias belongs to two codes
+        (such an alias would multiply the rows it resolves)."""
+        path = f"{self.folder.rstrip('/')}/country_registry.parquet"
+        if path not in _SOUND_REGISTRIES:
+            from tessera.operators.lookup import assert_registry_sound
+
+            assert_registry_sound(self.registry)
+            _SOUND_REGISTRIES.add(path)
+        return self.registry
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
     def rows(self, name: str) -> int:
-        if name not in self._counts:
-            self._counts[name] = self.table(name).count()
-        return self._counts[name]
+        """Row count of a source table (footer metadata; counted once per process)."""
+        path = f"{self.folder.rstrip('/')}/{name}.parquet"
+        if path not in _ROW_COUNTS:
+            _ROW_COUNTS[path] = self.table(name).count()
+        return _ROW_COUNTS[path]
 
     @property
     def projects(self) -> DataFrame:

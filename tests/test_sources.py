@@ -38,3 +38,15 @@ def test_stitch_is_right_nested(spark):
     third = spark.createDataFrame([("A", "AA", "P", "P", 3.0)], keys + ", y1962 double")
     row = stitch_shards(first, second, third).first()
     assert (row["y1960"], row["y1961"], row["y1962"]) == (1.0, None, None)
+
+
+def test_lookup_files(spark, scratch):
+    from tessera.sources.lookups import read_group_file, read_override_file
+
+    # Made-up lookup files in the hand-kept JSON shapes.
+    with open(f"{scratch}/overrides.json", "w") as f:
+        f.write('{"St. Alpha": "AAA", "Beta  Land": "BBB"}')
+    with open(f"{scratch}/groups.json", "w") as f:
+        f.write('{"non_countries": ["World", "East & West"]}')
+    assert sorted(map(tuple, read_override_file(spark, f"{scratch}/overrides.json").collect())) == [("Beta  Land", "BBB"), ("St. Alpha", "AAA")]
+    assert sorted(r[0] for r in read_group_file(spark, f"{scratch}/groups.json").collect()) == ["East & West", "World"]
