@@ -140,8 +140,8 @@ def dedupe_indicator_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide GDP row per (country_name, country_code), years as doubles (NaN as null)."""
     w = Sources(spark, source_dir).gdp_wide
     cols = year_columns(w)
-    return w.select(*PAIR_KEYS, *cols).dropDuplicates(list(PAIR_KEYS)).select(
-        *PAIR_KEYS, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in cols]
+    return w.select(*PAIR_KEYS, *cols).dropDuplicates(list(PAIR_KEYS)).selectExpr(
+        *PAIR_KEYS, *[f"nanvl(`{c}`, cast(null as double)) AS `{c}`" for c in cols]
     )
 
 
@@ -218,9 +218,11 @@ def indicator_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     for name, wide in frames.items():
         cols = year_columns(wide)
         pairs = wide.select(*PAIR_KEYS, *cols).dropDuplicates(list(PAIR_KEYS))
-        agg = pairs.agg(F.count(F.lit(1)).alias("entities"), *[F.count_if(F.col(c).isNotNull() & ~F.isnan(c)).alias(c) for c in cols])
-        stacked = F.array(*[F.struct(F.lit(c[1:]).alias("year"), F.col(c).alias("known")) for c in cols])
-        parts.append(agg.select(F.lit(name).alias("indicator"), "entities", F.inline(stacked)))
+        agg = pairs.selectExpr(
+            "count(1) AS entities", *[f"count(nanvl(`{c}`, cast(null as double))) AS `{c}`" for c in cols]
+        )
+        stacked = "inline(array(" + ", ".join(f"named_struct('year', '{c[1:]}', 'known', `{c}`)" for c in cols) + "))"
+        parts.append(agg.selectExpr(f"'{name}' AS indicator", "entities", stacked))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

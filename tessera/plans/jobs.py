@@ -284,4 +284,4 @@ def ingest_population_json(spark: SparkSession, json_path: str) -> DataFrame:
     """
     df = read_json_records(spark, json_path, _wide_schema(1960, 1980))
     years = year_columns(df)
-    return df.select(*WIDE_KEYS, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in years])
+    return df.selectExpr(*WIDE_KEYS, *[f"nanvl(`{c}`, cast(null as double)) AS `{c}`" for c in years])
