@@ -83,21 +83,13 @@ def global_backward_fill(df: DataFrame, order: list, value_col: str, out_col: st
     ranged = range_buckets(df, order, buckets)
     ahead = Window.partitionBy(_BUCKET).orderBy(_POS).rowsBetween(Window.currentRow, Window.unboundedFollowing)
     local = ranged.withColumn("_local", F.first(value_col, ignorenulls=True).over(ahead))
-    firsts = (
-        ranged.where(F.col(value_col).isNotNull())
-        .groupBy(_BUCKET)
-        .agg(F.min_by(value_col, _POS).alias("_first"))
+    # First known value of every bucket (null when it has none), one row per bucket.
+    firsts = ranged.groupBy(_BUCKET).agg(
+        F.min_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col(_POS))).alias("_first")
     )
-    # Buckets without any known value still need the carry of the buckets after them.
-    all_buckets = ranged.select(_BUCKET).distinct()
-    carry_all = (
-        all_buckets.join(F.broadcast(firsts), _BUCKET, "left")
-        .select(
-            _BUCKET,
-            F.first("_first", ignorenulls=True)
-            .over(Window.orderBy(_BUCKET).rowsBetween(1, Window.unboundedFollowing))
-            .alias("_carry"),
-        )
+    carry_all = firsts.select(
+        _BUCKET,
+        F.first("_first", ignorenulls=True).over(Window.orderBy(_BUCKET).rowsBetween(1, Window.unboundedFollowing)).alias("_carry"),
     )
     filled = local.join(F.broadcast(carry_all), _BUCKET, "left").withColumn(
         out_col, F.coalesce(F.col("_local"), F.col("_carry"))

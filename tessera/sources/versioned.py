@@ -125,7 +125,8 @@ def merge_by_key(current: DataFrame, incoming: DataFrame, key: str, order_col: s
     Per key the newest row wins by ``order_col``; an incoming row that is not newer
     than the stored one changes nothing, so replaying a batch is harmless. With an
     ``id_col``, stored keys keep their surrogate id and new keys get ids above the
-    current maximum, one each, numbered in key order.
+    current maximum, one each (which new key gets which id is arbitrary, so the
+    numbering follows the existing partitions and needs no sort).
     """
     cols = list(current.columns)
     inc = latest_per_key(incoming, key, order_col)
@@ -140,7 +141,7 @@ def merge_by_key(current: DataFrame, incoming: DataFrame, key: str, order_col: s
     if id_col:
         top = current.agg(F.max(id_col)).first()[0] or 0
         base = fresh.drop(id_col) if id_col in fresh.columns else fresh
-        fresh = row_index(base, [key], index_col=id_col, start=int(top) + 1)
+        fresh = row_index(base, [], index_col=id_col, start=int(top) + 1)
         changed = changed.withColumn(id_col, F.col("_old_id"))
     return kept.select(*cols).unionByName(changed.select(*cols)).unionByName(fresh.select(*cols))
 
