@@ -125,11 +125,14 @@ def series_frame(
     """
     keys = list(keys)
     cols = year_columns(wide)
-    base = wide.select(*keys, series_array(cols).alias(value))
+    # Copies are removed on the plain double columns, so the aggregate keeps
+    # fixed-width buffers (hash aggregation), before the years become an array.
+    base = wide.select(*keys, *cols)
     if dedupe == "keys":
         base = base.dropDuplicates(keys)
     elif dedupe == "rows":
         base = base.distinct()
+    base = base.select(*keys, series_array(cols).alias(value))
     if fill:
         base = base.select(*keys, F.expr(fill_array_sql(f"`{value}`", backward=(fill == "both"))).alias(value))
     return base
