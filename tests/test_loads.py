@@ -41,3 +41,11 @@ def test_lookups_reject_repeated_override(spark, scratch):
     spark.createDataFrame([("World",)], "name string").write.parquet(f"{base}/non_countries.parquet")
     with pytest.raises(ValueError):
         load_country_lookups(spark, base)
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch):
+    from tessera.__main__ import available_jobs, main
+
+    assert "project_features" in available_jobs()
+    assert main(["clean_projects", os.path.join(data_dir, "sf0.001"), f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
