@@ -14,13 +14,53 @@ from pyspark.sql import functions as F
 TUKEY_K = 1.5
 
 
-def _quartiles(value: str, exact: bool, accuracy: int):
-    v = F.col(value)
-    if exact:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    else:
-        q = F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
-    return q
+# Groups up to this many known values use in-memory exact quantiles; larger ones are
+# ranked with a distributed sort.
+IN_MEMORY_QUANTILE_LIMIT = 5_000_000
+QUARTILE_PROBS = (0.25, 0.5, 0.75)
+
+
+def sorted_quantiles(df: DataFrame, value: str, group_cols: list[str], probs=QUARTILE_PROBS) -> DataFrame:
+    """Exact, linearly interpolated quantiles per group without holding a group in one task.
+
+    The known values are numbered in one global, range-bucketed order (group, value);
+    each group's first number and size give the ranks (n-1)p needed, and only the rows
+    at those ranks are fetched (a broadcast of at most 2 * len(probs) ranks per group).
+    Returns the group columns and one column ``_q`` with the quantiles as an array.
+    """
+    from tessera.operators.ordering import row_index
+
+    known = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"))
+    ranked = row_index(known, [*group_cols, "_v"], index_col="_idx")
+    starts = ranked.groupBy(*group_cols).agg(F.min("_idx").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    wanted = starts.select(
+        *group_cols,
+        "_start",
+        "_n",
+        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_k", "_p"),
+    ).withColumn("_pos", (F.col("_n") - 1).cast("double") * F.col("_p"))
+    wanted = wanted.withColumn("_lo", F.floor("_pos").cast("long")).withColumn(
+        "_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1)
+    )
+    ends = wanted.select(
+        *group_cols, "_k", "_pos", "_lo", "_start", F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_rank")
+    ).withColumn("_idx", F.col("_start") + F.col("_rank"))
+    picked = ranked.select("_idx", "_v").join(F.broadcast(ends), "_idx", "inner")
+    per_p = picked.groupBy(*group_cols, "_k", "_pos", "_lo").agg(
+        F.min_by("_v", "_rank").alias("_vlo"), F.max_by("_v", "_rank").alias("_vhi")
+    )
+    q = per_p.select(
+        *group_cols,
+        "_k",
+        (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo"))).alias("_qv"),
+    )
+    arr = q.groupBy(*group_cols).agg(F.sort_array(F.collect_list(F.struct("_k", "_qv"))).alias("_qs"))
+    return arr.select(*group_cols, F.transform("_qs", lambda x: x["_qv"]).alias("_q"))
+
+
+def _largest_group(df: DataFrame, value: str, group_cols: list[str]) -> int:
+    counts = (df.groupBy(*group_cols) if group_cols else df).agg(F.count(value).alias("n"))
+    return int(counts.agg(F.max("n")).first()[0] or 0)
 
 
 def quartile_fences(
@@ -30,30 +70,44 @@ def quartile_fences(
     k: float = TUKEY_K,
     exact: bool = True,
     accuracy: int = 10_000,
+    method: str = "auto",
 ) -> DataFrame:
     """n, q1, median, q3, iqr, lower and upper fences of ``value`` per group.
 
     Exact quartiles interpolate linearly between order statistics (position (n-1)p).
-    ``exact=False`` uses the Greenwald-Khanna sketch of ``percentile_approx``, whose
-    result is an observed value with rank error about n / ``accuracy``; use it when a
-    group's distinct values would not fit one task's memory. Nulls are ignored.
+    ``method`` picks how: ``'memory'`` (Spark's ``percentile``, which keeps a group's
+    distinct values in one task), ``'sort'`` (``sorted_quantiles``, a distributed sort)
+    or ``'auto'`` (memory while the largest group has at most
+    ``IN_MEMORY_QUANTILE_LIMIT`` values). ``exact=False`` uses the Greenwald-Khanna
+    sketch of ``percentile_approx``: an observed value with rank error about
+    n / ``accuracy``. Nulls are ignored; a group without values gives n 0 and nulls.
     """
     group_cols = group_cols or []
-    q = _quartiles(value, exact, accuracy)
-    agg = (df.groupBy(*group_cols) if group_cols else df).agg(
-        F.count(value).alias("n"), q.alias("_q")
-    )
+    v = F.col(value)
+    probs = F.array(*[F.lit(p) for p in QUARTILE_PROBS])
+    if not exact:
+        agg = (df.groupBy(*group_cols) if group_cols else df).agg(
+            F.count(value).alias("n"), F.percentile_approx(v, probs, accuracy).alias("_q")
+        )
+    else:
+        if method == "auto":
+            method = "memory" if _largest_group(df, value, group_cols) <= IN_MEMORY_QUANTILE_LIMIT else "sort"
+        if method == "memory":
+            agg = (df.groupBy(*group_cols) if group_cols else df).agg(F.count(value).alias("n"), F.percentile(v, probs).alias("_q"))
+        else:
+            keyed = df if group_cols else df.withColumn("_g", F.lit(0))
+            keys = group_cols or ["_g"]
+            counts = keyed.groupBy(*keys).agg(F.count(value).alias("n"))
+            agg = counts.join(sorted_quantiles(keyed, value, keys), keys, "left").drop("_g")
     has = F.col("n") > 0
-    q1 = F.when(has, F.col("_q")[0])
-    med = F.when(has, F.col("_q")[1])
-    q3 = F.when(has, F.col("_q")[2])
-    return agg.select(
+    base = agg.select(
         *group_cols,
         "n",
-        q1.cast("double").alias("q1"),
-        med.cast("double").alias("median"),
-        q3.cast("double").alias("q3"),
-    ).select(
+        F.when(has, F.col("_q")[0]).cast("double").alias("q1"),
+        F.when(has, F.col("_q")[1]).cast("double").alias("median"),
+        F.when(has, F.col("_q")[2]).cast("double").alias("q3"),
+    )
+    return base.select(
         *group_cols,
         "n",
         "q1",

@@ -35,3 +35,26 @@ def test_predict_grid_ends(spark):
     rows = sorted(predict_grid(fit, 1.0, 2e9, 50).collect(), key=lambda r: r["i"])
     assert len(rows) == 50 and rows[0]["x"] == 1.0 and rows[-1]["x"] == 2e9
     assert rows[-1]["prediction"] == 1.0 + 2.0 * 2e9
+
+
+def test_sorted_quantiles_equal_in_memory_ones(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [(g, rng.choice([None, float(rng.randint(-50, 50)), rng.random()])) for g in "abcde" for _ in range(rng.randint(1, 60))]
+    rows += [("empty", None), ("one", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    mem = {r["g"]: r for r in quartile_fences(df, "v", ["g"], method="memory").collect()}
+    srt = {r["g"]: r for r in quartile_fences(df, "v", ["g"], method="sort").collect()}
+    assert set(mem) == set(srt)
+    for g, m in mem.items():
+        s = srt[g]
+        assert m["n"] == s["n"]
+        for c in ("q1", "median", "q3", "lower", "upper"):
+            assert (m[c] is None and s[c] is None) or abs(m[c] - s[c]) <= 1e-9 * max(1.0, abs(m[c])), (g, c)
+
+
+def test_sorted_quantiles_example(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
+    f = quartile_fences(df, "v", method="sort").first()
+    assert (f["n"], f["q1"], f["q3"], f["lower"], f["upper"]) == (4, 1.75, 4.75, -2.75, 9.25)
