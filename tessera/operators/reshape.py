@@ -191,7 +191,15 @@ def one_hot(
     taken = {k.lower() for k in keep}
     if len(set(lowered)) != len(lowered) or taken & set(lowered):
         raise ValueError(f"categories of {col} collide when case is ignored")
-    return df.select(
-        *keep,
-        *[F.coalesce((F.col(col) == F.lit(v)).cast("int"), F.lit(0)).alias(v) for v in categories],
+    def literal(v: str) -> str:
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    def name(v: str) -> str:
+        return "`" + v.replace("`", "``") + "`"
+
+    src = name(col)
+    # One projection, written as SQL text: one expression per category.
+    return df.selectExpr(
+        *[name(k) for k in keep],
+        *[f"CAST(coalesce({src} = {literal(v)}, false) AS INT) AS {name(v)}" for v in categories],
     )

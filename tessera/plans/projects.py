@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import is_iso_datetime, parse_timestamp, year_text
 from tessera.functions.text import amount_is_valid, clean_sector, first_token, parse_amount
-from tessera.operators.lookup import exclude_names, registry_code, resolve_codes
+from tessera.operators.lookup import broadcast_small, exclude_names, registry_code, resolve_codes
 from tessera.sources.tables import Sources
 
 # Amount columns of the projects extract, all comma-grouped whole numbers as text.
@@ -175,7 +175,11 @@ def recoverable_country_names(spark: SparkSession, source_dir: str) -> DataFrame
 def override_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows each override resolves, and whether it contradicts the registry."""
     s = Sources(spark, source_dir)
-    counts = name_counts(s)
+    # Only rows naming an override are counted: a semi join with the (small) overrides
+    # before the aggregate keeps the shuffle to those names.
+    names = broadcast_small(s.overrides.select("name"), row_bound=s.rows("country_overrides"))
+    named = s.projects.select(first_token("countryname").alias("name")).join(names, "name", "left_semi")
+    counts = named.groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
     ovr = s.overrides.join(counts, "name", "left")
     coded = registry_code(ovr, "name", s.registry, s.rows("country_registry"))
     return coded.select(
@@ -264,13 +268,28 @@ def sorted_unique_sectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sector_cardinality(spark: SparkSession, source_dir: str, approx_rsd: float | None = None) -> DataFrame:
-    """Distinct sector values before and after cleaning, null counted as one value."""
-    from tessera.operators.profile import cardinality
+    """Distinct sector values before and after cleaning, null counted as one value.
 
+    Both stages come from one aggregate over one scan of the sector column.
+    """
     p = Sources(spark, source_dir).projects.select("sector1", clean_sector("sector1").alias("sector_clean"))
-    raw = cardinality(p, "sector1", approx_rsd).select(F.lit("raw").alias("stage"), "*")
-    cln = cardinality(p, "sector_clean", approx_rsd).select(F.lit("clean").alias("stage"), "*")
-    return raw.unionByName(cln)
+
+    def stage(c: str):
+        col = F.col(c)
+        distinct = F.approx_count_distinct(col, approx_rsd) if approx_rsd else F.count_distinct(col)
+        return [
+            (distinct + F.coalesce(F.max(col.isNull().cast("int")), F.lit(0))).cast("bigint").alias(f"{c}_d"),
+            F.count_if(col.isNull()).alias(f"{c}_n"),
+        ]
+
+    one = p.agg(F.count(F.lit(1)).alias("_rows"), *stage("sector1"), *stage("sector_clean"))
+    rows = F.array(
+        F.struct(F.lit("raw").alias("stage"), F.col("sector1_d").alias("distinct_values"), F.col("sector1_n").alias("_nulls")),
+        F.struct(F.lit("clean").alias("stage"), F.col("sector_clean_d").alias("distinct_values"), F.col("sector_clean_n").alias("_nulls")),
+    )
+    return one.select("_rows", F.inline(rows)).select(
+        "stage", "distinct_values", (F.lit(100.0) * F.col("_nulls") / F.nullif(F.col("_rows"), F.lit(0))).alias("null_pct")
+    )
 
 
 def approx_sector_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -38,3 +38,15 @@ def test_year_text_and_parts(spark):
 def test_nan_to_null(spark):
     df = spark.createDataFrame([(float("nan"),), (None,), (1.5,)], "v double")
     assert [r[0] for r in df.select(nan_to_null(F.col("v"))).collect()] == [None, None, 1.5]
+
+
+def test_one_hot_awkward_names(spark):
+    from tessera.operators.reshape import one_hot
+
+    # Made-up categories with quotes, a backslash and a backtick in them.
+    vals = ["it's", "a\\b", "x`y", None, "it's"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id int, c string")
+    out = one_hot(df, "c", keep=["id"])
+    assert out.columns == ["id", "a\\b", "it's", "x`y"]
+    rows = {r["id"]: tuple(r)[1:] for r in out.collect()}
+    assert rows[0] == (0, 1, 0) and rows[1] == (1, 0, 0) and rows[2] == (0, 0, 1) and rows[3] == (0, 0, 0)
