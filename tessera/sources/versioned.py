@@ -107,6 +107,13 @@ class VersionedTable:
         self._commit("append", path, batch)
         return path
 
+    def appends_since_replace(self) -> int:
+        """How many appends the current contents carry on top of the last replace."""
+        n = 0
+        for r in self.entries():
+            n = 0 if r["kind"] == "replace" else n + 1
+        return n
+
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table empty, with ``schema``, unless it exists."""
         if not self.exists():

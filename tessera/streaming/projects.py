@@ -21,7 +21,7 @@ from tessera.functions.text import first_token, parse_amount
 from tessera.operators.lookup import registry_code
 from tessera.plans import features as feat, jobs, projects as proj
 from tessera.sources.tables import PROJECTS_SCHEMA, Sources
-from tessera.sources.versioned import VersionedTable, upsert
+from tessera.sources.versioned import VersionedTable, latest_per_key, upsert
 
 
 def project_stream(spark: SparkSession, stream_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,21 +48,50 @@ def _once(table: VersionedTable, batch_id: int) -> bool:
 # ---------------------------------------------------------------------------
 
 LATEST_SCHEMA = PROJECTS_SCHEMA
+# A merge-on-read table is compacted after this many appended batches.
+COMPACT_EVERY = 16
+
+
+def append_versions(table: VersionedTable, rows: DataFrame, key: str, order_col: str, schema, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Merge-on-read upkeep: append the batch's newest row per key (cost grows with
+    the batch, not the table); every ``compact_every`` batches replace the contents
+    with one row per key."""
+    table.create_if_absent(schema)
+    table.append(latest_per_key(rows.select(*schema.names), key, order_col), batch_id)
+    if table.appends_since_replace() >= compact_every:
+        table.replace(latest_per_key(table.read(schema), key, order_col))
+
+
+def read_versions(table: VersionedTable, key: str, order_col: str, schema) -> DataFrame:
+    """Current contents of a merge-on-read table: the newest row per key."""
+    return latest_per_key(table.read(schema), key, order_col)
+
+
+def read_latest_projects(spark: SparkSession, target_root: str) -> DataFrame:
+    """The newest row of every project in a target kept by ``start_latest_projects``."""
+    return read_versions(VersionedTable(spark, target_root), "id", proj.LOAD_TIME, LATEST_SCHEMA)
 
 
 def start_latest_projects(
-    spark: SparkSession, stream_dir: str, target_root: str, checkpoint: str, files_per_batch: int | None = None, trigger: dict | None = None
+    spark: SparkSession,
+    stream_dir: str,
+    target_root: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep ``target_root`` holding the newest row of every project id.
+    """Keep ``target_root`` able to give the newest row of every project id.
 
-    Each batch is merged by id: a row replaces the stored one only when its load time
-    is later, so late old rows and redelivered rows change nothing.
+    Each batch appends its rows (newest per id within the batch); readers take the
+    newest row per id over everything appended, so late old rows and redelivered rows
+    change nothing. Periodic compaction keeps reads short.
     """
     target = VersionedTable(spark, target_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _once(target, batch_id):
-            upsert(target, batch, "id", proj.LOAD_TIME, LATEST_SCHEMA, id_col=None, batch=batch_id)
+            append_versions(target, batch, "id", proj.LOAD_TIME, LATEST_SCHEMA, batch_id, compact_every)
 
     return _start(project_stream(spark, stream_dir, files_per_batch), checkpoint, handle, trigger, "latest_projects")
 
@@ -143,6 +172,12 @@ def totals_of(current: DataFrame) -> DataFrame:
     )
 
 
+def read_commitment_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per code over the newest version of every project kept under ``root``."""
+    current = read_versions(VersionedTable(spark, f"{root}/current"), "id", proj.LOAD_TIME, CURRENT_AMOUNTS_SCHEMA)
+    return totals_of(current)
+
+
 def start_commitment_totals(
     spark: SparkSession,
     stream_dir: str,
@@ -151,23 +186,21 @@ def start_commitment_totals(
     checkpoint: str,
     files_per_batch: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep ``<root>/current`` (newest amount and code per project) and
-    ``<root>/totals`` (totals per code over it) up to date.
+    """Keep ``<root>/current`` (code and amount of every project version, merged on
+    read to the newest per project) up to date; ``read_commitment_totals`` gives the
+    totals per code over it.
 
     A newer version replaces the older one's amount; an older late row changes
-    nothing. The totals are recomputed from the merged current table, so both tables
-    always agree, also after a restart.
+    nothing. Each batch only appends its own rows.
     """
     s = Sources(spark, source_dir)
     current_t = VersionedTable(spark, f"{root}/current")
-    totals_t = VersionedTable(spark, f"{root}/totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _once(current_t, batch_id):
-            upsert(current_t, current_amounts(s, batch), "id", proj.LOAD_TIME, CURRENT_AMOUNTS_SCHEMA, id_col=None, batch=batch_id)
-        if _once(totals_t, batch_id):
-            totals_t.replace(totals_of(current_t.read(CURRENT_AMOUNTS_SCHEMA)), batch_id)
+            append_versions(current_t, current_amounts(s, batch), "id", proj.LOAD_TIME, CURRENT_AMOUNTS_SCHEMA, batch_id, compact_every)
 
     return _start(project_stream(spark, stream_dir, files_per_batch), checkpoint, handle, trigger, "commitment_totals")
 
