@@ -7,7 +7,6 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import nan_to_null
 
 # Wide indicator tables name their year columns "y" plus the four-digit year.
 YEAR_COLUMN = re.compile(r"^y(\d{4})$")
@@ -53,19 +52,6 @@ def split_years(df: DataFrame, ranges: list[tuple[int, int]], keys=WIDE_KEYS) ->
     return [df.select(*keys, *[c for c in years if lo <= int(c[1:]) <= hi]) for lo, hi in ranges]
 
 
-def distinct_pairs(df: DataFrame, keys=PAIR_KEYS) -> DataFrame:
-    """One row per (name, code) pair; rows repeating a pair are identical copies."""
-    return df.dropDuplicates(list(keys))
-
-
-def clean_years(df: DataFrame) -> DataFrame:
-    """Year columns as doubles with NaN as null."""
-    return df.select(
-        *[F.col(c) for c in df.columns if c not in set(year_columns(df))],
-        *[nan_to_null(c).alias(c) for c in year_columns(df)],
-    )
-
-
 # Forward carry of a double array as one SQL expression: each null takes the latest
 # earlier value. {arr} is replaced by the array expression.
 _CARRY_SQL = (

@@ -315,3 +315,46 @@ def load_country_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     check_unique_names(s.overrides)
     return lookup_rows(s.overrides, s.non_countries)
+
+
+def version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How projects change between extractions: per project delivered in more than one
+    distinct extraction, the number of versions and how often status, closing date and
+    amount differ from the previous version (null compared null-safely).
+
+    Repeated deliveries of one extraction count once. The window is per project id, so
+    partitions hold a handful of rows each.
+    """
+    p = Sources(spark, source_dir).projects.select("id", LOAD_TIME, "status", "closingdate", "totalamt").distinct()
+    w = Window.partitionBy("id").orderBy(LOAD_TIME)
+
+    def changed(c: str):
+        prev = F.lag(c).over(w)
+        return F.when(F.row_number().over(w) > 1, (~F.col(c).eqNullSafe(prev)).cast("int")).otherwise(0)
+
+    marked = p.select("id", changed("status").alias("s"), changed("closingdate").alias("c"), changed("totalamt").alias("a"))
+    out = marked.groupBy("id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("s").alias("status_changes"),
+        F.sum("c").alias("closing_changes"),
+        F.sum("a").alias("amount_changes"),
+    )
+    return out.where(F.col("versions") > 1).select(
+        "id", *[F.col(c).cast("bigint") for c in ("versions", "status_changes", "closing_changes", "amount_changes")]
+    )
+
+
+def sector_commitment_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact commitments of current projects per cleaned sector and approval year.
+
+    Current versions, cleaned as for the feature table (unresolved names and country
+    groups removed); rows without an approval year are left out. Sums are partial on
+    every partition before the shuffle.
+    """
+    s = Sources(spark, source_dir)
+    cleaned = clean(s, latest_versions(s.projects)).where(F.col("year") != "")
+    amt = parse_amount("totalamt").cast("decimal(38,0)")
+    return cleaned.groupBy("sector1", "year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("projects"),
+        F.coalesce(F.sum(amt), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("commitment"),
+    )

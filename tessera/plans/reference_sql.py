@@ -561,3 +561,19 @@ LOAD_COUNTRY_LOOKUPS = (
     "SELECT 'override' AS kind, name, code FROM country_overrides "
     "UNION ALL SELECT 'exclude', name, CAST(NULL AS VARCHAR) FROM non_countries"
 )
+VERSION_CHANGES = (
+    "WITH v AS (SELECT DISTINCT id, loaded_at, status, closingdate, totalamt FROM projects), "
+    "m AS (SELECT id, "
+    "CASE WHEN row_number() OVER w > 1 AND status IS DISTINCT FROM lag(status) OVER w THEN 1 ELSE 0 END AS s, "
+    "CASE WHEN row_number() OVER w > 1 AND closingdate IS DISTINCT FROM lag(closingdate) OVER w THEN 1 ELSE 0 END AS c, "
+    "CASE WHEN row_number() OVER w > 1 AND totalamt IS DISTINCT FROM lag(totalamt) OVER w THEN 1 ELSE 0 END AS a "
+    "FROM v WINDOW w AS (PARTITION BY id ORDER BY loaded_at)) "
+    "SELECT id, count(*) AS versions, sum(s) AS status_changes, sum(c) AS closing_changes, sum(a) AS amount_changes "
+    "FROM m GROUP BY id HAVING count(*) > 1"
+)
+SECTOR_COMMITMENT_BY_YEAR = _with(
+    [("aliases", ALIASES), ("resolved", _LATEST_RESOLVED), ("clean", CLEAN)],
+    "SELECT sector1, year, count(*) AS projects, "
+    f"CAST(coalesce(sum(CAST({_amount('totalamt')} AS DECIMAL(38,0))), 0) AS DECIMAL(38,0)) AS commitment "
+    "FROM clean WHERE year <> '' GROUP BY sector1, year",
+)

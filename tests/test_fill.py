@@ -85,3 +85,27 @@ def test_known_values_never_change(spark):
     raw = _long(spark)
     filled = carry_fill(raw, ["k"], "year", "v", "f")
     assert filled.where(F.col("v").isNotNull() & (F.col("v") != F.col("f"))).count() == 0
+
+
+def test_forward_then_global_backward_on_long_input(spark):
+    from tessera.operators.impute import forward_then_global_backward
+
+    got = _by_key(forward_then_global_backward(_long(spark), ["k"], "year", "v", ["year", "k"], buckets=2), "v")
+    assert [got[("A", y)] for y in "123"] == [10.0, 2.0, 2.0]
+    assert [got[("C", y)] for y in "123"] == [2.0, 2.0, None]
+
+
+def test_melt_keeps_null_cells(spark):
+    from tessera.operators.reshape import melt_years
+
+    wide = spark.createDataFrame([("a", 1.0, None), ("b", None, None)], "k string, y2000 double, y2001 double")
+    rows = sorted(tuple(r) for r in melt_years(wide, ["k"], "v").collect())
+    assert rows == [("a", "2000", 1.0), ("a", "2001", None), ("b", "2000", None), ("b", "2001", None)]
+
+
+def test_drop_sparse_columns_limit_is_strict(spark):
+    from tessera.operators.profile import drop_sparse_columns
+
+    # Five rows: column a has one null (20%, kept), column b two (40%, dropped).
+    df = spark.createDataFrame([(1, 1), (None, None), (3, None), (4, 4), (5, 5)], "a int, b int")
+    assert drop_sparse_columns(df).columns == ["a"]
