@@ -235,6 +235,33 @@ def start_projects_quarantine(
 # ---------------------------------------------------------------------------
 
 
+def read_feature_target(spark: SparkSession, target_root: str) -> DataFrame:
+    """The feature target kept by ``start_feature_upsert``: newest row per project id."""
+    t = VersionedTable(spark, target_root)
+    return read_versions(t, "project_id_alt", "_loaded_at", jobs.TARGET_SCHEMA).select(*jobs.TARGET_COLUMNS)
+
+
+def with_surrogate_ids(target: VersionedTable, rows: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """Give each row the surrogate id of its key: the stored one if the key is known,
+    else a new id above every id given so far.
+
+    Only the batch's keys are looked up: they are broadcast (their number is the
+    counted batch size) and the stored (key, id) pairs are filtered by a semi join
+    while scanned, so nothing of the table is shuffled or rewritten.
+    """
+    from tessera.operators.lookup import broadcast_small
+    from tessera.operators.ordering import row_index
+
+    stored = target.read(jobs.TARGET_SCHEMA).select(key, "id")
+    keys = broadcast_small(rows.select(key).distinct(), row_bound=batch_rows, row_bytes=64)
+    known = stored.join(keys, key, "left_semi").groupBy(key).agg(F.min("id").alias("_known_id"))
+    top = stored.agg(F.max("id")).first()[0] or 0
+    looked = rows.drop("id").join(known, key, "left")
+    fresh_keys = row_index(looked.where(F.col("_known_id").isNull()).select(key).distinct(), [], index_col="_new_id", start=int(top) + 1)
+    out = looked.join(fresh_keys, key, "left").withColumn("id", F.coalesce("_known_id", "_new_id"))
+    return out.drop("_known_id", "_new_id")
+
+
 def start_feature_upsert(
     spark: SparkSession,
     stream_dir: str,
@@ -243,12 +270,15 @@ def start_feature_upsert(
     checkpoint: str,
     files_per_batch: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Upsert the feature rows of every batch into the typed target.
 
-    The indicator panel does not change while the stream runs, so it is written once
-    to the target's folder and each batch joins that stored copy. Surrogate ids are
-    given once and kept; an older row arriving later never replaces a newer one.
+    The target is merge-on-read: a batch appends its rows, each carrying its key's
+    surrogate id (kept once given), and ``read_feature_target`` takes the newest row
+    per project id, so an older row arriving later never replaces a newer one. The
+    indicator panel does not change while the stream runs, so it is written once
+    next to the target and each batch joins that stored copy.
     """
     s = Sources(spark, source_dir)
     target = VersionedTable(spark, target_root)
@@ -260,15 +290,19 @@ def start_feature_upsert(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not _once(target, batch_id):
             return
+        target.create_if_absent(jobs.TARGET_SCHEMA)
         cleaned = proj.clean(s, batch, keep=[proj.LOAD_TIME])
         rows = feat.attach_panel(s, cleaned, panel).select(
-            F.lit(None).cast("bigint").alias("id"),
             F.col("id").alias("project_id_alt"),
             *[c for c in jobs.TARGET_COLUMNS if c not in ("id", "project_id_alt")],
             F.col(proj.LOAD_TIME).alias("_loaded_at"),
         )
-        upsert(target, rows, "project_id_alt", "_loaded_at", jobs.TARGET_SCHEMA, batch=batch_id)
+        newest = latest_per_key(rows, "project_id_alt", "_loaded_at").checkpoint(eager=True)
+        n = newest.count()
+        if n == 0:
+            target.append(spark.createDataFrame([], jobs.TARGET_SCHEMA), batch_id)
+            return
+        ided = with_surrogate_ids(target, newest, "project_id_alt", n)
+        append_versions(target, ided, "project_id_alt", "_loaded_at", jobs.TARGET_SCHEMA, batch_id, compact_every)
 
     return _start(project_stream(spark, stream_dir, files_per_batch), checkpoint, handle, trigger, "feature_upsert")
-
-
