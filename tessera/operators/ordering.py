@@ -7,6 +7,7 @@ data is checkpointed first, so that every pass sees the same buckets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +48,13 @@ def range_buckets(df: DataFrame, order: list, buckets: int | None = None, split_
             df = df.drop("_tie")
     ranged = df.withColumn(_BUCKET, F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     ranged = ranged.withColumn(_POS, F.col("_mid") - F.shiftleft(F.col(_BUCKET).cast("long"), 33)).drop("_mid")
-    return ranged.checkpoint(eager=True)
+    # Writing a checkpoint runs its input a second time unless it is cached, so the
+    # buckets are cached for the length of the write only.
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return ranged.checkpoint(eager=True)
+    finally:
+        ranged.unpersist()
 
 
 def row_index(
