@@ -20,21 +20,26 @@ def forward_fill(df: DataFrame, keys: list[str], order: str, col: str, out: str
 
 
 def backward_fill(df: DataFrame, keys: list[str], order: str, col: str, out: str | None = None) -> DataFrame:
-    """Fill from the earliest later known value within each entity."""
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return df.withColumn(out or col, F.first(col, ignorenulls=True).over(w))
+    """Fill from the earliest later known value within each entity.
+
+    Written as a running frame over the reversed order: a frame that ends at the
+    partition's end is recomputed for every row.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(out or col, F.last(col, ignorenulls=True).over(w))
 
 
 def carry_fill(df: DataFrame, keys: list[str], order: str, col: str, out: str | None = None) -> DataFrame:
     """Forward fill, then backward fill, both within the entity.
 
-    Both directions share one window partitioning, so the plan has one exchange.
+    Both directions share one window partitioning, so the plan has one exchange; both
+    are running frames (the backward one over the reversed order).
     """
     before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    after = Window.partitionBy(*keys).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(
         out or col,
-        F.coalesce(F.last(col, ignorenulls=True).over(before), F.first(col, ignorenulls=True).over(after)),
+        F.coalesce(F.last(col, ignorenulls=True).over(before), F.last(col, ignorenulls=True).over(after)),
     )
 
 

@@ -88,15 +88,19 @@ def global_backward_fill(df: DataFrame, order: list, value_col: str, out_col: st
     """
     out_col = out_col or value_col
     ranged = range_buckets(df, order, buckets)
-    ahead = Window.partitionBy(_BUCKET).orderBy(_POS).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    local = ranged.withColumn("_local", F.first(value_col, ignorenulls=True).over(ahead))
+    # The next known value at or after a row is the last known one of a running frame
+    # over the reversed order (a frame up to the end would be recomputed per row).
+    ahead = Window.partitionBy(_BUCKET).orderBy(F.col(_POS).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.last(value_col, ignorenulls=True).over(ahead))
     # First known value of every bucket (null when it has none), one row per bucket.
     firsts = ranged.groupBy(_BUCKET).agg(
         F.min_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col(_POS))).alias("_first")
     )
     carry_all = firsts.select(
         _BUCKET,
-        F.first("_first", ignorenulls=True).over(Window.orderBy(_BUCKET).rowsBetween(1, Window.unboundedFollowing)).alias("_carry"),
+        F.last("_first", ignorenulls=True)
+        .over(Window.orderBy(F.col(_BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
     )
     filled = local.join(F.broadcast(carry_all), _BUCKET, "left").withColumn(
         out_col, F.coalesce(F.col("_local"), F.col("_carry"))
