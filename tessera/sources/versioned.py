@@ -156,10 +156,21 @@ def merge_by_key(current: DataFrame, incoming: DataFrame, key: str, order_col: s
 def upsert(
     table: VersionedTable, incoming: DataFrame, key: str, order_col: str, schema: StructType, id_col: str | None = "id", batch: int | None = None
 ) -> None:
-    """Create the table if absent, then merge ``incoming`` into it as one new snapshot."""
+    """Create the table if absent, then merge ``incoming`` into it as one new snapshot.
+
+    Into a table that was just created the merge is only the newest row per key with
+    ids numbered from 1, so no join with the (empty) stored rows is planned.
+    """
+    was_new = not table.exists()
     table.create_if_absent(schema)
-    current = table.read(schema)
     if id_col and id_col not in incoming.columns:
         incoming = incoming.withColumn(id_col, F.lit(None).cast("bigint"))
-    merged = merge_by_key(current, incoming.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), key, order_col, id_col)
+    typed = incoming.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    if was_new:
+        newest = latest_per_key(typed, key, order_col)
+        if id_col:
+            newest = row_index(newest.drop(id_col), [], index_col=id_col, start=1)
+        table.replace(newest.select(*schema.names), batch)
+        return
+    merged = merge_by_key(table.read(schema), typed, key, order_col, id_col)
     table.replace(merged, batch)
