@@ -71,6 +71,7 @@ def quartile_fences(
     exact: bool = True,
     accuracy: int = 10_000,
     method: str = "auto",
+    group_bound: int | None = None,
 ) -> DataFrame:
     """n, q1, median, q3, iqr, lower and upper fences of ``value`` per group.
 
@@ -78,7 +79,8 @@ def quartile_fences(
     ``method`` picks how: ``'memory'`` (Spark's ``percentile``, which keeps a group's
     distinct values in one task), ``'sort'`` (``sorted_quantiles``, a distributed sort)
     or ``'auto'`` (memory while the largest group has at most
-    ``IN_MEMORY_QUANTILE_LIMIT`` values). ``exact=False`` uses the Greenwald-Khanna
+    ``IN_MEMORY_QUANTILE_LIMIT`` values; ``group_bound``, an upper bound on a group's
+    size known to the caller, saves the pass that measures it). ``exact=False`` uses the Greenwald-Khanna
     sketch of ``percentile_approx``: an observed value with rank error about
     n / ``accuracy``. Nulls are ignored; a group without values gives n 0 and nulls.
     """
@@ -91,7 +93,8 @@ def quartile_fences(
         )
     else:
         if method == "auto":
-            method = "memory" if _largest_group(df, value, group_cols) <= IN_MEMORY_QUANTILE_LIMIT else "sort"
+            largest = group_bound if group_bound is not None else _largest_group(df, value, group_cols)
+            method = "memory" if largest <= IN_MEMORY_QUANTILE_LIMIT else "sort"
         if method == "memory":
             agg = (df.groupBy(*group_cols) if group_cols else df).agg(F.count(value).alias("n"), F.percentile(v, probs).alias("_q"))
         else:
@@ -141,7 +144,9 @@ def tukey_outliers(
     return df.join(f, group_cols, "inner").where(outside_fences(value)).drop("_g")
 
 
-def box_summary(df: DataFrame, value: str, group_cols: list[str] | None = None, k: float = TUKEY_K) -> DataFrame:
+def box_summary(
+    df: DataFrame, value: str, group_cols: list[str] | None = None, k: float = TUKEY_K, group_bound: int | None = None
+) -> DataFrame:
     """q1, median, q3, whiskers (most extreme values within the fences) and outlier count.
 
     The fences (one row per group) are broadcast to the values; the per-group result
@@ -150,7 +155,7 @@ def box_summary(df: DataFrame, value: str, group_cols: list[str] | None = None,
     plain = not group_cols
     if plain:
         df, group_cols = df.withColumn("_g", F.lit(0)), ["_g"]
-    fences = quartile_fences(df, value, group_cols, k)
+    fences = quartile_fences(df, value, group_cols, k, group_bound=group_bound)
     v = F.col(value)
     inside = (v >= F.col("lower")) & (v <= F.col("upper"))
     figures = (

@@ -60,8 +60,14 @@ def by_indicator(df: DataFrame, group_cols: list[str] | None = None) -> DataFram
     return df.select(*group_cols, "countryname", F.inline(pairs))
 
 
-def fences_of(stacked: DataFrame, group_cols: list[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
-    return quartile_fences(stacked, "value", group_cols, exact=exact, accuracy=accuracy)
+def fences_of(stacked: DataFrame, group_cols: list[str], bound: int, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+    """Fences per group; ``bound`` caps a group's size (one value per country name)."""
+    return quartile_fences(stacked, "value", group_cols, exact=exact, accuracy=accuracy, group_bound=bound)
+
+
+def names_bound(s: Sources) -> int:
+    """Upper bound on the countries of a cross-section: rows of the GDP table."""
+    return s.rows("gdp_wide")
 
 
 def outliers_of(stacked: DataFrame, fences: DataFrame, group_cols: list[str], fence_rows: int) -> DataFrame:
@@ -110,14 +116,15 @@ def cross_section_2016(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tukey_fences_2016(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quartiles, IQR and Tukey fences of 2016 population and GDP."""
-    f = fences_of(by_indicator(cross_section(Sources(spark, source_dir))), ["indicator"])
+    s = Sources(spark, source_dir)
+    f = fences_of(by_indicator(cross_section(s)), ["indicator"], names_bound(s))
     return f.select("indicator", F.col("n").cast("bigint"), "q1", "q3", "iqr", "lower", "upper")
 
 
 def _outliers_2016(spark: SparkSession, source_dir: str, indicator: str) -> DataFrame:
-    stacked = by_indicator(cross_section(Sources(spark, source_dir)))
-    one = stacked.where(F.col("indicator") == indicator)
-    out = outliers_of(one, fences_of(one, ["indicator"]), ["indicator"], 1)
+    s = Sources(spark, source_dir)
+    one = by_indicator(cross_section(s)).where(F.col("indicator") == indicator)
+    out = outliers_of(one, fences_of(one, ["indicator"], names_bound(s)), ["indicator"], 1)
     return out.select("countryname", F.col("value").alias(indicator))
 
 
@@ -131,31 +138,42 @@ def gdp_outliers_2016(spark: SparkSession, source_dir: str) -> DataFrame:
     return _outliers_2016(spark, source_dir, "gdp")
 
 
+def outlier_flags(s: Sources) -> DataFrame:
+    """Per 2016 outlier country: whether it is a population and a GDP outlier.
+
+    Both indicators' fences and outliers come from one pass over the cross-section;
+    the set operations become flags of one aggregate by name.
+    """
+    stacked = by_indicator(cross_section(s))
+    out = outliers_of(stacked, fences_of(stacked, ["indicator"], names_bound(s)), ["indicator"], len(ANALYSIS_INDICATORS))
+    return out.groupBy("countryname").agg(
+        F.max((F.col("indicator") == "population").cast("int")).alias("_pop"),
+        F.max((F.col("indicator") == "gdp").cast("int")).alias("_gdp"),
+    )
+
+
 def outliers_in_both(spark: SparkSession, source_dir: str) -> DataFrame:
     """Countries that are 2016 outliers in both population and GDP."""
-    a = population_outliers_2016(spark, source_dir).select("countryname")
-    b = gdp_outliers_2016(spark, source_dir).select("countryname")
-    return a.intersect(b)
+    f = outlier_flags(Sources(spark, source_dir))
+    return f.where((F.col("_pop") == 1) & (F.col("_gdp") == 1)).select("countryname")
 
 
 def outliers_population_only(spark: SparkSession, source_dir: str) -> DataFrame:
     """2016 population outliers that are not GDP outliers."""
-    a = population_outliers_2016(spark, source_dir).select("countryname")
-    b = gdp_outliers_2016(spark, source_dir).select("countryname")
-    return a.subtract(b)
+    f = outlier_flags(Sources(spark, source_dir))
+    return f.where((F.col("_pop") == 1) & (F.col("_gdp") == 0)).select("countryname")
 
 
 def outliers_gdp_only(spark: SparkSession, source_dir: str) -> DataFrame:
     """2016 GDP outliers that are not population outliers."""
-    a = gdp_outliers_2016(spark, source_dir).select("countryname")
-    b = population_outliers_2016(spark, source_dir).select("countryname")
-    return a.subtract(b)
+    f = outlier_flags(Sources(spark, source_dir))
+    return f.where((F.col("_gdp") == 1) & (F.col("_pop") == 0)).select("countryname")
 
 
 def box_summary_2016(spark: SparkSession, source_dir: str) -> DataFrame:
     """Box-plot figures of 2016 population and GDP."""
-    stacked = by_indicator(cross_section(Sources(spark, source_dir)))
-    return box_summary(stacked, "value", ["indicator"])
+    s = Sources(spark, source_dir)
+    return box_summary(by_indicator(cross_section(s)), "value", ["indicator"], group_bound=names_bound(s))
 
 
 def outlier_report_2016(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,7 +182,7 @@ def outlier_report_2016(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for stage, exclude in (("with_groups", False), ("countries_only", True)):
         stacked = by_indicator(cross_section(s, exclude=exclude))
-        fences = fences_of(stacked, ["indicator"])
+        fences = fences_of(stacked, ["indicator"], names_bound(s))
         out = outliers_of(stacked, fences, ["indicator"], len(ANALYSIS_INDICATORS))
         parts.append(out.select(F.lit(stage).alias("stage"), "indicator", "countryname", "value", "lower", "upper"))
     return parts[0].unionByName(parts[1])
@@ -198,23 +216,26 @@ def population_gdp_regression(spark: SparkSession, source_dir: str) -> DataFrame
 
 def fences_by_year(spark: SparkSession, source_dir: str, exact: bool = True) -> DataFrame:
     """Tukey quartiles, fences and outlier counts of population and GDP for every year."""
-    stacked = by_indicator(cross_section_long(Sources(spark, source_dir)), ["year"])
-    fences = fences_of(stacked, ["indicator", "year"], exact=exact)
+    s = Sources(spark, source_dir)
+    stacked = by_indicator(cross_section_long(s), ["year"])
+    fences = fences_of(stacked, ["indicator", "year"], names_bound(s), exact=exact)
     out = with_outlier_counts(stacked, fences, ["indicator", "year"], BY_YEAR_GROUPS)
     return out.select("indicator", "year", F.col("n").cast("bigint"), "q1", "q3", "lower", "upper", "outliers")
 
 
 def approx_fences_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate quartiles and fences per indicator and year (sketch-based quantiles)."""
-    stacked = by_indicator(cross_section_long(Sources(spark, source_dir)), ["year"])
-    fences = fences_of(stacked, ["indicator", "year"], exact=False, accuracy=10_000)
+    s = Sources(spark, source_dir)
+    stacked = by_indicator(cross_section_long(s), ["year"])
+    fences = fences_of(stacked, ["indicator", "year"], names_bound(s), exact=False, accuracy=10_000)
     return fences.select("indicator", "year", F.col("n").cast("bigint"), "q1", "q3", "lower", "upper")
 
 
 def outliers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Countries strictly outside a year's fences, per indicator and year."""
-    stacked = by_indicator(cross_section_long(Sources(spark, source_dir)), ["year"])
-    fences = fences_of(stacked, ["indicator", "year"])
+    s = Sources(spark, source_dir)
+    stacked = by_indicator(cross_section_long(s), ["year"])
+    fences = fences_of(stacked, ["indicator", "year"], names_bound(s))
     return outliers_of(stacked, fences, ["indicator", "year"], BY_YEAR_GROUPS).select("indicator", "year", "countryname", "value")
 
 
