@@ -23,7 +23,7 @@ from tessera.operators.ordering import row_index
 from tessera.operators.reshape import WIDE_KEYS, split_years, stitch_shards, year_columns
 from tessera.plans import features as feat, projects as proj
 from tessera.plans.profiling import sparse_columns
-from tessera.session import run_dir
+from tessera.session import ensure_checkpoint_dir, run_dir
 from tessera.sources.files import read_csv, read_json_records, write_csv, write_json_records
 from tessera.sources.tables import Sources
 from tessera.sources.versioned import VersionedTable, upsert
@@ -101,11 +101,11 @@ def append_features(s: Sources, target: VersionedTable) -> DataFrame:
     return s.spark.read.parquet(path)
 
 
-def feature_upsert_rows(s: Sources, projects: DataFrame | None = None) -> DataFrame:
+def feature_upsert_rows(s: Sources, projects: DataFrame | None = None, panel: DataFrame | None = None) -> DataFrame:
     """Feature rows shaped as the upsert target, with the project's load time."""
     p = s.projects if projects is None else projects
     cleaned = proj.clean(s, p, keep=[proj.LOAD_TIME])
-    f = feat.attach_panel(s, cleaned)
+    f = feat.attach_panel(s, cleaned, panel)
     return f.select(
         F.lit(None).cast("bigint").alias("id"),
         F.col("id").alias("project_id_alt"),
@@ -114,9 +114,11 @@ def feature_upsert_rows(s: Sources, projects: DataFrame | None = None) -> DataFr
     )
 
 
-def upsert_features(s: Sources, target: VersionedTable, projects: DataFrame | None = None, batch: int | None = None) -> None:
+def upsert_features(
+    s: Sources, target: VersionedTable, projects: DataFrame | None = None, batch: int | None = None, panel: DataFrame | None = None
+) -> None:
     """Create the typed target if absent, then insert or update one row per project id."""
-    upsert(target, feature_upsert_rows(s, projects), "project_id_alt", "_loaded_at", TARGET_SCHEMA, batch=batch)
+    upsert(target, feature_upsert_rows(s, projects, panel), "project_id_alt", "_loaded_at", TARGET_SCHEMA, batch=batch)
 
 
 def read_target(target: VersionedTable) -> DataFrame:
@@ -140,8 +142,11 @@ def incremental_feature_upsert(spark: SparkSession, source_dir: str) -> DataFram
     s = Sources(spark, source_dir)
     target = VersionedTable(spark, run_dir(spark, "incremental_feature_upsert"))
     cut = F.lit(INCREMENTAL_CUTOFF).cast("timestamp_ntz")
-    upsert_features(s, target, s.projects.where(F.col(proj.LOAD_TIME) < cut))
-    upsert_features(s, target, s.projects.where(F.col(proj.LOAD_TIME) >= cut))
+    # Both runs use the same indicators: the panel is built once and checkpointed.
+    ensure_checkpoint_dir(spark)
+    panel = feat.panel(s).checkpoint(eager=True)
+    upsert_features(s, target, s.projects.where(F.col(proj.LOAD_TIME) < cut), panel=panel)
+    upsert_features(s, target, s.projects.where(F.col(proj.LOAD_TIME) >= cut), panel=panel)
     return read_target(target)
 
 
