@@ -113,7 +113,7 @@ def feature_matrix_one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sector_dummy_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Notebook step: numeric amount, approval year and one 0/1 column per cleaned sector
+    """Exploration step: numeric amount, approval year and one 0/1 column per cleaned sector
     for every projects row (a missing sector gives all zeros)."""
     p = Sources(spark, source_dir).projects
     base = p.select(

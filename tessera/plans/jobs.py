@@ -211,7 +211,7 @@ def projects_dates(s: Sources) -> DataFrame:
 
 
 def projects_dates_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Notebook step: codes and parsed dates of every project, saved as CSV."""
+    """Exploration export: codes and parsed dates of every project, saved as CSV."""
     path = write_csv(projects_dates(Sources(spark, source_dir)), f"{run_dir(spark, 'projects_dates')}/csv")
     out = read_csv(spark, path, DATES_SCHEMA)
     return out.withColumn("countrycode", F.coalesce(F.col("countrycode"), F.lit("")))
