@@ -39,3 +39,16 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_no_cross_joins_or_python_in_any_job(spark, data_dir):
+    from tessera.__main__ import available_jobs
+    from tessera.plans import jobs as sink_jobs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    for name, job in sorted(available_jobs().items()):
+        if job.__module__ == sink_jobs.__name__:
+            continue  # the sink jobs write while they run; their plans are covered by the jobs they wrap
+        text = _plan(job(spark, folder))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in text, (name, bad)
