@@ -20,13 +20,17 @@ def year_columns(df: DataFrame) -> list[str]:
     return sorted((c for c in df.columns if YEAR_COLUMN.match(c)), key=lambda c: int(c[1:]))
 
 
-def stitch_shards(first: DataFrame, second: DataFrame, third: DataFrame, keys=WIDE_KEYS) -> DataFrame:
+def stitch_shards(first: DataFrame, second: DataFrame, third: DataFrame, keys=WIDE_KEYS, third_rows: int | None = None) -> DataFrame:
     """Join year-range shards back into one wide table: ``first LEFT (second LEFT third)``.
 
     The nesting matters: a key missing from the second shard loses the third shard's
     years too. Keys match null-safely. Each side's keys are renamed before the join,
-    so shards cut from one table can be stitched without ambiguity.
+    so shards cut from one table can be stitched without ambiguity. With
+    ``third_rows`` (the last shard's row count) the last shard is broadcast while its
+    size fits the budget.
     """
+    from tessera.operators.lookup import broadcast_small
+
     keys = list(keys)
 
     def tagged(df: DataFrame, tag: str) -> DataFrame:
@@ -39,7 +43,10 @@ def stitch_shards(first: DataFrame, second: DataFrame, third: DataFrame, keys=WI
             cond = c if cond is None else cond & c
         return cond
 
-    tail = tagged(second, "b").join(tagged(third, "c"), on("b", "c"), "left")
+    last = tagged(third, "c")
+    if third_rows is not None:
+        last = broadcast_small(last, row_bound=third_rows, row_bytes=64 + 8 * len(year_columns(third)))
+    tail = tagged(second, "b").join(last, on("b", "c"), "left")
     tail = tail.drop(*[f"_c{i}" for i in range(len(keys))])
     joined = tagged(first, "a").join(tail, on("a", "b"), "left")
     years = year_columns(first) + year_columns(second) + year_columns(third)

@@ -123,4 +123,4 @@ class Sources:
 
     def population_wide(self) -> DataFrame:
         """The three population shards stitched into one wide table."""
-        return stitch_shards(*self.population_shards())
+        return stitch_shards(*self.population_shards(), third_rows=self.rows("population_2001_2017"))
