@@ -80,16 +80,12 @@ def resolve_codes(
     lookups are at most one row per key, so rows never multiply.
     """
     reg_rows = None if registry_rows is None else registry_rows * len(REGISTRY_ALIAS_COLUMNS)
-    aliases = broadcast_small(registry_aliases(registry), row_bound=reg_rows).select(
-        F.col("alias").alias("_alias"), F.col("code").alias("_reg_code")
-    )
-    ovr = broadcast_small(
-        overrides.select(F.col("name").alias("_ovr_name"), F.col("code").alias("_ovr_code")),
-        row_bound=overrides_rows,
-    )
-    joined = df.join(ovr, F.col(name_col) == F.col("_ovr_name"), "left").join(
-        aliases, F.lower(F.col(name_col)) == F.col("_alias"), "left"
-    )
+    aliases = registry_aliases(registry).select(F.col("alias").alias("_alias"), F.col("code").alias("_reg_code"))
+    ovr = overrides.select(F.col("name").alias("_ovr_name"), F.col("code").alias("_ovr_code"))
+    if overrides_rows is None:
+        overrides_rows = overrides.count()
+    joined = lookup_join(df, ovr, [name_col], ["_ovr_name"], overrides_rows)
+    joined = lookup_join(joined, aliases, [F.lower(F.col(name_col))], ["_alias"], reg_rows)
     out = joined.withColumn(code_col, F.coalesce("_ovr_code", "_reg_code", F.lit("")))
     if source_col:
         out = out.withColumn(
@@ -117,3 +113,42 @@ def exclude_names(df: DataFrame, name_col: str, names: DataFrame, names_rows: in
     small = broadcast_small(names.select(F.col("name").alias("_excluded")), row_bound=names_rows)
     return df.join(small, F.col(name_col) == F.col("_excluded"), "left_anti")
 
+
+
+# Number of ways a hot key is spread when a lookup side cannot be broadcast.
+DEFAULT_SALTS = 16
+
+
+def lookup_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_keys: list,
+    small_keys: list[str],
+    row_bound: int | None,
+    row_bytes: int = 128,
+    how: str = "left",
+    salts: int = DEFAULT_SALTS,
+    budget_bytes: int = BROADCAST_BUDGET_BYTES,
+) -> DataFrame:
+    """Join ``big`` to a lookup side on ``big_keys == small_keys``.
+
+    While the lookup's size (``row_bound`` rows of ``row_bytes``) fits the budget it is
+    broadcast and ``big`` is not shuffled at all. Beyond it the join is salted: each
+    ``big`` row gets one of ``salts`` random salts and the lookup side is repeated once
+    per salt, so a key holding a third of ``big`` is spread over ``salts`` tasks
+    instead of one. Every ``big`` row still meets every lookup row of its key (under
+    its own salt), so the result equals the plain join; the salt only decides
+    placement, and recomputing it after a lost task cannot change the result.
+    """
+    if row_bound is not None and row_bound * row_bytes <= budget_bytes:
+        cond = [F.col(k) == F.col(s) if isinstance(k, str) else k == F.col(s) for k, s in zip(big_keys, small_keys)]
+        joined_cond = cond[0]
+        for c in cond[1:]:
+            joined_cond = joined_cond & c
+        return big.join(F.broadcast(small), joined_cond, how)
+    salted_big = big.withColumn("_salt", (F.rand(17) * salts).cast("int"))
+    salted_small = small.withColumn("_salt_s", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    cond = F.col("_salt") == F.col("_salt_s")
+    for k, s in zip(big_keys, small_keys):
+        cond = cond & ((F.col(k) if isinstance(k, str) else k) == F.col(s))
+    return salted_big.join(salted_small, cond, how).drop("_salt", "_salt_s")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import year_text
 from tessera.functions.text import clean_sector, parse_amount
-from tessera.operators.lookup import broadcast_small
+from tessera.operators.lookup import broadcast_small, lookup_join
 from tessera.operators.ordering import row_index
 from tessera.operators.reshape import one_hot
 from tessera.plans import indicators, projects as proj
@@ -47,12 +47,14 @@ def attach_panel(s: Sources, cleaned: DataFrame, panel_df: DataFrame | None = No
     """Left join cleaned projects to the panel on code and year.
 
     The panel has one row per pair and year, a size proven from the GDP table's row
-    count; it is broadcast while that fits, else the join shuffles on (code, year)
-    and AQE splits the partitions of a dominant country.
+    count; it is broadcast while that fits, else the join is salted so that a
+    dominant country's projects spread over several tasks.
     """
     p = panel_df if panel_df is not None else panel(s)
-    p = broadcast_small(p, row_bound=panel_rows_bound(s), row_bytes=96)
-    return cleaned.withColumnRenamed("countryname", "countryname_off").join(p, ["countrycode", "year"], "left")
+    keyed = p.withColumnsRenamed({"countrycode": "_p_code", "year": "_p_year"})
+    base = cleaned.withColumnRenamed("countryname", "countryname_off")
+    joined = lookup_join(base, keyed, ["countrycode", "year"], ["_p_code", "_p_year"], panel_rows_bound(s), row_bytes=96)
+    return joined.drop("_p_code", "_p_year")
 
 
 def features(s: Sources, projects: DataFrame | None = None) -> DataFrame:
@@ -187,9 +189,15 @@ def project_amounts(s: Sources) -> DataFrame:
         parse_amount("totalamt").alias("totalamt"),
         year_text("boardapprovaldate").alias("year"),
     )
-    p = panel(s).select("countrycode", "year", F.col("countryname").alias("countryname_y"), F.col("vvp").alias("gdp"), "population")
-    p = broadcast_small(p, row_bound=panel_rows_bound(s), row_bytes=96)
-    return resolved.join(p, ["countrycode", "year"], "left").select(
+    p = panel(s).select(
+        F.col("countrycode").alias("_p_code"),
+        F.col("year").alias("_p_year"),
+        F.col("countryname").alias("countryname_y"),
+        F.col("vvp").alias("gdp"),
+        "population",
+    )
+    joined = lookup_join(resolved, p, ["countrycode", "year"], ["_p_code", "_p_year"], panel_rows_bound(s), row_bytes=96)
+    return joined.select(
         "id", "countryname_x", "countrycode", "totalamt", "year", "countryname_y", "gdp", "population"
     )
 

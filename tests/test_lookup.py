@@ -37,3 +37,18 @@ def test_alias_conflicts(spark):
     with pytest.raises(ValueError):
         assert_registry_sound(reg)
     assert_registry_sound(_registry(spark))
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.lookup import lookup_join
+
+    # One hot key holding most rows, a few others, and keys without a match.
+    big = spark.range(3000).select(F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 13).cast("string"))).alias("k"), "id")
+    small = spark.createDataFrame([("hot", 1), ("k1", 2), ("k3", 3)], "key string, v int")
+    salted = lookup_join(big, small, ["k"], ["key"], row_bound=None, salts=8).select("id", "v")
+    plain = big.join(small, big.k == small.key, "left").select("id", "v")
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    broadcast = lookup_join(big, small, ["k"], ["key"], row_bound=3).select("id", "v")
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, plain.collect()))
