@@ -78,8 +78,12 @@ def validated(projects: DataFrame) -> DataFrame:
         v = F.col(c)
         return v.isNotNull() & (v != "") & ~ok(v)
 
-    bad_a = bad("boardapprovaldate", is_iso_datetime)
-    bad_c = bad("closingdate", is_iso_datetime)
+    def date_ok(v):
+        # The shape of an ISO date-time, and a date that exists (no 2015-13-45).
+        return is_iso_datetime(v) & parse_timestamp(v, strict=False).isNotNull()
+
+    bad_a = bad("boardapprovaldate", date_ok)
+    bad_c = bad("closingdate", date_ok)
     bad_t = bad("totalamt", amount_is_valid)
     reason = (
         F.when(bad_a, F.lit("boardapprovaldate"))

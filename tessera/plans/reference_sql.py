@@ -224,7 +224,7 @@ SPARSE_COLUMN_REPORT = " UNION ALL ".join(
     for c in PROJECT_COLUMNS
 )
 
-_BAD_DATE = "({c} IS NOT NULL AND {c} <> '' AND NOT regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?'))"
+_BAD_DATE = "({c} IS NOT NULL AND {c} <> '' AND (NOT regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?') OR TRY_CAST({c} AS TIMESTAMPTZ) IS NULL))"
 _BAD_AMT = "(totalamt IS NOT NULL AND totalamt <> '' AND NOT regexp_full_match(totalamt, '[0-9]{1,3}(,[0-9]{3})*|[0-9]+'))"
 PROJECTS_PARSE_QUARANTINE = (
     "SELECT id, loaded_at, "
