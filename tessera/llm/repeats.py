@@ -71,7 +71,8 @@ def anchors(data: bytes, length: int = REPEAT_BYTES) -> tuple[np.ndarray, np.nda
 
 
 def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
-    """One row per anchor: the hash of the bytes that follow it, its key and its starts."""
+    """One row per anchor: the hash of the bytes that follow it, the first of them as a number, and
+    how far before it the farthest and the nearest of its strings start."""
     follow = length - length // 2 + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,13 +89,13 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
                     head = np.ndarray((len(data) - _GRAM + 1,), ">u8", buffer=data, strides=(1,))[place]
                     columns["head"].append((head >> np.uint64(1)).astype(np.int64))
                     columns["doc_id"].append(np.full(len(place), doc_id, np.int64))
-                    for name, values in (("place", place), ("first", first), ("last", last)):
-                        columns[name].append(values)
+                    columns["place"].append(place)
+                    columns["farthest"].append((place - first).astype(np.int32))
+                    columns["nearest"].append((place - last).astype(np.int32))
                 if columns:
                     yield pa.RecordBatch.from_pydict({k: np.concatenate(v) for k, v in columns.items()})
 
-    rows = docs.where("doc_id is not null").select("doc_id", text_or_empty().cast("binary").alias("data"))
-    return rows.mapInArrow(find, "hash long, head long, doc_id long, place long, first long, last long")
+    return docs.where("doc_id is not null").mapInArrow(find, "hash long, head long, doc_id long, place long, farthest int, nearest int")
 
 
 _RUN_SCHEMA = (
@@ -146,9 +147,11 @@ def _sort_runs(length: int, splits: np.ndarray):
         found = defaultdict(list)
         for batch in batches:
             for doc_id, text, stretches in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                if not stretches.is_valid:
+                    continue
                 data = text.as_buffer().to_pybytes()
-                columns = (stretches.values.field(i).to_pylist() for i in range(3))
-                for place, first, last in zip(*columns):
+                place, farthest, nearest = (stretches.values.field(i).to_numpy() for i in range(3))
+                for place, first, last in zip(place.tolist(), (place - farthest).tolist(), (place - nearest).tolist()):
                     found[data[place : last + length], data[first:place]].append((doc_id, first, last))
                     size += 1
                 if size >= _RUN:
@@ -249,17 +252,17 @@ def _merge_runs(length: int):
 def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """Every stretch of bytes that strings of ``length`` bytes occurring elsewhere cover.
 
-    Returns ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text); stretches of one
-    document may overlap or touch.
+    ``docs`` has ``doc_id`` and the text's bytes ``data``. Returns ``doc_id``, ``start`` and ``end`` ; stretches of one document may overlap
+    or touch.
     """
     found = store(_anchor_table(docs, length), "anchors")
-    repeated = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = store(found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-hashes")
     candidates = store(found.join(repeated, "hash", "left_semi").drop("hash"), "repeated-anchors")
     parts = task_count(docs.sparkSession)
     splits = candidates.approxQuantile("head", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    stretches = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("place", "first", "last")).alias("stretches"))
-    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("data")).join(stretches, "doc_id")
-    runs = texts.mapInArrow(_sort_runs(length, np.unique(np.array(splits or [], np.int64))), _RUN_SCHEMA)
+    stretches = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("place", "farthest", "nearest")).alias("stretches"))
+    # An outer join, so that Spark deals out the texts once for this and for cutting them.
+    runs = docs.join(stretches, "doc_id", "left").mapInArrow(_sort_runs(length, np.unique(np.array(splits or [], np.int64))), _RUN_SCHEMA)
     return runs.groupBy("part").applyInArrow(_merge_runs(length), "doc_id long, start long, end long")
 
 
@@ -275,7 +278,8 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     a row repeated with its id is a repeat like any other. A row without id keeps its
     text. An empty table gives an empty result.
     """
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
+    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("data"))
+    spans = repeated_spans(texts, length).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -302,5 +306,4 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
                 ["doc_id", "n_bytes", "spans", "kept"],
             )
 
-    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("data")).join(spans, "doc_id", "left")
-    return texts.mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary")
+    return texts.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary")
