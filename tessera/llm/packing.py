@@ -25,7 +25,10 @@ from tessera.llm.common import store, task_count, text_or_empty
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 # Encoded pieces of text that a task keeps.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
+# Marks that often follow a word; between letters and these every token ends (but for the
+# letter İ, whose small form ends with a mark of its own).
+_MARKS = b".,!?;:#$%&*|)"
 
 _tokenizers: dict = {}
 
@@ -45,8 +48,8 @@ def _tokenizer(path: str):
 def encode_words(texts: list[str], path: str) -> list[bytes]:
     """Token ids of texts (little-endian uint32) by a tokenizer whose tokens never contain white space.
 
-    The pieces between spaces and line breaks then encode on their own, so each different
-    one is encoded once. ASCII capitals are folded first, as the tokenizer itself does,
+    The pieces between spaces and line breaks then encode on their own, as do words and the
+    marks after them, so each different one is encoded once. ASCII capitals are folded first, as the tokenizer itself does,
     but for texts with combining marks, where the order of the two steps could matter.
     """
     tokenizer, known = _tokenizer(path)
@@ -58,9 +61,18 @@ def encode_words(texts: list[str], path: str) -> list[bytes]:
         split.append(data.replace(b"\n", b" ").split(b" "))
     if len(known) > REMEMBERED:
         known.clear()
-    new = list(set().union(*split).difference(known))
+    marked = {}
+    unknown = set().union(*split).difference(known)
+    for piece in list(unknown):
+        word = piece.rstrip(_MARKS)
+        if len(word) < len(piece) and (word.isalpha() or word.decode().isalpha() and "İ" not in word.decode()):
+            marked[piece] = word, piece[len(word) :]
+            unknown.remove(piece)
+    new = list(unknown.union(*marked.values()).difference(known))
     for piece, found in zip(new, tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
         known[piece] = np.array(found.ids, "<u4").tobytes()
+    for piece, (word, marks) in marked.items():
+        known[piece] = known[word] + known[marks]
     return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
 
