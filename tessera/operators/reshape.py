@@ -163,21 +163,16 @@ def one_hot(
     col: str,
     keep: list[str],
     categories: list[str] | None = None,
-    max_categories: int = 10_000,
 ) -> DataFrame:
     """One 0/1 column per category of ``col``, sorted by code point, none dropped.
 
     A null value gives zeros everywhere. Categories default to the distinct non-null
-    values; their number is checked before they reach the driver, because each one
-    becomes a column. Names that differ only in case would collide in Spark and are
+    values, which are made distinct in Spark; only they reach the driver, since each one
+    becomes a column of the plan. Names that differ only in case would collide in Spark and are
     refused.
     """
     if categories is None:
-        distinct = df.where(F.col(col).isNotNull()).select(col).distinct()
-        head = distinct.limit(max_categories + 1).collect()
-        if len(head) > max_categories:
-            raise ValueError(f"{col} has more than {max_categories} categories")
-        categories = sorted(r[0] for r in head)
+        categories = sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().collect())
     else:
         categories = sorted(categories)
     lowered = [c.lower() for c in categories]

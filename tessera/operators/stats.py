@@ -31,7 +31,7 @@ def sorted_quantiles(df: DataFrame, value: str, group_cols: list[str], probs=QUA
     from tessera.operators.ordering import row_index
 
     known = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"))
-    ranked = row_index(known, [*group_cols, "_v"], index_col="_idx")
+    ranked = row_index(known, [*group_cols, "_v"], index_col="_idx", split_ties=True)
     starts = ranked.groupBy(*group_cols).agg(F.min("_idx").alias("_start"), F.count(F.lit(1)).alias("_n"))
     wanted = starts.select(
         *group_cols,
@@ -52,7 +52,10 @@ def sorted_quantiles(df: DataFrame, value: str, group_cols: list[str], probs=QUA
     q = per_p.select(
         *group_cols,
         "_k",
-        (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo"))).alias("_qv"),
+        # The same arithmetic as Spark's percentile, so that both methods agree to the last digit.
+        F.when((F.col("_pos") == F.col("_lo")) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo"))
+        .otherwise((F.col("_lo") + 1 - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * F.col("_vhi"))
+        .alias("_qv"),
     )
     arr = q.groupBy(*group_cols).agg(F.sort_array(F.collect_list(F.struct("_k", "_qv"))).alias("_qs"))
     return arr.select(*group_cols, F.transform("_qs", lambda x: x["_qv"]).alias("_q"))

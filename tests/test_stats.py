@@ -51,7 +51,7 @@ def test_sorted_quantiles_equal_in_memory_ones(spark):
         s = srt[g]
         assert m["n"] == s["n"]
         for c in ("q1", "median", "q3", "lower", "upper"):
-            assert (m[c] is None and s[c] is None) or abs(m[c] - s[c]) <= 1e-9 * max(1.0, abs(m[c])), (g, c)
+            assert m[c] == s[c], (g, c)
 
 
 def test_sorted_quantiles_example(spark):
