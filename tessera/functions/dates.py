@@ -28,8 +28,12 @@ def is_iso_datetime(c) -> Column:
 
 
 def iso_date(c) -> Column:
-    """Calendar date of an ISO text (taken from the text, so the session zone never shifts it)."""
-    return F.to_date(F.substring(F.nullif(_col(c), F.lit("")), 1, 10), "yyyy-MM-dd")
+    """Calendar date, in UTC, of the instant that an ISO text names.
+
+    The whole text counts: an offset may move the date, and trailing text that is no time
+    fails like any malformed date.
+    """
+    return F.to_date(F.to_utc_timestamp(parse_timestamp(c), F.current_timezone()))
 
 
 def year_text(c) -> Column:

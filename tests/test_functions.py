@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import clean_sector, date_parts, first_token, nan_to_null, parse_amount, year_text
@@ -35,6 +36,17 @@ def test_year_text_and_parts(spark):
     assert tuple(parts[3]) == (2000, 3, 0)
 
 
+def test_date_parts_are_those_of_the_utc_instant(spark):
+    df = _col(spark, ["2014-12-31T23:30:00-05:00", "2015-01-01T00:30:00+01:00"])
+    assert [tuple(r) for r in df.select(*date_parts("v", "d")).collect()] == [(2015, 1, 3), (2014, 31, 2)]
+    assert [r[0] for r in df.select(year_text("v")).collect()] == ["2015", "2014"]
+
+
+def test_text_after_a_date_is_refused(spark):
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT|CANNOT_PARSE"):
+        _col(spark, ["2014-12-31 and more"]).select(year_text("v")).collect()
+
+
 def test_nan_to_null(spark):
     df = spark.createDataFrame([(float("nan"),), (None,), (1.5,)], "v double")
     assert [r[0] for r in df.select(nan_to_null(F.col("v"))).collect()] == [None, None, 1.5]
