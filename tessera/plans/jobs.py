@@ -228,20 +228,22 @@ def projects_prune_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_csv(spark, path, schema)
 
 
+def write_population_stores(wide: DataFrame, root: str) -> tuple[str, str, str]:
+    """Write a wide population table as a JSON store, a replaced table and a CSV store; returns their paths."""
+    first, second, third = split_years(wide, [(lo, hi) for _, lo, hi in POPULATION_STORES])
+    table = VersionedTable(wide.sparkSession, f"{root}/table_1981_2000")
+    table.replace(second)
+    return write_json_records(first, f"{root}/json_1960_1980"), table.root, write_csv(third, f"{root}/csv_2001_2017")
+
+
 def split_population_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cut the stitched population table into a JSON store, a replaced table and a CSV
     store; returns each store's row and column counts, read back from storage."""
-    s = Sources(spark, source_dir)
-    wide = stitch_shards(*s.population_shards())
-    root = run_dir(spark, "population_stores")
-    first, second, third = split_years(wide, [(lo, hi) for _, lo, hi in POPULATION_STORES])
-    json_path = write_json_records(first, f"{root}/json_1960_1980")
-    table = VersionedTable(spark, f"{root}/table_1981_2000")
-    table.replace(second)
-    csv_path = write_csv(third, f"{root}/csv_2001_2017")
+    wide = stitch_shards(*Sources(spark, source_dir).population_shards())
+    json_path, table_root, csv_path = write_population_stores(wide, run_dir(spark, "population_stores"))
     stores = [
         ("json_1960_1980", read_json_records(spark, json_path, _wide_schema(1960, 1980))),
-        ("table_1981_2000", table.read()),
+        ("table_1981_2000", VersionedTable(spark, table_root).read()),
         ("csv_2001_2017", read_csv(spark, csv_path, _wide_schema(2001, 2017))),
     ]
     parts = [
@@ -254,11 +256,15 @@ def split_population_stores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_population_stores(spark: SparkSession, json_path: str, table_root: str, csv_path: str) -> DataFrame:
-    """Stitch the three population stores back into one wide table."""
+    """Stitch the three population stores back into one wide table.
+
+    Every store repeats the copies that the table had; they are collapsed in the later ones,
+    so that each row of the first finds its own years once.
+    """
     return stitch_shards(
         read_json_records(spark, json_path, _wide_schema(1960, 1980)),
-        VersionedTable(spark, table_root).read(),
-        read_csv(spark, csv_path, _wide_schema(2001, 2017)),
+        VersionedTable(spark, table_root).read().distinct(),
+        read_csv(spark, csv_path, _wide_schema(2001, 2017)).distinct(),
     )
 
 

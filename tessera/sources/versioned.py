@@ -52,7 +52,9 @@ class VersionedTable:
             try:
                 log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
                 self._entries = sorted((tuple(r) for r in log.collect()), key=lambda r: r[0])
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._entries = []
         return [dict(zip(LOG_SCHEMA.names, r)) for r in self._entries]
 

@@ -3,13 +3,13 @@ from tessera.sources.files import read_csv, read_json_records, write_csv, write_
 
 
 def test_csv_round_trip_keeps_text(spark, scratch):
-    # Made-up rows with awkward text: spaces, quotes, separators and empties.
+    # Made-up rows with awkward text: spaces, quotes, separators, line breaks and empties.
     rows = [("a ", ' "q" ', "x,y", None), ("", "b", "c;d", 1), ("  lead", "", None, 2)]
+    rows += [("two\nlines", 'a "\n" b\r\n', "\\N", 3), (None, "\\", "\r", 4), ('"', ",", "\n", 5)]
     df = spark.createDataFrame(rows, "s1 string, s2 string, s3 string, n int")
     path = write_csv(df, f"{scratch}/csv")
     back = read_csv(spark, path, df.schema)
-    norm = lambda rs: sorted(tuple("" if v is None and i < 3 else v for i, v in enumerate(r)) for r in rs)
-    assert norm(back.collect()) == norm(df.collect())
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
 def test_json_records_keep_nulls(spark, scratch):
@@ -50,3 +50,28 @@ def test_lookup_files(spark, scratch):
         f.write('{"non_countries": ["World", "East & West"]}')
     assert sorted(map(tuple, read_override_file(spark, f"{scratch}/overrides.json").collect())) == [("Beta  Land", "BBB"), ("St. Alpha", "AAA")]
     assert sorted(r[0] for r in read_group_file(spark, f"{scratch}/groups.json").collect()) == ["East & West", "World"]
+
+
+def test_population_stores_give_the_table_back(spark, data_dir, scratch):
+    from tessera.plans.jobs import read_population_stores, write_population_stores
+    from tessera.sources.tables import Sources
+
+    wide = stitch_shards(*Sources(spark, f"{data_dir}/sf0.01").population_shards())
+    back = read_population_stores(spark, *write_population_stores(wide, scratch))
+    assert back.columns == wide.columns and wide.count() > wide.distinct().count()
+    assert back.exceptAll(wide).isEmpty() and wide.exceptAll(back).isEmpty()
+
+
+def test_an_unreadable_log_is_no_missing_table(spark, scratch):
+    import os
+
+    import pytest
+
+    from tessera.sources.versioned import VersionedTable
+
+    assert not VersionedTable(spark, f"{scratch}/none").exists()
+    os.makedirs(f"{scratch}/broken/_log")
+    with open(f"{scratch}/broken/_log/part-0.parquet", "w") as f:
+        f.write("made-up text instead of a log")
+    with pytest.raises(Exception):
+        VersionedTable(spark, f"{scratch}/broken").exists()
