@@ -15,6 +15,9 @@ AMOUNT_COLUMNS = ("totalamt", "lendprojectcost", "grantamt", "ibrdcommamt", "ida
 # Projects are delivered by extraction; this column orders versions of a project.
 LOAD_TIME = "loaded_at"
 
+# Size of the distinct-count sketches: an error of about 1% at most.
+SKETCH_BITS = 14
+
 
 def with_primary_name(projects: DataFrame, out: str = "name") -> DataFrame:
     """Add the project's own country: the text before the first ';'."""
@@ -152,7 +155,7 @@ def resolve_country_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     names = s.projects.select(first_token("countryname").alias("name")).distinct()
     return resolve_codes(
-        names, "name", s.registry, s.overrides, s.rows("country_registry"), s.rows("country_overrides"), code_col="code", source_col="source"
+        names, "name", s.checked_registry(), s.overrides, s.rows("country_registry"), s.rows("country_overrides"), code_col="code", source_col="source"
     )
 
 
@@ -185,7 +188,7 @@ def override_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     named = s.projects.select(first_token("countryname").alias("name")).join(names, "name", "left_semi")
     counts = named.groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
     ovr = s.overrides.join(counts, "name", "left")
-    coded = registry_code(ovr, "name", s.registry, s.rows("country_registry"))
+    coded = registry_code(ovr, "name", s.checked_registry(), s.rows("country_registry"))
     return coded.select(
         "name",
         "code",
@@ -202,19 +205,19 @@ def registry_alias_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return alias_conflicts(Sources(spark, source_dir).registry).select("alias", F.col("codes").cast("bigint"))
 
 
-def projects_per_country(spark: SparkSession, source_dir: str, approx_rsd: float | None = None) -> DataFrame:
+def projects_per_country(spark: SparkSession, source_dir: str, approximate: bool = False) -> DataFrame:
     """Project rows, distinct projects and distinct name spellings per resolved code.
 
-    No row is dropped: '' is one group. With ``approx_rsd`` the distinct counts are
-    HyperLogLog++ sketches, which merge partially on every partition so a hot code
-    never gathers its ids in one task.
+    No row is dropped: '' is one group. With ``approximate`` the distinct counts come from
+    HyperLogLog sketches, which start small and merge partially on every partition, so a
+    hot code never gathers its ids in one task.
     """
     s = Sources(spark, source_dir)
     named = with_primary_name(s.projects.select("id", "countryname"))
     resolved = resolve_projects(s, named)
-    if approx_rsd:
-        projects = F.approx_count_distinct("id", approx_rsd)
-        names = F.approx_count_distinct("name", approx_rsd)
+    if approximate:
+        projects = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id", SKETCH_BITS)), F.lit(0))
+        names = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("name", SKETCH_BITS)), F.lit(0))
     else:
         projects = F.count_distinct("id")
         names = F.count_distinct("name")
@@ -225,7 +228,7 @@ def projects_per_country(spark: SparkSession, source_dir: str, approx_rsd: float
 
 def approx_projects_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct projects and names per code (exact row counts)."""
-    return projects_per_country(spark, source_dir, approx_rsd=0.01)
+    return projects_per_country(spark, source_dir, approximate=True)
 
 
 def countries_over_billion(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,7 +274,7 @@ def sorted_unique_sectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranked.select(F.col("rank").cast("bigint"), "sector1", F.col("rows").cast("bigint"))
 
 
-def sector_cardinality(spark: SparkSession, source_dir: str, approx_rsd: float | None = None) -> DataFrame:
+def sector_cardinality(spark: SparkSession, source_dir: str, approximate: bool = False) -> DataFrame:
     """Distinct sector values before and after cleaning, null counted as one value.
 
     Both stages come from one aggregate over one scan of the sector column.
@@ -280,7 +283,7 @@ def sector_cardinality(spark: SparkSession, source_dir: str, approx_rsd: float |
 
     def stage(c: str):
         col = F.col(c)
-        distinct = F.approx_count_distinct(col, approx_rsd) if approx_rsd else F.count_distinct(col)
+        distinct = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_BITS)), F.lit(0)) if approximate else F.count_distinct(col)
         return [
             (distinct + F.coalesce(F.max(col.isNull().cast("int")), F.lit(0))).cast("bigint").alias(f"{c}_d"),
             F.count_if(col.isNull()).alias(f"{c}_n"),
@@ -298,7 +301,7 @@ def sector_cardinality(spark: SparkSession, source_dir: str, approx_rsd: float |
 
 def approx_sector_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct raw and cleaned sector values; null share exact."""
-    return sector_cardinality(spark, source_dir, approx_rsd=0.01)
+    return sector_cardinality(spark, source_dir, approximate=True)
 
 
 def status_one_hot(spark: SparkSession, source_dir: str) -> DataFrame:

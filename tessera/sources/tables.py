@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -41,45 +40,39 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-# Row counts of source tables already read in this process, by path. Source folders
-# are inputs that do not change while a process runs; the counts only steer the
-# choice between broadcast and shuffle joins.
-_ROW_COUNTS: dict[str, int] = {}
-# Registries already checked for aliases with several codes in this process, by path.
-_SOUND_REGISTRIES: set[str] = set()
-
-
 class Sources:
     """Lazy access to a source folder's tables, with cheap row counts.
 
     Row counts of parquet sources come from the file footers, so they cost no scan;
     the jobs use them to prove the size of lookup sides before broadcasting them.
+    Counts and the registry's check are remembered by this object only, so a later run
+    sees a later delivery.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._row_counts: dict[str, int] = {}
+        self._registry_is_sound = False
 
     def checked_registry(self) -> DataFrame:
         """The registry, after checking once that no alias belongs to two codes
         (such an alias would multiply the rows it resolves)."""
-        path = f"{self.folder.rstrip('/')}/country_registry.parquet"
-        if path not in _SOUND_REGISTRIES:
+        if not self._registry_is_sound:
             from tessera.operators.lookup import assert_registry_sound
 
             assert_registry_sound(self.registry)
-            _SOUND_REGISTRIES.add(path)
+            self._registry_is_sound = True
         return self.registry
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
     def rows(self, name: str) -> int:
-        """Row count of a source table (footer metadata; counted once per process)."""
-        path = f"{self.folder.rstrip('/')}/{name}.parquet"
-        if path not in _ROW_COUNTS:
-            _ROW_COUNTS[path] = self.table(name).count()
-        return _ROW_COUNTS[path]
+        """Row count of a source table (footer metadata; counted once)."""
+        if name not in self._row_counts:
+            self._row_counts[name] = self.table(name).count()
+        return self._row_counts[name]
 
     @property
     def projects(self) -> DataFrame:
@@ -116,11 +109,6 @@ class Sources:
             self.table("population_2001_2017"),
         )
 
-    @cached_property
-    def population_rows_bound(self) -> int:
-        """Upper bound on the distinct population pairs (all come from the first shard)."""
-        return self.rows("population_1960_1980")
-
     def population_wide(self) -> DataFrame:
         """The three population shards stitched into one wide table."""
         return stitch_shards(*self.population_shards(), third_rows=self.rows("population_2001_2017"))

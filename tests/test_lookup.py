@@ -52,3 +52,18 @@ def test_salted_lookup_join_equals_plain_join(spark):
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
     broadcast = lookup_join(big, small, ["k"], ["key"], row_bound=3).select("id", "v")
     assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_resolutions_refuse_an_alias_of_two_codes(spark, scratch):
+    from tessera.plans.projects import override_usage, resolve_country_codes
+
+    good = _registry(spark)
+    spark.createDataFrame([("alpha",)], "countryname string").write.parquet(f"{scratch}/projects.parquet")
+    spark.createDataFrame([("Alph", "AAA")], "name string, code string").write.parquet(f"{scratch}/country_overrides.parquet")
+    good.write.parquet(f"{scratch}/country_registry.parquet")
+    assert resolve_country_codes(spark, scratch).count() == 1
+    # A later delivery, seen by the same process.
+    good.union(spark.createDataFrame([("DDD", "ALPHA", None, None)], good.schema)).write.mode("overwrite").parquet(f"{scratch}/country_registry.parquet")
+    for job in (resolve_country_codes, override_usage):
+        with pytest.raises(ValueError, match="several codes"):
+            job(spark, scratch)
