@@ -134,11 +134,11 @@ def lookup_join(
 
     While the lookup's size (``row_bound`` rows of ``row_bytes``) fits the budget it is
     broadcast and ``big`` is not shuffled at all. Beyond it the join is salted: each
-    ``big`` row gets one of ``salts`` random salts and the lookup side is repeated once
+    ``big`` row gets one of ``salts`` salts and the lookup side is repeated once
     per salt, so a key holding a third of ``big`` is spread over ``salts`` tasks
     instead of one. Every ``big`` row still meets every lookup row of its key (under
-    its own salt), so the result equals the plain join; the salt only decides
-    placement, and recomputing it after a lost task cannot change the result.
+    its own salt), so the result equals the plain join. The salt is a hash of the row's own
+    columns, so a task that runs again after a lost executor deals its rows the same way.
     """
     if row_bound is not None and row_bound * row_bytes <= budget_bytes:
         cond = [F.col(k) == F.col(s) if isinstance(k, str) else k == F.col(s) for k, s in zip(big_keys, small_keys)]
@@ -146,7 +146,7 @@ def lookup_join(
         for c in cond[1:]:
             joined_cond = joined_cond & c
         return big.join(F.broadcast(small), joined_cond, how)
-    salted_big = big.withColumn("_salt", (F.rand(17) * salts).cast("int"))
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(salts)).cast("int"))
     salted_small = small.withColumn("_salt_s", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     cond = F.col("_salt") == F.col("_salt_s")
     for k, s in zip(big_keys, small_keys):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -30,8 +30,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, outputs and checkpoints.
 
     On a cluster this is ``spark.checkpoint.dir``, which names storage that every
-    executor can reach. Only when the session has none (a laptop or a test) a fresh
-    local folder is created and registered as the checkpoint folder.
+    executor can reach; a cluster session without it is refused. Only a local session
+    (a laptop or a test) gets a fresh local folder, registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -40,6 +40,8 @@ def work_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tessera-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -54,12 +56,3 @@ def run_dir(spark: SparkSession, label: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     work_root(spark)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -115,19 +115,20 @@ def start_unresolved_names(
     """Running row counts of the project country names the registry cannot resolve.
 
     The counts are a streaming aggregation whose state lives in the checkpoint; each
-    batch's updated counts replace the stored ones by name.
+    batch's updated counts, one row per name, meet the registry and then replace the stored
+    ones by name.
     """
     s = Sources(spark, source_dir)
     target = VersionedTable(spark, target_root)
     names = project_stream(spark, stream_dir, files_per_batch).select(first_token("countryname").alias("name"))
-    coded = registry_code(names, "name", s.registry, s.rows("country_registry"))
-    counts = coded.where(F.col("registry_code").isNull()).groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
+    counts = names.groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _once(target, batch_id):
             target.create_if_absent(UNRESOLVED_SCHEMA)
             current = target.read(UNRESOLVED_SCHEMA)
-            fresh = batch.select("name", F.col("rows").cast("bigint"))
+            coded = registry_code(batch, "name", s.registry, s.rows("country_registry"))
+            fresh = coded.where(F.col("registry_code").isNull()).select("name", F.col("rows").cast("bigint"))
             kept = current.join(fresh.select("name"), "name", "left_anti")
             target.replace(kept.unionByName(fresh), batch_id)
 
