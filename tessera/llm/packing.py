@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -41,7 +42,10 @@ def _tokenizer(path: str):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _tokenizers[path] = (tokenizer, {})
+        vocabulary = tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        _tokenizers[path] = (tokenizer, {}, ends_word)
     return _tokenizers[path]
 
 
@@ -52,7 +56,7 @@ def encode_words(texts: list[str], path: str) -> list[bytes]:
     marks after them, so each different one is encoded once. ASCII capitals are folded first, as the tokenizer itself does,
     but for texts with combining marks, where the order of the two steps could matter.
     """
-    tokenizer, known = _tokenizer(path)
+    tokenizer, known, ends_word = _tokenizer(path)
     split = []
     for text in texts:
         data = text.encode("utf-8", "replace")
@@ -61,14 +65,28 @@ def encode_words(texts: list[str], path: str) -> list[bytes]:
         split.append(data.replace(b"\n", b" ").split(b" "))
     if len(known) > REMEMBERED:
         known.clear()
+
+    def is_word(piece: bytes) -> bool:
+        """Whether the piece is letters alone, also in the form that the tokenizer gives it."""
+        return piece.isalpha() or (text := piece.decode()).isalpha() and is_normalized("NFC", text) and "İ" not in text
+
     marked = {}
     unknown = set().union(*split).difference(known)
     for piece in list(unknown):
         word = piece.rstrip(_MARKS)
-        if len(word) < len(piece) and (word.isalpha() or word.decode().isalpha() and "İ" not in word.decode()):
+        if len(word) < len(piece) and is_word(word):
             marked[piece] = word, piece[len(word) :]
             unknown.remove(piece)
-    new = list(unknown.union(*marked.values()).difference(known))
+    unknown = unknown.union(*marked.values()).difference(known)
+    # Words are one unit each, so many encode in one go and part at the tokens that end a word.
+    if words := list(filter(is_word, unknown)):
+        ids = np.array(tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, "<u4")
+        ends = ((np.flatnonzero(ends_word[ids]) + 1) * 4).tolist()
+        if len(ends) == len(words):  # else a letter is too new for the tokenizer
+            data = ids.tobytes()
+            known.update(zip(words, (data[a:b] for a, b in zip([0, *ends], ends))))
+            unknown.difference_update(words)
+    new = list(unknown)
     for piece, found in zip(new, tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
         known[piece] = np.array(found.ids, "<u4").tobytes()
     for piece, (word, marks) in marked.items():
