@@ -1,6 +1,6 @@
 """Run one job from the command line and save its result.
 
-    python -m tessera <job> <source_dir> <output_dir> [--format parquet|csv|json]
+    python -m tessera <job> <source_dir> <output_dir> [--format parquet|csv|json] [--target <table_dir>]
     python -m tessera --list
 
 The session comes from ``SparkSession.builder`` (so ``spark-submit`` settings apply);
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--target", help="table that a load adds to or updates; each run of a schedule names the same one")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     catalog = available_jobs()
@@ -47,10 +48,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in catalog or not args.source_dir or not args.output_dir:
         parser.error("give a known job, a source folder and an output folder")
+    options = {"target_dir": args.target} if args.target else {}
+    if options and "target_dir" not in inspect.signature(catalog[args.job]).parameters:
+        parser.error(f"{args.job} has no target table")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
-    df = catalog[args.job](spark, args.source_dir)
+    df = catalog[args.job](spark, args.source_dir, **options)
     writer = df.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", True).csv(args.output_dir)

@@ -7,7 +7,7 @@ broadcast at run time and whose skewed partitions it splits).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest estimated size, in bytes, that a lookup side may have to be broadcast.
@@ -20,7 +20,7 @@ def broadcast_small(
     df: DataFrame,
     row_bound: int | None = None,
     row_bytes: int = 128,
-    budget_bytes: int = BROADCAST_BUDGET_BYTES,
+    budget_bytes: int | None = None,
 ) -> DataFrame:
     """Broadcast hint for ``df`` when its size is proven to fit the budget.
 
@@ -29,7 +29,8 @@ def broadcast_small(
     footers). Without one the rows are counted, so pass a bound for derived frames.
     """
     rows = df.count() if row_bound is None else row_bound
-    return F.broadcast(df) if rows * row_bytes <= budget_bytes else df
+    budget = BROADCAST_BUDGET_BYTES if budget_bytes is None else budget_bytes
+    return F.broadcast(df) if rows * row_bytes <= budget else df
 
 
 def registry_aliases(registry: DataFrame, code_col: str = "alpha_3") -> DataFrame:
@@ -84,8 +85,8 @@ def resolve_codes(
     ovr = overrides.select(F.col("name").alias("_ovr_name"), F.col("code").alias("_ovr_code"))
     if overrides_rows is None:
         overrides_rows = overrides.count()
-    joined = lookup_join(df, ovr, [name_col], ["_ovr_name"], overrides_rows)
-    joined = lookup_join(joined, aliases, [F.lower(F.col(name_col))], ["_alias"], reg_rows)
+    joined = lookup_join(df, ovr, F.col(name_col) == F.col("_ovr_name"), overrides_rows)
+    joined = lookup_join(joined, aliases, F.lower(F.col(name_col)) == F.col("_alias"), reg_rows)
     out = joined.withColumn(code_col, F.coalesce("_ovr_code", "_reg_code", F.lit("")))
     if source_col:
         out = out.withColumn(
@@ -114,41 +115,22 @@ def exclude_names(df: DataFrame, name_col: str, names: DataFrame, names_rows: in
     return df.join(small, F.col(name_col) == F.col("_excluded"), "left_anti")
 
 
-
-# Number of ways a hot key is spread when a lookup side cannot be broadcast.
-DEFAULT_SALTS = 16
-
-
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
-    big_keys: list,
-    small_keys: list[str],
+    on: Column,
     row_bound: int | None,
     row_bytes: int = 128,
-    how: str = "left",
-    salts: int = DEFAULT_SALTS,
-    budget_bytes: int = BROADCAST_BUDGET_BYTES,
+    budget_bytes: int | None = None,
 ) -> DataFrame:
-    """Join ``big`` to a lookup side on ``big_keys == small_keys``.
+    """Left join ``big`` to a lookup side on the condition ``on``.
 
     While the lookup's size (``row_bound`` rows of ``row_bytes``) fits the budget it is
-    broadcast and ``big`` is not shuffled at all. Beyond it the join is salted: each
-    ``big`` row gets one of ``salts`` salts and the lookup side is repeated once
-    per salt, so a key holding a third of ``big`` is spread over ``salts`` tasks
-    instead of one. Every ``big`` row still meets every lookup row of its key (under
-    its own salt), so the result equals the plain join. The salt is a hash of the row's own
-    columns, so a task that runs again after a lost executor deals its rows the same way.
+    broadcast and ``big`` is not shuffled at all. Beyond it, or without a bound, both sides
+    are shuffled by key. Spark's adaptive execution then measures the shuffled partitions and
+    splits one that a hot key has swollen into as many tasks as its size needs; keys of
+    ordinary size cost nothing extra.
     """
-    if row_bound is not None and row_bound * row_bytes <= budget_bytes:
-        cond = [F.col(k) == F.col(s) if isinstance(k, str) else k == F.col(s) for k, s in zip(big_keys, small_keys)]
-        joined_cond = cond[0]
-        for c in cond[1:]:
-            joined_cond = joined_cond & c
-        return big.join(F.broadcast(small), joined_cond, how)
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(salts)).cast("int"))
-    salted_small = small.withColumn("_salt_s", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    cond = F.col("_salt") == F.col("_salt_s")
-    for k, s in zip(big_keys, small_keys):
-        cond = cond & ((F.col(k) if isinstance(k, str) else k) == F.col(s))
-    return salted_big.join(salted_small, cond, how).drop("_salt", "_salt_s")
+    budget = BROADCAST_BUDGET_BYTES if budget_bytes is None else budget_bytes
+    fits = row_bound is not None and row_bound * row_bytes <= budget
+    return big.join(F.broadcast(small) if fits else small, on, "left")

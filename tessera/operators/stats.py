@@ -28,6 +28,7 @@ def sorted_quantiles(df: DataFrame, value: str, group_cols: list[str], probs=QUA
     at those ranks are fetched (a broadcast of at most 2 * len(probs) ranks per group).
     Returns the group columns and one column ``_q`` with the quantiles as an array.
     """
+    from tessera.operators.lookup import broadcast_small
     from tessera.operators.ordering import row_index
 
     known = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_v"))
@@ -45,7 +46,7 @@ def sorted_quantiles(df: DataFrame, value: str, group_cols: list[str], probs=QUA
     ends = wanted.select(
         *group_cols, "_k", "_pos", "_lo", "_start", F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_rank")
     ).withColumn("_idx", F.col("_start") + F.col("_rank"))
-    picked = ranked.select("_idx", "_v").join(F.broadcast(ends), "_idx", "inner")
+    picked = ranked.select("_idx", "_v").join(broadcast_small(ends), "_idx", "inner")
     per_p = picked.groupBy(*group_cols, "_k", "_pos", "_lo").agg(
         F.min_by("_v", "_rank").alias("_vlo"), F.max_by("_v", "_rank").alias("_vhi")
     )
@@ -152,17 +153,18 @@ def box_summary(
 ) -> DataFrame:
     """q1, median, q3, whiskers (most extreme values within the fences) and outlier count.
 
-    The fences (one row per group) are broadcast to the values; the per-group result
+    The fences are joined to the values (broadcast when there is one group); the per-group result
     is joined back to them so that a group without values still appears.
     """
     plain = not group_cols
     if plain:
         df, group_cols = df.withColumn("_g", F.lit(0)), ["_g"]
     fences = quartile_fences(df, value, group_cols, k, group_bound=group_bound)
+    bounds = fences.select(*group_cols, "lower", "upper")
     v = F.col(value)
     inside = (v >= F.col("lower")) & (v <= F.col("upper"))
     figures = (
-        df.join(F.broadcast(fences.select(*group_cols, "lower", "upper")), group_cols, "inner")
+        df.join(F.broadcast(bounds) if plain else bounds, group_cols, "inner")
         .groupBy(*group_cols)
         .agg(
             F.min(F.when(inside, v)).alias("low_whisker"),

@@ -43,18 +43,35 @@ def panel_rows_bound(s: Sources) -> int:
     return s.rows("gdp_wide") * PANEL_YEARS
 
 
-def attach_panel(s: Sources, cleaned: DataFrame, panel_df: DataFrame | None = None) -> DataFrame:
-    """Left join cleaned projects to the panel on code and year.
+def panel_series(s: Sources, extra: dict | None = None) -> DataFrame:
+    """The panel of a source folder with one row per country, its years as arrays."""
+    return indicators.panel_series(
+        s.gdp_wide, s.population_wide(), s.non_countries, s.rows("non_countries"), extra=extra, gdp_rows=s.rows("gdp_wide")
+    )
+
 
-    The panel has one row per pair and year, a size proven from the GDP table's row
-    count; it is broadcast while that fits, else the join is salted so that a
-    dominant country's projects spread over several tasks.
+def join_series(s: Sources, projects: DataFrame, series: DataFrame) -> DataFrame:
+    """Left join ``projects`` (countrycode, year) to the indicators of their country and year.
+
+    The lookup side has one row per country, so it stays 58 times smaller than the
+    country-year panel; each project picks its approval year's element. A year outside the
+    panel finds no country row, just as it would find none in the long panel. The joined
+    columns are ``panel_name`` and one per indicator.
     """
-    p = panel_df if panel_df is not None else panel(s)
-    keyed = p.withColumnsRenamed({"countrycode": "_p_code", "year": "_p_year"})
+    values = [c for c in series.columns if c not in ("countryname", "countrycode", "years")]
+    keyed = series.withColumnsRenamed({"countrycode": "_code", "countryname": "panel_name"})
+    on = (F.col("countrycode") == F.col("_code")) & F.array_contains("years", F.col("year"))
+    row_bytes = indicators.SERIES_ROW_BYTES * (len(values) + 1)
+    joined = lookup_join(projects, keyed, on, s.rows("gdp_wide"), row_bytes)
+    at = F.array_position("years", F.col("year")).cast("int") - 1
+    return joined.select(*projects.columns, "panel_name", *[F.get(v, at).alias(v) for v in values])
+
+
+def attach_panel(s: Sources, cleaned: DataFrame, series: DataFrame | None = None) -> DataFrame:
+    """Cleaned projects with their country's indicators in the approval year."""
     base = cleaned.withColumnRenamed("countryname", "countryname_off")
-    joined = lookup_join(base, keyed, ["countrycode", "year"], ["_p_code", "_p_year"], panel_rows_bound(s), row_bytes=96)
-    return joined.drop("_p_code", "_p_year")
+    joined = join_series(s, base, panel_series(s) if series is None else series)
+    return joined.withColumnRenamed("panel_name", "countryname")
 
 
 def features(s: Sources, projects: DataFrame | None = None) -> DataFrame:
@@ -154,19 +171,11 @@ def commitment_by_country_year(spark: SparkSession, source_dir: str) -> DataFram
 def extended_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature table with rural share, power access and a numeric amount.
 
-    The two extra indicators are filled like GDP and left-joined to the panel per
-    pair on the series arrays (one shuffled row per pair), then exploded with it.
+    The two extra indicators are filled like GDP and left-joined to the panel per pair.
     """
     s = Sources(spark, source_dir)
-    panel4 = indicators.panel_from_wide(
-        s.gdp_wide,
-        s.population_wide(),
-        s.non_countries,
-        s.rows("non_countries"),
-        extra={"rural_share": s.rural_share_wide, "power_access": s.power_access_wide},
-        gdp_rows=s.rows("gdp_wide"),
-    )
-    joined = attach_panel(s, proj.clean(s, s.projects), panel4)
+    series = panel_series(s, {"rural_share": s.rural_share_wide, "power_access": s.power_access_wide})
+    joined = attach_panel(s, proj.clean(s, s.projects), series)
     return joined.select(*FEATURE_COLUMNS, "rural_share", "power_access", parse_amount("totalamt").alias("amount"))
 
 
@@ -189,16 +198,14 @@ def project_amounts(s: Sources) -> DataFrame:
         parse_amount("totalamt").alias("totalamt"),
         year_text("boardapprovaldate").alias("year"),
     )
-    p = panel(s).select(
-        F.col("countrycode").alias("_p_code"),
-        F.col("year").alias("_p_year"),
-        F.col("countryname").alias("countryname_y"),
+    joined = join_series(s, resolved, panel_series(s))
+    return joined.select(
+        "id",
+        "countryname_x",
+        "countrycode",
+        "totalamt",
+        "year",
+        F.col("panel_name").alias("countryname_y"),
         F.col("vvp").alias("gdp"),
         "population",
     )
-    joined = lookup_join(resolved, p, ["countrycode", "year"], ["_p_code", "_p_year"], panel_rows_bound(s), row_bytes=96)
-    return joined.select(
-        "id", "countryname_x", "countrycode", "totalamt", "year", "countryname_y", "gdp", "population"
-    )
-
-

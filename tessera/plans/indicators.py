@@ -49,7 +49,7 @@ def series_from_wide(wide: DataFrame, non_countries: DataFrame | None, value: st
 SERIES_ROW_BYTES = 640
 
 
-def panel_from_wide(
+def panel_series(
     gdp_wide: DataFrame,
     pop_wide: DataFrame,
     non_countries: DataFrame,
@@ -57,14 +57,12 @@ def panel_from_wide(
     extra: dict | None = None,
     gdp_rows: int | None = None,
 ) -> DataFrame:
-    """Country-year panel (countryname, countrycode, year, vvp, population, extras).
+    """One row per pair: countryname, countrycode, the panel's ``years`` and, aligned with
+    them, one array per indicator (vvp, population, extras).
 
-    Equals the inner join of the two long series on name, code and year: both hold
-    every year for each pair, so the join is done once per pair on the series arrays
-    and exploded afterwards, one shuffled row per pair instead of 58. ``extra`` maps
-    value names to further wide tables that are filled alike and left-joined.
-    ``gdp_rows`` (the GDP table's row count) bounds the GDP side, which is then
-    broadcast while it fits the budget.
+    Only pairs that both GDP and population hold. ``extra`` maps value names to further wide
+    tables that are filled alike and left-joined. ``gdp_rows`` (the GDP table's row count)
+    bounds the GDP side, which is then broadcast while it fits the budget.
     """
     years = year_labels(year_columns(gdp_wide))
     if year_labels(year_columns(pop_wide)) != years:
@@ -74,15 +72,27 @@ def panel_from_wide(
         g = broadcast_small(g, row_bound=gdp_rows, row_bytes=SERIES_ROW_BYTES)
     p = filled_series(pop_wide, "population", non_countries, non_rows)
     joined = p.join(g, list(PAIR_KEYS), "inner").select(*PAIR_KEYS, "vvp", "population")
-    values = ["vvp", "population"]
     for name, wide in (extra or {}).items():
         if year_labels(year_columns(wide)) != years:
             raise ValueError(f"{name} covers different years")
         joined = joined.join(filled_series(wide, name, non_countries, non_rows), list(PAIR_KEYS), "left")
         # A pair absent from this table still gets its rows, with null values.
         joined = joined.withColumn(name, F.coalesce(F.col(name), F.array_repeat(F.lit(None).cast("double"), len(years))))
-        values.append(name)
-    return explode_series(joined.withColumnsRenamed(_RENAME), SERIES_IDS, years, values)
+    labels = F.array(*[F.lit(y) for y in years]).alias("years")
+    return joined.withColumnsRenamed(_RENAME).select(*SERIES_IDS, labels, "vvp", "population", *(extra or {}))
+
+
+def panel_from_wide(
+    gdp_wide: DataFrame, pop_wide: DataFrame, non_countries: DataFrame, non_rows: int | None = None, gdp_rows: int | None = None
+) -> DataFrame:
+    """Country-year panel (countryname, countrycode, year, vvp, population).
+
+    Equals the inner join of the two long series on name, code and year: both hold
+    every year for each pair, so the join is done once per pair on the series arrays
+    and exploded afterwards, one shuffled row per pair instead of 58.
+    """
+    series = panel_series(gdp_wide, pop_wide, non_countries, non_rows, gdp_rows=gdp_rows)
+    return explode_series(series, SERIES_IDS, year_labels(year_columns(gdp_wide)), ["vvp", "population"])
 
 
 def long_raw(wide: DataFrame, value: str = "value") -> DataFrame:

@@ -26,7 +26,7 @@ from tessera.plans.profiling import sparse_columns
 from tessera.session import ensure_checkpoint_dir, run_dir
 from tessera.sources.files import read_csv, read_json_records, write_csv, write_json_records
 from tessera.sources.tables import Sources
-from tessera.sources.versioned import VersionedTable, upsert
+from tessera.sources.versioned import COMPACT_EVERY, VersionedTable, read_versions, upsert
 
 FEATURE_SCHEMA = StructType(
     [
@@ -78,16 +78,20 @@ def _wide_schema(lo: int, hi: int) -> StructType:
 # ---------------------------------------------------------------------------
 
 
-def read_all_sources(s: Sources) -> dict[str, DataFrame]:
-    """Every source of the standalone job. Rural share and power access are read and
-    checked for year columns, as the job delivers them, but they do not change the
-    feature table."""
-    frames = {name: s.table(name) for name in ("projects", "gdp_wide", "rural_share_wide", "power_access_wide", "country_overrides", "non_countries")}
-    for name in ("gdp_wide", "rural_share_wide", "power_access_wide"):
-        if not year_columns(frames[name]):
+def read_all_sources(s: Sources) -> None:
+    """Read the two indicators that a load delivers but the feature table does not hold.
+
+    One pass over each table: a delivery whose rows carry no value at all is refused before
+    anything is written.
+    """
+    for name in ("rural_share_wide", "power_access_wide"):
+        wide = s.table(name)
+        years = year_columns(wide)
+        if not years:
             raise ValueError(f"{name} has no year columns")
-    frames["population"] = stitch_shards(*s.population_shards())
-    return frames
+        found = wide.agg(F.count(F.lit(1)).alias("rows"), F.count(F.coalesce(*years)).alias("filled")).first()
+        if found["rows"] and not found["filled"]:
+            raise ValueError(f"{name} has no values")
 
 
 def append_features(s: Sources, target: VersionedTable) -> DataFrame:
@@ -101,13 +105,12 @@ def append_features(s: Sources, target: VersionedTable) -> DataFrame:
     return s.spark.read.parquet(path)
 
 
-def feature_upsert_rows(s: Sources, projects: DataFrame | None = None, panel: DataFrame | None = None) -> DataFrame:
-    """Feature rows shaped as the upsert target, with the project's load time."""
+def feature_upsert_rows(s: Sources, projects: DataFrame | None = None, series: DataFrame | None = None) -> DataFrame:
+    """Feature rows shaped as the upsert target, without ids, with the project's load time."""
     p = s.projects if projects is None else projects
     cleaned = proj.clean(s, p, keep=[proj.LOAD_TIME])
-    f = feat.attach_panel(s, cleaned, panel)
+    f = feat.attach_panel(s, cleaned, series)
     return f.select(
-        F.lit(None).cast("bigint").alias("id"),
         F.col("id").alias("project_id_alt"),
         *[c for c in TARGET_COLUMNS if c not in ("id", "project_id_alt")],
         F.col(proj.LOAD_TIME).alias("_loaded_at"),
@@ -115,38 +118,50 @@ def feature_upsert_rows(s: Sources, projects: DataFrame | None = None, panel: Da
 
 
 def upsert_features(
-    s: Sources, target: VersionedTable, projects: DataFrame | None = None, batch: int | None = None, panel: DataFrame | None = None
+    s: Sources,
+    target: VersionedTable,
+    projects: DataFrame | None = None,
+    batch: int | None = None,
+    series: DataFrame | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Create the typed target if absent, then insert or update one row per project id."""
-    upsert(target, feature_upsert_rows(s, projects, panel), "project_id_alt", "_loaded_at", TARGET_SCHEMA, batch=batch)
+    rows = feature_upsert_rows(s, projects, series)
+    upsert(target, rows, "project_id_alt", "_loaded_at", TARGET_SCHEMA, batch=batch, compact_every=compact_every)
 
 
 def read_target(target: VersionedTable) -> DataFrame:
-    return target.read(TARGET_SCHEMA).select(*TARGET_COLUMNS)
+    """The upsert target: the newest row of every project id."""
+    return read_versions(target, "project_id_alt", "_loaded_at", TARGET_SCHEMA).select(*TARGET_COLUMNS)
 
 
-def feature_etl_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Standalone job: read and stitch all sources, append features with an index."""
-    return append_features(Sources(spark, source_dir), VersionedTable(spark, run_dir(spark, "feature_etl_append")))
+def feature_etl_append(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Standalone job: read all sources, append features with an index to the table at
+    ``target_dir`` (default: a new table); returns the appended rows."""
+    target = VersionedTable(spark, target_dir or run_dir(spark, "feature_etl_append"))
+    return append_features(Sources(spark, source_dir), target)
 
 
-def feature_etl_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scheduled job into a new, empty target; returns the target after the run."""
-    target = VersionedTable(spark, run_dir(spark, "feature_etl_upsert"))
-    upsert_features(Sources(spark, source_dir), target)
+def feature_etl_upsert(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Scheduled job: insert or update every project in the table at ``target_dir`` (default:
+    a new table); returns the table after the run. Project ids keep their surrogate ids."""
+    s = Sources(spark, source_dir)
+    target = VersionedTable(spark, target_dir or run_dir(spark, "feature_etl_upsert"))
+    read_all_sources(s)
+    upsert_features(s, target)
     return read_target(target)
 
 
-def incremental_feature_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_feature_upsert(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Upsert the extractions before the cutoff, then those from it on, into one target."""
     s = Sources(spark, source_dir)
-    target = VersionedTable(spark, run_dir(spark, "incremental_feature_upsert"))
+    target = VersionedTable(spark, target_dir or run_dir(spark, "incremental_feature_upsert"))
     cut = F.lit(INCREMENTAL_CUTOFF).cast("timestamp_ntz")
-    # Both runs use the same indicators: the panel is built once and checkpointed.
+    # Both runs use the same indicators: they are built once and checkpointed.
     ensure_checkpoint_dir(spark)
-    panel = feat.panel(s).checkpoint(eager=True)
-    upsert_features(s, target, s.projects.where(F.col(proj.LOAD_TIME) < cut), panel=panel)
-    upsert_features(s, target, s.projects.where(F.col(proj.LOAD_TIME) >= cut), panel=panel)
+    series = feat.panel_series(s).checkpoint(eager=True)
+    upsert_features(s, target, s.projects.where(F.col(proj.LOAD_TIME) < cut), series=series)
+    upsert_features(s, target, s.projects.where(F.col(proj.LOAD_TIME) >= cut), series=series)
     return read_target(target)
 
 

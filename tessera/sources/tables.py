@@ -1,12 +1,14 @@
-"""The source tables of the feature jobs, read from a folder of parquet files."""
+"""The source tables of the feature jobs, from a folder of parquet files or given as DataFrames."""
 
 from __future__ import annotations
 
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from tessera.operators.reshape import stitch_shards
+from tessera.operators.reshape import WIDE_KEYS, YEAR_COLUMN, stitch_shards
 
 # The tables a source folder holds, one parquet file or folder each.
 SOURCE_TABLES = (
@@ -40,8 +42,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def delivered_indicator(df: DataFrame) -> DataFrame:
+    """A wide indicator table from a file as its publisher delivers it.
+
+    Headers like ``Country Name`` and ``1960`` become ``country_name`` and ``y1960``; year values
+    become doubles (a text that is no number fails the read, an empty one is null). Other columns,
+    such as the unnamed one after a trailing comma, are dropped. Headers that already have the
+    table's own names stay.
+    """
+    out = []
+    for c in df.columns:
+        name = re.sub(r"\W+", "_", c.strip().lower())
+        name = f"y{name}" if re.fullmatch(r"\d{4}", name) else name
+        column = F.col("`" + c.replace("`", "``") + "`")
+        if YEAR_COLUMN.match(name):
+            text = F.trim(column.cast("string"))
+            out.append(F.when(text != "", text).cast("double").alias(name))
+        elif name in WIDE_KEYS:
+            out.append(column.alias(name))
+    return df.select(*out)
+
+
 class Sources:
-    """Lazy access to a source folder's tables, with cheap row counts.
+    """Lazy access to the source tables, with cheap row counts.
+
+    Tables come from ``folder``, or from ``tables``, a mapping of table names to DataFrames of any
+    origin (CSV, JSON or a database). ``save`` writes them all as a source folder, which every
+    job can then read.
 
     Row counts of parquet sources come from the file footers, so they cost no scan;
     the jobs use them to prove the size of lookup sides before broadcasting them.
@@ -49,9 +76,12 @@ class Sources:
     sees a later delivery.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.given = dict(tables or {})
+        if unknown := set(self.given) - set(SOURCE_TABLES):
+            raise ValueError(f"not source tables: {sorted(unknown)}")
         self._row_counts: dict[str, int] = {}
         self._registry_is_sound = False
 
@@ -66,10 +96,20 @@ class Sources:
         return self.registry
 
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
+        if self.folder is None:
+            raise ValueError(f"no source given for {name}")
         return read_table(self.spark, self.folder, name)
 
+    def save(self, folder: str) -> str:
+        """Write every source table as parquet under ``folder``, a new folder; returns it."""
+        for name in SOURCE_TABLES:
+            self.table(name).write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}.parquet")
+        return folder
+
     def rows(self, name: str) -> int:
-        """Row count of a source table (footer metadata; counted once)."""
+        """Row count of a source table (counted once; parquet files give it without a scan)."""
         if name not in self._row_counts:
             self._row_counts[name] = self.table(name).count()
         return self._row_counts[name]

@@ -7,7 +7,12 @@ half way leaves the table as it was, and a plan never overwrites a path it reads
 Readers take the latest ``replace`` entry and every ``append`` entry after it.
 
 Each log row may carry a batch number; a streaming job uses it to skip a batch that
-was already committed, which makes re-delivered batches harmless.
+was already committed, which makes re-delivered batches harmless. It also carries the
+highest surrogate id given so far, so that new ids need no scan of the table.
+
+A table of versions (``append_versions``, ``upsert``) is merged on read: a run appends only
+its own rows, readers take the newest row per key (``read_versions``), and every few runs
+the contents are compacted.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.operators.ordering import row_index
+from tessera.session import ensure_checkpoint_dir
 
 LOG_SCHEMA = StructType(
     [
@@ -29,6 +35,7 @@ LOG_SCHEMA = StructType(
         StructField("path", StringType(), False),
         StructField("batch", LongType(), True),
         StructField("committed_at", TimestampType(), False),
+        StructField("top_id", LongType(), True),
     ]
 )
 
@@ -77,10 +84,14 @@ class VersionedTable:
                 paths.append(r["path"])
         return paths
 
-    def _commit(self, kind: str, path: str, batch: int | None) -> None:
+    def top_id(self) -> int | None:
+        """The highest surrogate id given so far; None when no commit recorded one."""
+        return max((r["top_id"] for r in self.entries() if r["top_id"] is not None), default=None)
+
+    def _commit(self, kind: str, path: str, batch: int | None, top_id: int | None = None) -> None:
         entries = self.entries()
         version = (entries[-1]["version"] + 1) if entries else 0
-        row = (version, kind, path, batch, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        row = (version, kind, path, batch, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), top_id)
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         self._entries = (self._entries or []) + [row]
 
@@ -103,10 +114,10 @@ class VersionedTable:
         """Switch the table to exactly the rows of ``df`` in one step."""
         self._commit("replace", self._write(df), batch)
 
-    def append(self, df: DataFrame, batch: int | None = None) -> str:
+    def append(self, df: DataFrame, batch: int | None = None, top_id: int | None = None) -> str:
         """Add the rows of ``df``; returns the folder holding just these rows."""
         path = self._write(df)
-        self._commit("append", path, batch)
+        self._commit("append", path, batch, top_id)
         return path
 
     def appends_since_replace(self) -> int:
@@ -128,51 +139,65 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def merge_by_key(current: DataFrame, incoming: DataFrame, key: str, order_col: str, id_col: str | None = "id") -> DataFrame:
-    """The table after upserting ``incoming`` into ``current``.
+# A table of versions is compacted after this many appended runs.
+COMPACT_EVERY = 16
 
-    Per key the newest row wins by ``order_col``; an incoming row that is not newer
-    than the stored one changes nothing, so replaying a batch is harmless. With an
-    ``id_col``, stored keys keep their surrogate id and new keys get ids above the
-    current maximum, one each (which new key gets which id is arbitrary, so the
-    numbering follows the existing partitions and needs no sort).
-    """
-    cols = list(current.columns)
-    inc = latest_per_key(incoming, key, order_col)
-    old_cols = [F.col(key), F.lit(True).alias("_stored"), F.col(order_col).alias("_old_order")]
-    if id_col:
-        old_cols.append(F.col(id_col).alias("_old_id"))
-    old = current.select(*old_cols)
-    matched = inc.join(old, key, "left")
-    changed = matched.where(F.col("_stored").isNotNull() & (F.col(order_col) > F.col("_old_order")))
-    fresh = matched.where(F.col("_stored").isNull())
-    kept = current.join(changed.select(key), key, "left_anti")
-    if id_col:
-        top = current.agg(F.max(id_col)).first()[0] or 0
-        base = fresh.drop(id_col) if id_col in fresh.columns else fresh
-        fresh = row_index(base, [], index_col=id_col, start=int(top) + 1)
-        changed = changed.withColumn(id_col, F.col("_old_id"))
-    return kept.select(*cols).unionByName(changed.select(*cols)).unionByName(fresh.select(*cols))
+
+def read_versions(table: VersionedTable, key: str, order_col: str, schema: StructType) -> DataFrame:
+    """Current contents of a table of versions: the newest row per key."""
+    return latest_per_key(table.read(schema), key, order_col)
+
+
+def compact_versions(table: VersionedTable, key: str, order_col: str, schema: StructType, every: int = COMPACT_EVERY) -> None:
+    """Replace the contents with one row per key once ``every`` runs were appended."""
+    if table.appends_since_replace() >= every:
+        table.replace(read_versions(table, key, order_col, schema))
+
+
+def append_versions(
+    table: VersionedTable, rows: DataFrame, key: str, order_col: str, schema: StructType, batch: int | None = None, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Append the newest row per key of ``rows``: the cost grows with them, not with the table."""
+    table.create_if_absent(schema)
+    table.append(latest_per_key(rows.select(*schema.names), key, order_col), batch)
+    compact_versions(table, key, order_col, schema, compact_every)
 
 
 def upsert(
-    table: VersionedTable, incoming: DataFrame, key: str, order_col: str, schema: StructType, id_col: str | None = "id", batch: int | None = None
+    table: VersionedTable,
+    incoming: DataFrame,
+    key: str,
+    order_col: str,
+    schema: StructType,
+    id_col: str = "id",
+    batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
-    """Create the table if absent, then merge ``incoming`` into it as one new snapshot.
+    """Insert or update one row per key; read the table with ``read_versions``.
 
-    Into a table that was just created the merge is only the newest row per key with
-    ids numbered from 1, so no join with the (empty) stored rows is planned.
+    Only rows newer than the stored ones (by ``order_col``) are appended, so late rows and
+    repeated runs change nothing. A stored key keeps its surrogate id; new keys get ids above
+    every id given so far (which new key gets which is arbitrary). The incoming rows are
+    computed once, and of the table only the key, id and order columns are read.
     """
-    was_new = not table.exists()
-    table.create_if_absent(schema)
-    if id_col and id_col not in incoming.columns:
-        incoming = incoming.withColumn(id_col, F.lit(None).cast("bigint"))
-    typed = incoming.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    if was_new:
-        newest = latest_per_key(typed, key, order_col)
-        if id_col:
-            newest = row_index(newest.drop(id_col), [], index_col=id_col, start=1)
-        table.replace(newest.select(*schema.names), batch)
-        return
-    merged = merge_by_key(table.read(schema), typed, key, order_col, id_col)
-    table.replace(merged, batch)
+    is_new = not table.exists()
+    typed = incoming.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields if f.name != id_col])
+    newest = latest_per_key(typed, key, order_col)
+    if is_new:
+        top = 0
+        rows = fresh = row_index(newest, [], index_col=id_col, start=1)
+    else:
+        contents = table.read(schema)
+        top = table.top_id()
+        if top is None:
+            top = contents.agg(F.max(id_col)).first()[0] or 0
+        stored = contents.groupBy(F.col(key).alias("_key")).agg(F.min(id_col).alias("_id"), F.max(order_col).alias("_seen"))
+        later = (F.col(order_col) > F.col("_seen")) | (F.col("_seen").isNull() & F.col(order_col).isNotNull())
+        matched = newest.join(stored, F.col(key).eqNullSafe(F.col("_key")), "left").where(F.col("_id").isNull() | later)
+        ensure_checkpoint_dir(table.spark)
+        matched = matched.drop("_key", "_seen").checkpoint(eager=True)
+        fresh = row_index(matched.where(F.col("_id").isNull()).drop("_id"), [], index_col=id_col, start=top + 1)
+        rows = fresh.unionByName(matched.where(F.col("_id").isNotNull()).withColumnRenamed("_id", id_col))
+    highest = fresh.agg(F.max(id_col)).first()[0]
+    table.append(rows.select(*schema.names), batch, highest or top)
+    compact_versions(table, key, order_col, schema, compact_every)

@@ -18,10 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tessera.functions.text import first_token, parse_amount
-from tessera.operators.lookup import registry_code
+from tessera.operators.lookup import lookup_join, registry_code
 from tessera.plans import features as feat, jobs, projects as proj
 from tessera.sources.tables import PROJECTS_SCHEMA, Sources
-from tessera.sources.versioned import VersionedTable, latest_per_key, upsert
+from tessera.sources.versioned import COMPACT_EVERY, VersionedTable, append_versions, read_versions
 
 
 def project_stream(spark: SparkSession, stream_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,23 +48,6 @@ def _once(table: VersionedTable, batch_id: int) -> bool:
 # ---------------------------------------------------------------------------
 
 LATEST_SCHEMA = PROJECTS_SCHEMA
-# A merge-on-read table is compacted after this many appended batches.
-COMPACT_EVERY = 16
-
-
-def append_versions(table: VersionedTable, rows: DataFrame, key: str, order_col: str, schema, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
-    """Merge-on-read upkeep: append the batch's newest row per key (cost grows with
-    the batch, not the table); every ``compact_every`` batches replace the contents
-    with one row per key."""
-    table.create_if_absent(schema)
-    table.append(latest_per_key(rows.select(*schema.names), key, order_col), batch_id)
-    if table.appends_since_replace() >= compact_every:
-        table.replace(latest_per_key(table.read(schema), key, order_col))
-
-
-def read_versions(table: VersionedTable, key: str, order_col: str, schema) -> DataFrame:
-    """Current contents of a merge-on-read table: the newest row per key."""
-    return latest_per_key(table.read(schema), key, order_col)
 
 
 def read_latest_projects(spark: SparkSession, target_root: str) -> DataFrame:
@@ -159,7 +142,7 @@ def current_amounts(s: Sources, batch: DataFrame) -> DataFrame:
     named = proj.with_primary_name(batch.select("id", "countryname", "totalamt", proj.LOAD_TIME))
     resolved = proj.resolve_projects(s, named)
     groups = s.non_countries.select(F.col("name").alias("_group"), F.lit(True).alias("_is_group"))
-    flagged = resolved.join(F.broadcast(groups), F.col("name") == F.col("_group"), "left")
+    flagged = lookup_join(resolved, groups, F.col("name") == F.col("_group"), s.rows("non_countries"))
     code = F.when(F.col("_is_group").isNull(), F.col("countrycode")).otherwise(F.lit(""))
     return flagged.select("id", proj.LOAD_TIME, code.alias("countrycode"), parse_amount("totalamt").cast("decimal(38,0)").alias("amount"))
 
@@ -238,29 +221,7 @@ def start_projects_quarantine(
 
 def read_feature_target(spark: SparkSession, target_root: str) -> DataFrame:
     """The feature target kept by ``start_feature_upsert``: newest row per project id."""
-    t = VersionedTable(spark, target_root)
-    return read_versions(t, "project_id_alt", "_loaded_at", jobs.TARGET_SCHEMA).select(*jobs.TARGET_COLUMNS)
-
-
-def with_surrogate_ids(target: VersionedTable, rows: DataFrame, key: str, batch_rows: int) -> DataFrame:
-    """Give each row the surrogate id of its key: the stored one if the key is known,
-    else a new id above every id given so far.
-
-    Only the batch's keys are looked up: they are broadcast (their number is the
-    counted batch size) and the stored (key, id) pairs are filtered by a semi join
-    while scanned, so nothing of the table is shuffled or rewritten.
-    """
-    from tessera.operators.lookup import broadcast_small
-    from tessera.operators.ordering import row_index
-
-    stored = target.read(jobs.TARGET_SCHEMA).select(key, "id")
-    keys = broadcast_small(rows.select(key).distinct(), row_bound=batch_rows, row_bytes=64)
-    known = stored.join(keys, key, "left_semi").groupBy(key).agg(F.min("id").alias("_known_id"))
-    top = stored.agg(F.max("id")).first()[0] or 0
-    looked = rows.drop("id").join(known, key, "left")
-    fresh_keys = row_index(looked.where(F.col("_known_id").isNull()).select(key).distinct(), [], index_col="_new_id", start=int(top) + 1)
-    out = looked.join(fresh_keys, key, "left").withColumn("id", F.coalesce("_known_id", "_new_id"))
-    return out.drop("_known_id", "_new_id")
+    return jobs.read_target(VersionedTable(spark, target_root))
 
 
 def start_feature_upsert(
@@ -275,35 +236,20 @@ def start_feature_upsert(
 ) -> StreamingQuery:
     """Upsert the feature rows of every batch into the typed target.
 
-    The target is merge-on-read: a batch appends its rows, each carrying its key's
-    surrogate id (kept once given), and ``read_feature_target`` takes the newest row
-    per project id, so an older row arriving later never replaces a newer one. The
-    indicator panel does not change while the stream runs, so it is written once
-    next to the target and each batch joins that stored copy.
+    A batch appends only its new and changed rows, and ``read_feature_target`` gives the newest
+    row per project id, so an older row arriving later never replaces a newer one. The
+    indicators do not change while the stream runs, so they are written once, one row per
+    country, next to the target, and each batch joins that stored copy.
     """
     s = Sources(spark, source_dir)
     target = VersionedTable(spark, target_root)
-    panel_t = VersionedTable(spark, f"{target_root.rstrip('/')}_panel")
-    if not panel_t.exists():
-        panel_t.replace(feat.panel(s))
-    panel = panel_t.read()
+    series_t = VersionedTable(spark, f"{target_root.rstrip('/')}_series")
+    if not series_t.exists():
+        series_t.replace(feat.panel_series(s))
+    series = series_t.read()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not _once(target, batch_id):
-            return
-        target.create_if_absent(jobs.TARGET_SCHEMA)
-        cleaned = proj.clean(s, batch, keep=[proj.LOAD_TIME])
-        rows = feat.attach_panel(s, cleaned, panel).select(
-            F.col("id").alias("project_id_alt"),
-            *[c for c in jobs.TARGET_COLUMNS if c not in ("id", "project_id_alt")],
-            F.col(proj.LOAD_TIME).alias("_loaded_at"),
-        )
-        newest = latest_per_key(rows, "project_id_alt", "_loaded_at").checkpoint(eager=True)
-        n = newest.count()
-        if n == 0:
-            target.append(spark.createDataFrame([], jobs.TARGET_SCHEMA), batch_id)
-            return
-        ided = with_surrogate_ids(target, newest, "project_id_alt", n)
-        append_versions(target, ided, "project_id_alt", "_loaded_at", jobs.TARGET_SCHEMA, batch_id, compact_every)
+        if _once(target, batch_id):
+            jobs.upsert_features(s, target, batch, batch_id, series, compact_every)
 
     return _start(project_stream(spark, stream_dir, files_per_batch), checkpoint, handle, trigger, "feature_upsert")

@@ -49,3 +49,44 @@ def test_command_line_runs_a_job(spark, data_dir, scratch):
     assert "project_features" in available_jobs()
     assert main(["clean_projects", os.path.join(data_dir, "sf0.001"), f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_scheduled_runs_update_one_target(spark, data_dir, scratch):
+    from tessera.__main__ import main
+
+    folder = os.path.join(data_dir, "sf0.001")
+    target = f"{scratch}/features"
+    for run in ("first", "second"):
+        assert main(["feature_etl_upsert", folder, f"{scratch}/{run}", "--target", target]) == 0
+    first, second = (sorted(map(tuple, spark.read.parquet(f"{scratch}/{run}").collect()), key=str) for run in ("first", "second"))
+    assert first == second and first
+    with pytest.raises(SystemExit):
+        main(["clean_projects", folder, f"{scratch}/none", "--target", target])
+
+
+def test_features_from_delivered_files(spark, data_dir, scratch):
+    from tessera.operators.reshape import WIDE_KEYS
+    from tessera.plans.features import features, project_features
+    from tessera.sources.files import read_csv, read_json_records, write_csv, write_json_records
+    from tessera.sources.tables import PROJECTS_SCHEMA, SOURCE_TABLES, delivered_indicator
+
+    folder = os.path.join(data_dir, "sf0.001")
+    stored = Sources(spark, folder)
+    tables = {}
+    for name in SOURCE_TABLES:
+        df = stored.table(name)
+        if name == "projects":
+            tables[name] = read_json_records(spark, write_json_records(df, f"{scratch}/{name}"), PROJECTS_SCHEMA)
+        elif "country_name" in df.columns:
+            # Headers as the publisher writes them.
+            headers = {k: k.replace("_", " ").title() for k in WIDE_KEYS} | {c: c[1:] for c in df.columns if c not in WIDE_KEYS}
+            path = write_csv(df.withColumnsRenamed(headers), f"{scratch}/{name}")
+            tables[name] = delivered_indicator(read_csv(spark, path, as_strings=True))
+            assert tables[name].columns == [c for c in df.columns if c != "trailing_blank"]
+        else:
+            tables[name] = read_csv(spark, write_csv(df, f"{scratch}/{name}"), as_strings=True)
+    delivered = Sources(spark, tables=tables)
+    want = sorted(map(tuple, project_features(spark, folder).collect()), key=str)
+    assert sorted(map(tuple, features(delivered).collect()), key=str) == want
+    saved = delivered.save(f"{scratch}/saved")
+    assert sorted(map(tuple, project_features(spark, saved).collect()), key=str) == want

@@ -39,19 +39,34 @@ def test_alias_conflicts(spark):
     assert_registry_sound(_registry(spark))
 
 
-def test_salted_lookup_join_equals_plain_join(spark):
+def test_lookup_join_splits_a_hot_key(spark):
     from pyspark.sql import functions as F
 
     from tessera.operators.lookup import lookup_join
 
     # One hot key holding most rows, a few others, and keys without a match.
-    big = spark.range(3000).select(F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 13).cast("string"))).alias("k"), "id")
+    big = spark.range(60000).repartition(8).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 1301).cast("string"))).alias("k"), "id"
+    )
     small = spark.createDataFrame([("hot", 1), ("k1", 2), ("k3", 3)], "key string, v int")
-    salted = lookup_join(big, small, ["k"], ["key"], row_bound=None, salts=8).select("id", "v")
-    plain = big.join(small, big.k == small.key, "left").select("id", "v")
-    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
-    broadcast = lookup_join(big, small, ["k"], ["key"], row_bound=3).select("id", "v")
-    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, plain.collect()))
+    on = F.col("k") == F.col("key")
+    plain = sorted(map(tuple, big.join(small, on, "left").select("id", "v").collect()), key=str)
+    assert sorted(map(tuple, lookup_join(big, small, on, row_bound=3).select("id", "v").collect()), key=str) == plain
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+    }
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        shuffled = lookup_join(big, small, on, row_bound=None).select("id", "v")
+        assert sorted(map(tuple, shuffled.collect()), key=str) == plain
+        assert "skew=true" in shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
 
 
 def test_resolutions_refuse_an_alias_of_two_codes(spark, scratch):

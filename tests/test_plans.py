@@ -52,3 +52,14 @@ def test_no_cross_joins_or_python_in_any_job(spark, data_dir):
         text = _plan(job(spark, folder))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in text, (name, bad)
+
+
+def test_results_do_not_depend_on_the_broadcast_budget(spark, data_dir, monkeypatch):
+    from tessera.operators import lookup
+
+    folder = os.path.join(data_dir, "odd")
+    picked = (features.project_features, features.extended_features, features.commitment_by_country_year)
+    want = [sorted(map(tuple, job(spark, folder).collect()), key=str) for job in picked]
+    monkeypatch.setattr(lookup, "BROADCAST_BUDGET_BYTES", 0)
+    for job, rows in zip(picked, want):
+        assert sorted(map(tuple, job(spark, folder).collect()), key=str) == rows

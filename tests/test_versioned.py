@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tessera.sources.versioned import VersionedTable, upsert
+from tessera.sources.versioned import VersionedTable, read_versions, upsert
 
 SCHEMA = StructType(
     [StructField("id", LongType()), StructField("key", StringType()), StructField("v", StringType()), StructField("t", TimestampNTZType())]
@@ -14,7 +14,9 @@ def _rows(spark, rows):
 
 
 def _state(table):
-    return {r["key"]: (r["id"], r["v"]) for r in table.read().collect()}
+    rows = read_versions(table, "key", "t", SCHEMA).collect()
+    assert len(rows) == len({r["key"] for r in rows})
+    return {r["key"]: (r["id"], r["v"]) for r in rows}
 
 
 def test_replace_and_append(spark, scratch):
@@ -48,3 +50,16 @@ def test_committed_batches(spark, scratch):
     t.append(spark.range(1), batch=0)
     t.append(spark.range(1), batch=1)
     assert VersionedTable(spark, f"{scratch}/b").committed_batches() == {0, 1}
+
+
+def test_runs_append_only_changes_and_compact(spark, scratch):
+    t = VersionedTable(spark, f"{scratch}/c")
+    upsert(t, _rows(spark, [("a", "a1", 1), (None, "n1", 1)]), "key", "t", SCHEMA, compact_every=3)
+    upsert(t, _rows(spark, [("a", "a1", 1), (None, "n1", 1), ("b", "b1", 1)]), "key", "t", SCHEMA, compact_every=3)
+    assert t.read().count() == 3  # the second run appended only the new key
+    before = _state(t)
+    upsert(t, _rows(spark, [("a", "a2", 2)]), "key", "t", SCHEMA, compact_every=3)
+    assert t.read().count() == 3  # compacted: one row per key
+    assert _state(t) == before | {"a": (before["a"][0], "a2")}
+    upsert(VersionedTable(spark, t.root), _rows(spark, [("d", "d1", 1)]), "key", "t", SCHEMA)
+    assert _state(VersionedTable(spark, t.root))["d"][0] == 4
