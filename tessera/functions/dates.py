@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of the date-time texts in the extracts (an ISO 8601 instant).
-ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
+# Stricter: a full date and time with its zone, as deliveries have to write them.
+DELIVERED_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c) -> Column:
@@ -22,9 +24,9 @@ def parse_timestamp(c, strict: bool = True) -> Column:
     return F.to_timestamp(s) if strict else F.try_to_timestamp(s)
 
 
-def is_iso_datetime(c) -> Column:
-    """True when the text has the shape of an ISO date or date-time."""
-    return _col(c).rlike(ISO_DATETIME_PATTERN)
+def is_datetime(c, pattern: str = ISO_DATETIME_PATTERN) -> Column:
+    """True when the text has the shape of ``pattern`` and names a date that exists (no 2015-13-45)."""
+    return _col(c).rlike(pattern) & parse_timestamp(c, strict=False).isNotNull()
 
 
 def iso_date(c) -> Column:

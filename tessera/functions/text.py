@@ -13,6 +13,8 @@ SECTOR_CODE_PATTERN = "!.+"
 HISTORIC_PREFIX_PATTERN = r"^\(Historic\)"
 # Amount digits are grouped in thousands with this separator.
 THOUSANDS_SEPARATOR = ","
+# Digits, optionally grouped in thousands.
+GROUPED_AMOUNT_PATTERN = r"^([0-9]{1,3}(,[0-9]{3})*|[0-9]+)\z"
 
 
 def _col(c) -> Column:
@@ -55,6 +57,6 @@ def parse_amount(c, strict: bool = True) -> Column:
     return digits.cast("bigint") if strict else digits.try_cast("bigint")
 
 
-def amount_is_valid(c) -> Column:
-    """True when the text is digits with optional thousands grouping."""
-    return _col(c).rlike(r"^[0-9]{1,3}(,[0-9]{3})*$|^[0-9]+$")
+def amount_is_valid(c, pattern: str = GROUPED_AMOUNT_PATTERN) -> Column:
+    """True when the text has the shape of ``pattern`` and its number fits a bigint."""
+    return _col(c).rlike(pattern) & parse_amount(c, strict=False).isNotNull()

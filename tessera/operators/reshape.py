@@ -113,8 +113,7 @@ def series_frame(
     A wide row already holds one entity's whole series, so filling needs no shuffle
     and no window: ``fill`` is ``'both'`` (earlier value first, then later),
     ``'forward'`` or None. ``dedupe='keys'`` keeps one row per key (rows repeating
-    the keys are identical copies); ``'rows'`` removes only rows that repeat keys and
-    values alike.
+    the keys are identical copies).
     """
     keys = list(keys)
     cols = year_columns(wide)
@@ -123,8 +122,6 @@ def series_frame(
     base = wide.select(*keys, *cols)
     if dedupe == "keys":
         base = base.dropDuplicates(keys)
-    elif dedupe == "rows":
-        base = base.distinct()
     base = base.select(*keys, series_array(cols).alias(value))
     if fill:
         base = base.select(*keys, F.expr(fill_array_sql(f"`{value}`", backward=(fill == "both"))).alias(value))

@@ -3,7 +3,7 @@ outliers, least-squares fits and prediction grids, for one year or every year.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.lookup import broadcast_small, exclude_names
@@ -22,9 +22,14 @@ BY_YEAR_GROUPS = 2 * 58
 
 
 def _by_name(wide: DataFrame, value: str) -> DataFrame:
-    """(country_name, value array) keyed by name only: codes and indicator columns
-    dropped, copies removed, each row's years filled from the same row."""
-    return series_frame(wide, value, fill="both", keys=["country_name"], dedupe="rows")
+    """(country_name, value array) keyed by name only, each row's years filled from the same row.
+
+    Copies are removed. Of a name with several codes the smallest code counts, so that two
+    series never mix.
+    """
+    first = Window.partitionBy("country_name").orderBy("country_code")
+    one = wide.withColumn("_rn", F.row_number().over(first)).where("_rn = 1")
+    return series_frame(one, value, fill="both", keys=["country_name"], dedupe=None)
 
 
 def joined_series(s: Sources, exclude: bool = True) -> tuple[DataFrame, list[str]]:

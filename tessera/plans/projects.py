@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import is_iso_datetime, parse_timestamp, year_text
-from tessera.functions.text import amount_is_valid, clean_sector, first_token, parse_amount
+from tessera.functions.dates import ISO_DATETIME_PATTERN, is_datetime, parse_timestamp, year_text
+from tessera.functions.text import GROUPED_AMOUNT_PATTERN, amount_is_valid, clean_sector, first_token, parse_amount
 from tessera.operators.lookup import broadcast_small, exclude_names, registry_code, resolve_codes
 from tessera.sources.tables import Sources
 
@@ -72,34 +72,31 @@ def clean(s: Sources, projects: DataFrame, keep: list[str] | None = None) -> Dat
     )
 
 
+def first_bad_field(date_pattern: str = ISO_DATETIME_PATTERN, amount_pattern: str = GROUPED_AMOUNT_PATTERN) -> Column:
+    """Name of the first date or amount of a raw project row that does not parse, else null.
+
+    Missing and empty texts are fine.
+    """
+    checks = {
+        "boardapprovaldate": is_datetime("boardapprovaldate", date_pattern),
+        "closingdate": is_datetime("closingdate", date_pattern),
+        "totalamt": amount_is_valid("totalamt", amount_pattern),
+    }
+    return F.coalesce(*[F.when((F.col(c) != "") & ~ok, F.lit(c)) for c, ok in checks.items()])
+
+
 def validated(projects: DataFrame) -> DataFrame:
     """Typed projects with a ``reason`` naming the first field that does not parse.
 
-    Missing and empty texts are fine; a bad date or amount makes the typed value null.
+    A bad date or amount makes the typed value null.
     """
-    def bad(c, ok):
-        v = F.col(c)
-        return v.isNotNull() & (v != "") & ~ok(v)
-
-    def date_ok(v):
-        # The shape of an ISO date-time, and a date that exists (no 2015-13-45).
-        return is_iso_datetime(v) & parse_timestamp(v, strict=False).isNotNull()
-
-    bad_a = bad("boardapprovaldate", date_ok)
-    bad_c = bad("closingdate", date_ok)
-    bad_t = bad("totalamt", amount_is_valid)
-    reason = (
-        F.when(bad_a, F.lit("boardapprovaldate"))
-        .when(bad_c, F.lit("closingdate"))
-        .when(bad_t, F.lit("totalamt"))
-    )
     return projects.select(
         "id",
         LOAD_TIME,
-        F.when(~bad_a, parse_timestamp("boardapprovaldate", strict=False)).alias("approval"),
-        F.when(~bad_c, parse_timestamp("closingdate", strict=False)).alias("closing"),
-        F.when(~bad_t, parse_amount("totalamt", strict=False)).alias("amount"),
-        reason.alias("reason"),
+        F.when(is_datetime("boardapprovaldate"), parse_timestamp("boardapprovaldate", strict=False)).alias("approval"),
+        F.when(is_datetime("closingdate"), parse_timestamp("closingdate", strict=False)).alias("closing"),
+        F.when(amount_is_valid("totalamt"), parse_amount("totalamt", strict=False)).alias("amount"),
+        first_bad_field().alias("reason"),
     )
 
 
@@ -365,3 +362,29 @@ def sector_commitment_by_year(spark: SparkSession, source_dir: str) -> DataFrame
         F.count(F.lit(1)).cast("bigint").alias("projects"),
         F.coalesce(F.sum(amt), F.lit(0).cast("decimal(38,0)")).cast("decimal(38,0)").alias("commitment"),
     )
+
+
+def project_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state (status, closing date, amount) that a project went through, with its time span.
+
+    A state lasts while successive extractions repeat it; the last one has no end. Rows are
+    shuffled once, by project.
+    """
+    state = ["status", "closingdate", "totalamt"]
+    p = Sources(spark, source_dir).projects.select("id", LOAD_TIME, F.struct(*state).alias("state"))
+    w = Window.partitionBy("id").orderBy(LOAD_TIME)
+    before = F.lag(F.struct(LOAD_TIME, "state")).over(w)
+    steps = p.withColumn("before", before).select(
+        "id",
+        LOAD_TIME,
+        "state",
+        (~F.col("state").eqNullSafe(F.col("before.state"))).cast("int").alias("changed"),
+        # A row delivered twice is one version.
+        (~F.col(LOAD_TIME).eqNullSafe(F.col(f"before.{LOAD_TIME}"))).cast("int").alias("is_version"),
+    )
+    runs = steps.withColumn("run", F.sum("changed").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    spans = runs.groupBy("id", "run").agg(
+        F.min(LOAD_TIME).alias("valid_from"), F.first("state").alias("state"), F.sum("is_version").alias("versions")
+    )
+    until = F.lead("valid_from").over(Window.partitionBy("id").orderBy("run"))
+    return spans.select("id", "valid_from", until.alias("valid_to"), "state.*", "versions")

@@ -320,7 +320,7 @@ def _by_name(table: str, prefix: str) -> list[tuple[str, str]]:
     vals = ", ".join(f"y{y}" for y in _ys())
     part = "PARTITION BY countryname ORDER BY year"
     return [
-        (f"{prefix}_rows", f"SELECT DISTINCT country_name, {cols} FROM {table}"),
+        (f"{prefix}_rows", f"SELECT DISTINCT ON (country_name) country_name, {cols} FROM {table} ORDER BY country_name, country_code"),
         (f"{prefix}_nl", f"SELECT country_name AS countryname, unnest([{years}]) AS year, unnest([{vals}]) AS v FROM {prefix}_rows"),
         (
             f"{prefix}_nf",
@@ -577,3 +577,81 @@ SECTOR_COMMITMENT_BY_YEAR = _with(
     f"CAST(coalesce(sum(CAST({_amount('totalamt')} AS DECIMAL(38,0))), 0) AS DECIMAL(38,0)) AS commitment "
     "FROM clean WHERE year <> '' GROUP BY sector1, year",
 )
+
+
+# ---------------------------------------------------------------------------
+# Deliveries, history and suggestions
+# ---------------------------------------------------------------------------
+
+# The state of a project (status, closing date, amount) as one comparable value.
+_STATE = "{'s': status, 'c': closingdate, 't': totalamt}"
+PROJECT_HISTORY = _with(
+    [
+        ("v", f"SELECT DISTINCT id, loaded_at, {_STATE} AS state FROM projects"),
+        ("c", "SELECT *, row_number() OVER w AS n, lag(state) OVER w IS DISTINCT FROM state AS starts FROM v WINDOW w AS (PARTITION BY id ORDER BY loaded_at)"),
+        ("r", "SELECT *, sum(CASE WHEN starts OR n = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY loaded_at) AS run FROM c"),
+        ("s", "SELECT id, run, min(loaded_at) AS valid_from, any_value(state) AS state, count(*) AS versions FROM r GROUP BY id, run"),
+    ],
+    "SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY run) AS valid_to, "
+    "state.s AS status, state.c AS closingdate, state.t AS totalamt, versions FROM s",
+)
+
+_DELIVERED_BAD_DATE = (
+    "({c} <> '' AND (NOT regexp_full_match({c}, '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d(Z|[+-]\\d\\d:\\d\\d)') "
+    "OR TRY_CAST({c} AS TIMESTAMPTZ) IS NULL))"
+)
+_DELIVERED_BAD = (
+    f"coalesce({_DELIVERED_BAD_DATE.format(c='boardapprovaldate')}, false) OR coalesce({_DELIVERED_BAD_DATE.format(c='closingdate')}, false) "
+    "OR coalesce(totalamt <> '' AND (NOT regexp_full_match(totalamt, '[0-9,]+') OR TRY_CAST(replace(totalamt, ',', '') AS BIGINT) IS NULL), false)"
+)
+MERGE_PROJECT_DELIVERY = _with(
+    [
+        ("both_tables", "SELECT *, 1 AS known FROM projects UNION ALL BY NAME SELECT *, 0 AS known FROM projects_delivery"),
+        ("checked", f"SELECT *, ({_DELIVERED_BAD}) AS bad FROM both_tables"),
+        ("good", "SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, known DESC) AS n, max(known) OVER (PARTITION BY id) AS was_known FROM checked WHERE NOT bad"),
+        ("rejects", "SELECT id, count(DISTINCT loaded_at) AS rejected FROM checked WHERE bad AND known = 0 GROUP BY id"),
+    ],
+    "SELECT id, loaded_at, countryname, status, CAST(nullif(boardapprovaldate, '') AS TIMESTAMPTZ) AS approval, "
+    f"CAST(nullif(closingdate, '') AS TIMESTAMPTZ) AS closing, {_amount('totalamt')} AS amount, "
+    "CASE WHEN was_known = 0 THEN 'new' WHEN known = 0 THEN 'updated' ELSE 'unchanged' END AS change, "
+    "coalesce(rejected, 0) AS rejected FROM good LEFT JOIN rejects USING (id) WHERE n = 1",
+)
+
+MONTHLY_FEATURE_LOADS = _with(
+    [
+        ("aliases", ALIASES),
+        ("resolved", RESOLVED),
+        ("months", "SELECT strftime(loaded_at, '%Y-%m') AS month, count(*) AS rows_read FROM projects GROUP BY 1"),
+        ("kept", f"SELECT DISTINCT id, strftime(loaded_at, '%Y-%m') AS month FROM resolved WHERE countrycode <> '' AND name NOT IN {NON_NAMES}"),
+        ("seen", "SELECT month, min(month) OVER (PARTITION BY id) = month AS first FROM kept"),
+        ("counts", "SELECT month, count(*) FILTER (WHERE first) AS inserted, count(*) FILTER (WHERE NOT first) AS updated FROM seen GROUP BY month"),
+    ],
+    "SELECT month, rows_read, coalesce(inserted, 0) AS inserted, coalesce(updated, 0) AS updated, "
+    "CAST(sum(coalesce(inserted, 0)) OVER (ORDER BY month) AS BIGINT) AS target_rows FROM months LEFT JOIN counts USING (month)",
+)
+
+
+def _plain(c: str) -> str:
+    return f"trim(regexp_replace(strip_accents(lower({c})), '\\s+', ' ', 'g'))"
+
+
+SUGGEST_COUNTRY_OVERRIDES = _with(
+    [
+        ("aliases", ALIASES),
+        ("resolved", RESOLVED),
+        ("names", f"SELECT name, count(*) AS rows, {_plain('name')} AS plain FROM resolved WHERE countrycode = '' AND name NOT IN {NON_NAMES} GROUP BY name"),
+        ("entries", f"SELECT alpha_3, {_plain('name')} AS entry FROM country_registry"),
+        ("spellings", f"SELECT alpha_3, {_plain('a')} AS plain FROM (SELECT alpha_3, unnest([alpha_3, name, official_name, common_name]) AS a FROM country_registry)"),
+        ("spelled", "SELECT n.name, min(alpha_3) AS lo, max(alpha_3) AS hi FROM names n JOIN spellings s ON n.plain = s.plain AND s.plain <> '' GROUP BY n.name"),
+        (
+            "held",
+            "SELECT n.name, e.alpha_3, rank() OVER (PARTITION BY n.name ORDER BY length(e.entry) DESC) AS r FROM names n JOIN entries e "
+            "ON e.entry <> '' AND contains(n.plain, e.entry) "
+            "AND regexp_matches(n.plain, '(^|[^\\p{L}\\p{N}])' || regexp_escape(e.entry) || '($|[^\\p{L}\\p{N}])')",
+        ),
+        ("parts", "SELECT name, min(alpha_3) AS lo, max(alpha_3) AS hi FROM held WHERE r = 1 GROUP BY name"),
+    ],
+    "SELECT n.name, n.rows, CASE WHEN s.name IS NOT NULL THEN CASE WHEN s.lo = s.hi THEN s.lo END WHEN p.lo = p.hi THEN p.lo END AS code, "
+    "CASE WHEN s.name IS NOT NULL THEN 'spelling' WHEN p.name IS NOT NULL THEN 'part' ELSE 'none' END AS match "
+    "FROM names n LEFT JOIN spelled s ON n.name = s.name LEFT JOIN parts p ON n.name = p.name",
+)

@@ -172,8 +172,8 @@ def upsert(
     id_col: str = "id",
     batch: int | None = None,
     compact_every: int = COMPACT_EVERY,
-) -> None:
-    """Insert or update one row per key; read the table with ``read_versions``.
+) -> int:
+    """Insert or update one row per key; returns how many keys are new. Read the table with ``read_versions``.
 
     Only rows newer than the stored ones (by ``order_col``) are appended, so late rows and
     repeated runs change nothing. A stored key keeps its surrogate id; new keys get ids above
@@ -198,6 +198,7 @@ def upsert(
         matched = matched.drop("_key", "_seen").checkpoint(eager=True)
         fresh = row_index(matched.where(F.col("_id").isNull()).drop("_id"), [], index_col=id_col, start=top + 1)
         rows = fresh.unionByName(matched.where(F.col("_id").isNotNull()).withColumnRenamed("_id", id_col))
-    highest = fresh.agg(F.max(id_col)).first()[0]
-    table.append(rows.select(*schema.names), batch, highest or top)
+    highest = fresh.agg(F.max(id_col)).first()[0] or top
+    table.append(rows.select(*schema.names), batch, highest)
     compact_versions(table, key, order_col, schema, compact_every)
+    return highest - top
