@@ -646,8 +646,8 @@ SUGGEST_COUNTRY_OVERRIDES = _with(
         (
             "held",
             "SELECT n.name, e.alpha_3, rank() OVER (PARTITION BY n.name ORDER BY length(e.entry) DESC) AS r FROM names n JOIN entries e "
-            "ON e.entry <> '' AND contains(n.plain, e.entry) "
-            "AND regexp_matches(n.plain, '(^|[^\\p{L}\\p{N}])' || regexp_escape(e.entry) || '($|[^\\p{L}\\p{N}])')",
+            "ON CASE WHEN e.entry <> '' AND contains(n.plain, e.entry) "
+            "THEN regexp_matches(n.plain, '(^|[^\\p{L}\\p{N}])' || regexp_escape(e.entry) || '($|[^\\p{L}\\p{N}])') ELSE false END",
         ),
         ("parts", "SELECT name, min(alpha_3) AS lo, max(alpha_3) AS hi FROM held WHERE r = 1 GROUP BY name"),
     ],
