@@ -13,6 +13,27 @@ from pyspark.sql import functions as F
 from tessera.llm import exact, language, packing, repeats, simhash
 from tessera.llm.common import read_documents, store
 from tessera.llm.jobs import WORD_VOCABULARY, vocabulary
+from tessera.operators.lookup import broadcast_small
+
+
+def _shared_ids(docs: DataFrame) -> DataFrame:
+    """The ids that several rows have, and null if any row has no id."""
+    return store(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null").select("doc_id"), "shared-ids")
+
+
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, which tells documents with different texts apart.
+
+    It is the document's id. Those that share theirs or have none get a number from their text
+    instead, from 2**62 on, so that they come after the others.
+    """
+    shared = _shared_ids(docs)
+    if shared.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    shared = broadcast_small(shared.select(F.col("doc_id").alias("_shared_id"), F.lit(True).alias("_shared")), row_bytes=32)
+    from_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    row_id = F.when(F.col("_shared"), from_text).otherwise(F.col("doc_id"))
+    return docs.join(shared, F.col("doc_id").eqNullSafe(F.col("_shared_id")), "left").select(*docs.columns, row_id.alias("row_id"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -22,15 +43,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of those with equal texts, white space aside."""
-    kept = exact.duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of those with equal texts, white space aside: the one with the smallest id.
+
+    Of rows that repeat an id and its text, one stays. Documents without id stay if no other has their text.
+    """
+    groups, shared = exact.duplicate_groups(docs), _shared_ids(docs)
+    if shared.isEmpty():
+        return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = store(groups.where("doc_id <=> keep_id").select("doc_id", "text_sha256").distinct(), "kept-texts")
+    single = docs.join(shared, "doc_id", "left_anti").join(kept, "doc_id", "left_semi")
+    # An id that several rows have does not tell which of them stays, so these are told apart by their texts.
+    shared = broadcast_small(shared.select(F.col("doc_id").alias("_id")), row_bytes=32)
+    several = docs.join(shared, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    several = several.withColumn("_digest", F.sha2(exact.normalised(), 256)).dropDuplicates(["doc_id", "_digest"])
+    kept = kept.select(F.col("doc_id").alias("_id"), "text_sha256")
+    several = several.join(kept, (F.col("_digest") == F.col("text_sha256")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return single.select(docs.columns).unionByName(several.select(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = _with_row_ids(docs)
+    found = simhash.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -38,10 +74,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
     A character that a cut goes through is lost. Documents stay even if nothing is left.
     """
-    kept = repeats.remove_repeats(docs).select("doc_id", F.expr("try_validate_utf8(cast(kept as string))").alias("whole"), "kept")
+    rows = _with_row_ids(docs)
+    kept = repeats.remove_repeats(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    kept = kept.select(F.col("doc_id").alias("row_id"), F.expr("try_validate_utf8(cast(kept as string))").alias("whole"), "kept")
     text = F.coalesce("whole", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    cut = kept.select("doc_id", text.alias("text"))
-    rest = docs.drop("text", "n_chars").join(cut, "doc_id")
+    cut = kept.select("row_id", text.alias("text"))
+    rest = rows.drop("text", "n_chars").join(cut, "row_id")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

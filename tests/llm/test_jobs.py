@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import jobs
+from tessera.llm.common import store
 
 COLUMNS = {
     "document_fingerprints": "doc_id n_chars edited_sha256 fingerprint edited_fingerprint near_edited near_next near_id",
@@ -63,6 +64,19 @@ def test_stages_keep_what_they_should(spark, documents):
     assert left[5] == f"é {own('f')}".removesuffix("299 ") and left[6] == own("s").removesuffix("299 ") + "ende ü"
 
 
+def test_repeated_rows_and_missing_ids_keep_their_texts(spark, documents):
+    own = lambda letter: " ".join(f"{letter}{i}" for i in range(300))
+    rows = [(1, own("a")), (1, own("a")), (2, "some words"), (2, "some words"), (3, own("b")), (4, own("c")), (4, own("d"))]
+    rows += [(None, own("e")), (None, own("e")), (None, own("f")), (None, own("b")), (9, own("d"))]
+    docs = documents(rows)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = store(stage(spark, docs, ""), "stage")
+    left = [(1, own("a")), (2, "some words"), (3, own("b")), (4, own("c")), (4, own("d")), (None, own("e")), (None, own("f"))]
+    assert sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=str) == sorted(left, key=str)
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, "").where("piece = 0")
+    assert sorted((r["doc_id"] for r in packed.collect()), key=str) == sorted((i for i, _ in left), key=str)
+
+
 def test_pipeline_packs_what_is_left(spark, data_dir):
     packed = corpus_pipeline.run(spark, os.path.join(data_dir, "odd"))
     sizes = packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.max("n"), F.count("*")).first()
