@@ -37,8 +37,14 @@ def _with_row_ids(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null, empty, or no letters."""
-    found = language.identify_language(docs, language.fit_filters(docs))
+    """Drop documents without a recognisable language: null, empty, or no letters.
+
+    If no document names its language, none can be learned, and the text alone decides.
+    """
+    filters = language.fit_filters(docs)
+    if not filters.languages:
+        return language.with_letters(docs)
+    found = language.identify_language(docs, filters)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 

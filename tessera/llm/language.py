@@ -37,6 +37,11 @@ def ngrams(text: str) -> Iterator[np.ndarray]:
         yield np.ndarray((min(_BLOCK, len(data) - 3 - at),), "<u4", buffer=data, offset=at, strides=(1,))
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has any letter, without which no language can be told."""
+    return bool(text) and any(map(str.isalpha, text))
+
+
 def _slots(grams: np.ndarray, probe: int) -> np.ndarray:
     return (grams * _ODD[probe]) >> np.uint32(32 - (SLOTS.bit_length() - 1))
 
@@ -63,7 +68,7 @@ class LanguageFilters:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language that holds most of the text's n-grams, and the share that it holds."""
-        if not self.languages or not text or not any(map(str.isalpha, text)):
+        if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0
         hits, total = np.zeros(len(self.languages)), 0
         for grams in ngrams(text):
@@ -132,3 +137,13 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     rest = docs.drop(*[c for c in docs.columns if c.lower() in ("lang_pred", "lang_score", "_found")])
     found = rest.withColumn("_found", predict(text_or_empty()))
     return found.withColumn("lang_pred", F.col("_found.lang")).withColumn("lang_score", F.col("_found.score")).drop("_found")
+
+
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The documents whose text has a letter."""
+
+    @pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([has_letter(t) for t in texts], dtype="bool")
+
+    return docs.where(found(text_or_empty()))

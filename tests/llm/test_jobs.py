@@ -77,6 +77,11 @@ def test_repeated_rows_and_missing_ids_keep_their_texts(spark, documents):
     assert sorted((r["doc_id"] for r in packed.collect()), key=str) == sorted((i for i, _ in left), key=str)
 
 
+def test_documents_without_any_language_label_stay(spark, documents):
+    docs = documents({1: "some words", 2: None, 3: "12 !", 4: "é", 5: ""}).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
 def test_pipeline_packs_what_is_left(spark, data_dir):
     packed = corpus_pipeline.run(spark, os.path.join(data_dir, "odd"))
     sizes = packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.max("n"), F.count("*")).first()
