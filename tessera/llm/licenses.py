@@ -60,8 +60,8 @@ def find_licenses(
 ) -> DataFrame:
     """Scan whole texts for license names and for blocks of words that contain a known wording.
 
-    A block is any run of as many words as the template has different ones; it matches if it
-    holds at least the share ``containment`` of them. All template words are ordered by
+    A block is any run of as many words as the template has; it matches if it holds at least
+    the share ``containment`` of the template's different words. All template words are ordered by
     their frequency in the corpus. A match must then hold one of the template's first
     (rarest) words, so only places of these are joined with the templates (prefix filter);
     blocks too short to hold enough words are out (length filter), as are those whose
@@ -74,17 +74,17 @@ def find_licenses(
     are ignored.
     """
     phrase_words = {tuple(_split(p)): label for p, label in phrases.items()}
-    wordings = [(sorted(set(_split(t))), label) for t, label in templates.items()]
+    wordings = [(_split(t), label) for t, label in templates.items()]
     order = token_order(docs, {t for tokens, _ in wordings for t in tokens})
     rank = {t: i for i, t in enumerate(order)}
     prefixes = []
-    for i, (tokens, label) in enumerate(wordings):
-        tokens = sorted(tokens, key=rank.get)
+    for i, (wording, label) in enumerate(wordings):
+        tokens = sorted(set(wording), key=rank.get)
         least = math.ceil(containment * len(tokens) - 1e-9)
-        prefixes += [(token, i, place, tokens, least, label) for place, token in enumerate(tokens[: len(tokens) - least + 1])]
+        prefixes += [(token, i, place, tokens, len(wording), least, label) for place, token in enumerate(tokens[: len(tokens) - least + 1])]
     spark = docs.sparkSession
     # As many rows as the templates have prefix words.
-    joined = F.broadcast(spark.createDataFrame(prefixes, "token string, template int, place int, tokens array<string>, least int, label string"))
+    joined = F.broadcast(spark.createDataFrame(prefixes, "token string, template int, place int, tokens array<string>, width int, least int, label string"))
 
     text = text_or_empty()
     wanted = {p[-1] for p in phrase_words} | {p[0] for p in prefixes}
@@ -106,10 +106,10 @@ def find_licenses(
     size = F.size("tokens")
     candidates = places.join(joined, "token").where((size - F.col("place") >= F.col("least")) & (F.size("words") >= F.col("least")))
     blocks = candidates.select(
-        "doc_id", "words", "tokens", "least", "label",
-        F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - size + 1), F.col("at"))).alias("start"),
+        "doc_id", "words", "tokens", "width", "least", "label",
+        F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - F.col("width") + 1), F.col("at"))).alias("start"),
     )
-    held = F.size(F.array_intersect(F.slice("words", F.col("start") + 1, size), "tokens"))
+    held = F.size(F.array_intersect(F.slice("words", F.col("start") + 1, F.col("width")), "tokens"))
     matched = blocks.withColumn("held", held).where(F.col("held") >= F.col("least")).select(
         "doc_id", F.col("start").cast("long"), "label", (F.col("held") / size).alias("score"), F.lit(False).alias("base")
     )

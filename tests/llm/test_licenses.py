@@ -15,8 +15,8 @@ def brute(text):
     places = [(i, label) for p, label in PHRASES.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
     score, labels = float(bool(places)), {label for _, label in places}
     for wording, label in TEMPLATES.items():
-        tokens = set(words_of(wording))
-        held = max((len(tokens & set(words[i : i + len(tokens)])) / len(tokens) for i in range(len(words))), default=0)
+        tokens, width = set(words_of(wording)), len(words_of(wording))
+        held = max((len(tokens & set(words[i : i + width])) / len(tokens) for i in range(len(words))), default=0)
         if held >= CONTAINMENT - 1e-12:
             labels.add(label)
             score = max(score, held)
@@ -43,5 +43,11 @@ def test_scan_equals_brute_force(documents):
     assert got == {i: brute(t) for i, t in rows.items()}
 
 
+def test_wording_that_repeats_words_is_found_with_changes(documents):
+    changed = "This program is open software: you can share it and/or alter it under the terms of the GNU"
+    got = find_licenses(documents({1: changed, 2: f"x y {changed} z"})).collect()
+    assert [(r["labels"], round(r["score"], 9)) for r in got] == [("gpl", round(14 / 17, 9))] * 2
+
+
 def test_nothing_to_scan(documents):
     assert find_licenses(documents([])).collect() == []
