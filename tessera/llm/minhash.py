@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import sha256
 from zlib import crc32
@@ -24,6 +25,9 @@ BAND_ROWS = 6
 _PERMUTATIONS = BANDS * BAND_ROWS
 # Shingles hashed under all permutations at a time; the table of results then fits the processor's cache.
 _BLOCK = 2048
+# Texts from which the order of shingles is learned, and frequent shingles that it knows.
+_ORDER_TEXTS = 10_000
+_ORDER_SHINGLES = 1_000_000
 _random = np.random.default_rng(20_240_501)
 # x -> a x + b modulo 2**32 is a permutation if a is odd.
 _A = _random.integers(0, 1 << 31, (_PERMUTATIONS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
@@ -149,13 +153,90 @@ _KINDS = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "dou
 _COMPARED_ARROW = pa.schema([(f.split()[0], _KINDS[f.split()[1]]) for f in _COMPARED.split(", ")])
 
 
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts have at least this Jaccard similarity."""
+
+    @pandas_udf("double")
+    def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
+        def of(x: str, y: str) -> float:
+            x, y = np.unique(shingles(x)), np.unique(shingles(y))
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            return both / max(1, len(x) + len(y) - both)
+
+        return pd.Series([of(x, y) for x, y in zip(a, b)], dtype="float64")
+
+    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"))
+    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text"))
+    return pairs.join(first, "a").join(second, "b").where(jaccard("a_text", "b_text") >= similarity).select("a", "b")
+
+
+def _frequent_shingles(texts: DataFrame, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several texts have, in order, and how many do; from a bounded sample of the texts."""
+
+    @pandas_udf("array<long>")
+    def distinct(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(shingles(t)).view(np.int64) for t in texts])
+
+    share = min(1.0, _ORDER_TEXTS / max(1, n_texts))
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    counts = sample.select(F.explode(distinct("text")).alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.where("n > 1").orderBy(F.desc("n"), "shingle").limit(_ORDER_SHINGLES).toPandas().sort_values("shingle")
+    return found["shingle"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+
+
+def possible_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of texts of different classes that may reach the similarity, and few others.
+
+    ``texts`` has ``doc_id``, ``text`` and ``class``. Shingles are put in one order, rare ones first. Two sets that
+    have enough in common then share one of their first shingles; how many of these count follows
+    from both sizes (prefix and length filter). The order is learned from a sample, which
+    decides how many pairs are tried in vain, never which are found.
+    """
+    frequent, counts = _frequent_shingles(texts, texts.count())
+
+    @pandas_udf("n long, first array<long>")
+    def rare_first(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            found = np.unique(shingles(text)).view(np.int64)
+            common = np.zeros(len(found), np.int64)
+            if len(frequent):
+                at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+                common = np.where(frequent[at] == found, counts[at], 0)
+            taken = len(found) - math.ceil(similarity * len(found) - 1e-9) + 1
+            rows.append((len(found), found[np.lexsort((found, common))][:taken]))
+        return pd.DataFrame(rows, columns=["n", "first"])
+
+    sets = texts.select("doc_id", "class", rare_first("text").alias("set"))
+    rows = store(sets.select("doc_id", "class", "set.n", F.posexplode("set.first").alias("place", "shingle")), "first-shingles")
+    # Pairs within a class are not needed, so one side leaves out the shingle's largest class.
+    classes = rows.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("size")).groupBy("shingle")
+    largest = classes.agg(F.max_by("class", "size").alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1").drop("classes")
+    rows = store(rows.join(largest, "shingle"), "shared-shingles")
+
+    share = similarity / (1 + similarity)
+    longer = rows.select("shingle", *(F.col(c).alias(f"a_{c}") for c in ("doc_id", "class", "n", "place", "largest")))
+    shorter = rows.where(F.col("place") <= F.col("n") - F.ceil(2 * share * F.col("n") - 1e-9))
+    shorter = shorter.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("doc_id", "class", "n", "place", "largest")))
+    least = F.ceil(share * (F.col("a_n") + F.col("b_n")) - 1e-9)
+    in_reach = (F.col("a_place") <= F.col("a_n") - least) & (F.col("b_place") <= F.col("b_n") - least)
+    ordered = F.expr("a_class <> b_class and (b_n < a_n or b_n = a_n and b_doc_id < a_doc_id)")
+
+    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
+        return a.join(b, "shingle").where(ordered & in_reach).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
+
+    return meet(longer.where("a_class <> a_largest"), shorter).union(meet(longer, shorter.where("b_class <> b_largest"))).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, prints: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Add ``near_id`` to ``prints``: the smallest id among a document's near-duplicates.
 
     ``prints`` has ``doc_id``, ``bands`` and ``shingle_set`` of the same documents. Those with equal
-    sets of shingles count as one text. Texts that agree in a whole band meet there: each is
-    compared with the band's first text, by the Jaccard similarity of their actual sets of
-    five-word shingles, and linked from ``similarity`` on. Texts without words are alike.
+    sets of shingles count as one text. Texts that agree in a whole band meet there, and are
+    linked from ``similarity`` on, by the Jaccard similarity of their actual sets of
+    five-word shingles. Each is first compared with the band's first text, which links most
+    copies at little cost. Where that leaves a band's texts in several classes, their
+    other pairs are searched by shared rare shingles. Texts without words are alike.
     """
     sets = store(prints.groupBy("shingle_set").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "shingle-sets")
     keyed = sets.select("first_id", F.posexplode("bands").alias("band", "key"))
@@ -164,20 +245,20 @@ def near_duplicate_classes(docs: DataFrame, prints: DataFrame, similarity: float
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = store(docs.select("doc_id", text_or_empty().alias("text")).join(broadcast_small(ids, row_bytes=32), "doc_id", "left_semi"), "band-texts")
+    links = store(_similar(pairs, texts, similarity), "near-links")
+    linked = components(links)
 
-    @pandas_udf("double")
-    def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-        def of(x: str, y: str) -> float:
-            x, y = np.unique(shingles(x)), np.unique(shingles(y))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            return both / max(1, len(x) + len(y) - both)
-
-        return pd.Series([of(x, y) for x, y in zip(a, b)], dtype="float64")
+    # Texts that met a first text which has others, not all of its class, around it.
+    a_class = linked.select(F.col("node").alias("a"), F.col("component").alias("a_class"))
+    b_class = linked.select(F.col("node").alias("b"), F.col("component").alias("b_class"))
+    met = pairs.join(a_class, "a", "left").join(b_class, "b", "left")
+    met = store(met.select("a", "b", F.coalesce("a_class", "a").alias("a_class"), F.coalesce("b_class", "b").alias("b_class")), "band-classes")
+    mixed = met.groupBy("b").agg(F.count(F.lit(1)).alias("n"), F.bool_or(F.expr("a_class <> b_class")).alias("mixed")).where("n > 1 and mixed")
+    open_ = store(met.join(mixed.select("b"), "b", "left_semi").select(F.col("a").alias("doc_id"), F.col("a_class").alias("class")).distinct(), "open-texts")
+    if not open_.isEmpty():
+        more = _similar(possible_pairs(texts.join(open_, "doc_id"), similarity), texts, similarity)
+        linked = components(links.union(more))
 
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text"))
-    links = pairs.join(first, "a").join(second, "b").where(jaccard("a_text", "b_text") >= similarity).select("a", "b")
-    linked = components(links)
     classes = sets.join(linked, sets["first_id"] == linked["node"], "left").select(
         "shingle_set", F.coalesce("component", "first_id").alias("near_id")
     )

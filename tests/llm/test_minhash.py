@@ -53,6 +53,18 @@ def test_near_copies_share_a_class(spark, documents, rows):
     assert got == near and got[214] == 200
 
 
+def test_copies_in_a_family_of_less_similar_texts_are_found(spark, documents):
+    words = lambda name, n: [f"{name}-{i}" for i in range(n)]
+    # All share most words, too few for a link; the later ones come in pairs that share some more.
+    rows = {i: " ".join(words("all", 347) + words(f"own{i}", 57)) for i in range(60)}
+    for i in range(100, 160):
+        rows[i] = " ".join(words("all", 347) + words(f"pair{i // 2}", 16) + words(f"own{i}", 41))
+    assert jaccard(rows[0], rows[1]) < 0.76 and jaccard(rows[100], rows[102]) < 0.76 and 0.8 < jaccard(rows[100], rows[101]) < 0.83
+    docs = documents(rows)
+    got = {r["doc_id"]: r["near_id"] for r in near_duplicate_classes(docs, store(compare_with_next(docs), "prints")).collect()}
+    assert got == {i: i if i < 100 else i // 2 * 2 for i in rows}
+
+
 def test_one_and_no_document(documents):
     assert edited("abcdef", "x") == "abcdx"
     assert compare_with_next(documents({1: "a b c"})).first()["near_next"] == 1
