@@ -54,13 +54,14 @@ def encode_words(texts: list[str], path: str) -> list[bytes]:
 
     The pieces between spaces and line breaks then encode on their own, as do words and the
     marks after them, so each different one is encoded once. ASCII capitals are folded first, as the tokenizer itself does,
-    but for texts with combining marks, where the order of the two steps could matter.
+    but for texts with combining marks, where the order of the two steps could matter, and those
+    with ``<|``, as special tokens only count in their own case.
     """
     tokenizer, known, ends_word = _tokenizer(path)
     split = []
     for text in texts:
         data = text.encode("utf-8", "replace")
-        if b"\xcc" not in data and b"\xcd" not in data:
+        if b"\xcc" not in data and b"\xcd" not in data and b"<|" not in data:
             data = data.lower()
         split.append(data.replace(b"\n", b" ").split(b" "))
     if len(known) > REMEMBERED:
