@@ -31,7 +31,7 @@ def duplicate_groups(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFra
     number of copies. Copies are combined before they are shuffled, so a text with very
     many copies costs each task one row; texts that share a hash stay apart, because
     entries are formed by comparing whole texts. A directory deals the entries into
-    bucket files, and each document then finds its entry by bucket, hash and digest.
+    bucket files, and each document then finds its entry by hash and digest.
 
     Null and empty texts are equal. A row repeated with the same id counts as a copy. An
     empty table gives an empty result; other columns are ignored.
