@@ -1,6 +1,6 @@
-"""Jobs over the ``documents`` table of a source folder, one per corpus operation.
+"""Jobs over the corpus tables of a source folder, one per corpus operation.
 
-Each returns one row per document (per piece for packing) with checksums in place of
+Most return one row per document (per piece for packing) with checksums in place of
 long texts. Jobs that need a public vocabulary take the folder that holds it, by default
 the one named by the environment variable ``TOKENIZER_DIR``.
 """
@@ -12,12 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact, language, licenses, minhash, packing, quality, repeats, sharding, simhash
+from tessera.llm import bpe, conversations, exact, language, licenses, minhash, packing, quality, repeats, sharding, simhash, toxicity, whitening
 from tessera.llm.common import read_documents, store
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.3
 
 
 def vocabulary(name: str, tokenizer_dir: str | None = None) -> str:
@@ -112,3 +113,24 @@ def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents, dealt into shards of bounded size."""
     return sharding.shard_documents(read_documents(spark, source_dir))
+
+
+def conversation_tree(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tree of shared beginnings, with up to three first turns taken from every twentieth conversation."""
+    conv_id = F.col("conv_id")
+    head_turns = F.crc32(conv_id.cast("string").cast("binary")) % 4
+    return conversations.prefix_tree(spark.read.parquet(f"{source_dir}/conversations.parquet"), conv_id - conv_id % 20, head_turns)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the leading components of all, scaled to variance one."""
+    return whitening.whiten_embeddings(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from three quarters of the labels."""
+    docs, held_out = read_documents(spark, source_dir), _fold(4) == 2
+    model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    )

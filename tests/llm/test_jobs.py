@@ -18,6 +18,7 @@ COLUMNS = {
     "token_round_trip": "doc_id n_tokens ids_sha256 decoded_sha256",
     "near_duplicate_groups": "doc_id fingerprint component_id",
     "exact_duplicate_groups": "doc_id keep_id group_size kept text_sha256",
+    "toxicity_scores": "doc_id held_out score predicted",
     "document_shards": "doc_id text lang source n_chars text_bytes shard shard_depth shard_bytes",
 }
 
@@ -43,6 +44,14 @@ def test_languages_and_quality_on_held_out_documents(spark, data_dir):
     assert all(r["held_out"] == (crc32(str(r["doc_id"]).encode()) % 4 == 2) for r in jobs.quality_scores(spark, source).take(50))
 
 
+def test_toxicity_of_held_out_documents(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.1")
+    labels = spark.read.parquet(f"{source}/labels.parquet")
+    scored = jobs.toxicity_scores(spark, source).where("held_out").join(labels, "doc_id")
+    right = {r["toxic"]: r["share"] for r in scored.groupBy("toxic").agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int")).alias("share")).collect()}
+    assert right[1] > 0.9 and right[0] > 0.98
+
+
 def test_decoded_texts_are_the_texts(spark, data_dir):
     source = os.path.join(data_dir, "sf0.01")
     want = {r["doc_id"]: sha256((r["text"] or "").encode()).hexdigest() for r in spark.read.parquet(f"{source}/documents.parquet").collect()}
