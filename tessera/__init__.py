@@ -6,7 +6,7 @@ The package is organised by role:
 * ``operators``  - DataFrame -> DataFrame building blocks (lookups, reshaping,
   gap filling, profiling, statistics, ordering).
 * ``sources``    - readers and writers: parquet source folders, CSV, JSON records,
-  JDBC, and versioned tables with atomic replace, append and upsert.
+  JDBC, and Parquet tables that a run replaces or updates in one step.
 * ``plans``      - the end-to-end jobs, each a function of ``(spark, source_dir)``.
 * ``streaming``  - Structured Streaming versions of the incremental jobs.
 """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.plans.jobs import feature_upsert_rows
 from tessera.session import run_dir
 from tessera.sources.tables import Sources
-from tessera.sources.versioned import latest_per_key
+from tessera.sources.snapshots import latest_per_key
 
 # What the model sees of a project, each as a category: missing and unseen values need no special case,
 # and numbers count by their order of magnitude.

@@ -5,6 +5,7 @@ what was written, read back from storage."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tessera.plans.profiling import sparse_columns
 from tessera.session import ensure_checkpoint_dir, run_dir
 from tessera.sources.files import read_csv, read_json_records, write_csv, write_json_records
 from tessera.sources.tables import Sources
-from tessera.sources.versioned import COMPACT_EVERY, VersionedTable, read_versions, upsert
+from tessera.sources.snapshots import read_snapshot, upsert, write_snapshot
 
 FEATURE_SCHEMA = StructType(
     [
@@ -94,15 +95,17 @@ def read_all_sources(s: Sources) -> None:
             raise ValueError(f"{name} has no values")
 
 
-def append_features(s: Sources, target: VersionedTable) -> DataFrame:
-    """Append the feature rows with a 0-based ``index`` to ``target``; returns them.
+def append_features(s: Sources, target_dir: str) -> DataFrame:
+    """Append the feature rows with a 0-based ``index`` to the table at ``target_dir``; returns them.
 
-    A rerun appends the rows again (the target then holds them twice).
+    A rerun appends the rows again (the target then holds them twice). The table is partitioned
+    by ``load``, which tells the runs apart.
     """
     read_all_sources(s)
-    rows = row_index(feat.features(s), [], index_col="index")
-    path = target.append(rows.select("index", *feat.FEATURE_COLUMNS))
-    return s.spark.read.parquet(path)
+    rows = row_index(feat.features(s), [], index_col="index").select("index", *feat.FEATURE_COLUMNS)
+    load = f"run-{uuid.uuid4().hex}"
+    rows.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load").parquet(target_dir)
+    return s.spark.read.schema(rows.schema).parquet(f"{target_dir}/load={load}")
 
 
 def feature_upsert_rows(s: Sources, projects: DataFrame | None = None, series: DataFrame | None = None) -> DataFrame:
@@ -119,57 +122,54 @@ def feature_upsert_rows(s: Sources, projects: DataFrame | None = None, series: D
 
 def upsert_features(
     s: Sources,
-    target: VersionedTable,
+    target_dir: str,
     projects: DataFrame | None = None,
-    batch: int | None = None,
     series: DataFrame | None = None,
-    compact_every: int = COMPACT_EVERY,
+    label: str = "run",
 ) -> None:
     """Create the typed target if absent, then insert or update one row per project id."""
-    rows = feature_upsert_rows(s, projects, series)
-    upsert(target, rows, "project_id_alt", "_loaded_at", TARGET_SCHEMA, batch=batch, compact_every=compact_every)
+    upsert(feature_upsert_rows(s, projects, series), target_dir, "project_id_alt", "_loaded_at", TARGET_SCHEMA, label=label)
 
 
-def read_target(target: VersionedTable) -> DataFrame:
+def read_target(spark: SparkSession, target_dir: str) -> DataFrame:
     """The upsert target: the newest row of every project id."""
-    return read_versions(target, "project_id_alt", "_loaded_at", TARGET_SCHEMA).select(*TARGET_COLUMNS)
+    return read_snapshot(spark, target_dir, TARGET_SCHEMA).select(*TARGET_COLUMNS)
 
 
 def feature_etl_append(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Standalone job: read all sources, append features with an index to the table at
     ``target_dir`` (default: a new table); returns the appended rows."""
-    target = VersionedTable(spark, target_dir or run_dir(spark, "feature_etl_append"))
-    return append_features(Sources(spark, source_dir), target)
+    return append_features(Sources(spark, source_dir), target_dir or run_dir(spark, "feature_etl_append"))
 
 
 def feature_etl_upsert(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Scheduled job: insert or update every project in the table at ``target_dir`` (default:
     a new table); returns the table after the run. Project ids keep their surrogate ids."""
     s = Sources(spark, source_dir)
-    target = VersionedTable(spark, target_dir or run_dir(spark, "feature_etl_upsert"))
+    target_dir = target_dir or run_dir(spark, "feature_etl_upsert")
     read_all_sources(s)
-    upsert_features(s, target)
-    return read_target(target)
+    upsert_features(s, target_dir)
+    return read_target(spark, target_dir)
 
 
 def incremental_feature_upsert(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Upsert the extractions before the cutoff, then those from it on, into one target."""
     s = Sources(spark, source_dir)
-    target = VersionedTable(spark, target_dir or run_dir(spark, "incremental_feature_upsert"))
+    target_dir = target_dir or run_dir(spark, "incremental_feature_upsert")
     cut = F.lit(INCREMENTAL_CUTOFF).cast("timestamp_ntz")
     # Both runs use the same indicators: they are built once and checkpointed.
     ensure_checkpoint_dir(spark)
     series = feat.panel_series(s).checkpoint(eager=True)
-    upsert_features(s, target, s.projects.where(F.col(proj.LOAD_TIME) < cut), series=series)
-    upsert_features(s, target, s.projects.where(F.col(proj.LOAD_TIME) >= cut), series=series)
-    return read_target(target)
+    upsert_features(s, target_dir, s.projects.where(F.col(proj.LOAD_TIME) < cut), series)
+    upsert_features(s, target_dir, s.projects.where(F.col(proj.LOAD_TIME) >= cut), series)
+    return read_target(spark, target_dir)
 
 
 def replace_panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace a table with the country-year panel in one step; returns its contents."""
-    target = VersionedTable(spark, run_dir(spark, "panel_table"))
-    target.replace(feat.panel(Sources(spark, source_dir)))
-    return target.read()
+    target_dir = run_dir(spark, "panel_table")
+    write_snapshot(feat.panel(Sources(spark, source_dir)), target_dir)
+    return read_snapshot(spark, target_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -246,9 +246,9 @@ def projects_prune_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_population_stores(wide: DataFrame, root: str) -> tuple[str, str, str]:
     """Write a wide population table as a JSON store, a replaced table and a CSV store; returns their paths."""
     first, second, third = split_years(wide, [(lo, hi) for _, lo, hi in POPULATION_STORES])
-    table = VersionedTable(wide.sparkSession, f"{root}/table_1981_2000")
-    table.replace(second)
-    return write_json_records(first, f"{root}/json_1960_1980"), table.root, write_csv(third, f"{root}/csv_2001_2017")
+    table_root = f"{root}/table_1981_2000"
+    write_snapshot(second, table_root)
+    return write_json_records(first, f"{root}/json_1960_1980"), table_root, write_csv(third, f"{root}/csv_2001_2017")
 
 
 def split_population_stores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -258,7 +258,7 @@ def split_population_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     json_path, table_root, csv_path = write_population_stores(wide, run_dir(spark, "population_stores"))
     stores = [
         ("json_1960_1980", read_json_records(spark, json_path, _wide_schema(1960, 1980))),
-        ("table_1981_2000", VersionedTable(spark, table_root).read()),
+        ("table_1981_2000", read_snapshot(spark, table_root)),
         ("csv_2001_2017", read_csv(spark, csv_path, _wide_schema(2001, 2017))),
     ]
     parts = [
@@ -278,29 +278,27 @@ def read_population_stores(spark: SparkSession, json_path: str, table_root: str,
     """
     return stitch_shards(
         read_json_records(spark, json_path, _wide_schema(1960, 1980)),
-        VersionedTable(spark, table_root).read().distinct(),
+        read_snapshot(spark, table_root).distinct(),
         read_csv(spark, csv_path, _wide_schema(2001, 2017)).distinct(),
     )
 
 
-def quarantine_split(s: Sources, projects: DataFrame, typed: VersionedTable, quarantine: VersionedTable, batch: int | None = None) -> None:
-    """Write good rows to the typed table and rows with a reason to the quarantine.
+def quarantine_split(projects: DataFrame, typed_dir: str, quarantine_dir: str) -> None:
+    """Append good rows to the typed table and rows with a reason to the quarantine.
 
     Each write scans the few columns it needs again; that is cheaper than storing the
     validated table in between.
     """
     v = proj.validated(projects)
-    typed.append(v.where(F.col("reason").isNull()), batch)
-    quarantine.append(v.where(F.col("reason").isNotNull()), batch)
+    v.where(F.col("reason").isNull()).write.mode("append").parquet(typed_dir)
+    v.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_dir)
 
 
 def projects_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate projects into a typed and a quarantine table; returns both together."""
-    s = Sources(spark, source_dir)
     root = run_dir(spark, "projects_quarantine")
-    typed, quarantine = VersionedTable(spark, f"{root}/typed"), VersionedTable(spark, f"{root}/quarantine")
-    quarantine_split(s, s.projects, typed, quarantine)
-    return typed.read().unionByName(quarantine.read())
+    quarantine_split(Sources(spark, source_dir).projects, f"{root}/typed", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/typed").unionByName(spark.read.parquet(f"{root}/quarantine"))
 
 
 def ingest_population_json(spark: SparkSession, json_path: str) -> DataFrame:

@@ -49,7 +49,7 @@ def replace_db_table(df: DataFrame, url: str, table: str, properties: dict | Non
     """Replace a database table with ``df``; partitions insert in parallel batches.
 
     The database sees a drop and a create, so readers may briefly find it missing or
-    partly filled; for a switch in one step use ``tessera.sources.versioned``.
+    partly filled; for a switch in one step use ``tessera.sources.snapshots``.
     """
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))

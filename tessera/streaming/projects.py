@@ -3,14 +3,14 @@
 The stream is a folder that receives parquet files of projects rows, in any order:
 a file may hold rows older than rows already seen. Every job records its progress in
 a checkpoint folder, so a restart resumes where it stopped. Sinks are either Spark's
-file sink (exactly once through its own log) or versioned tables written from
-``foreachBatch``, where each commit carries the batch number and a batch that was
-already committed is skipped when it is delivered again.
+file sink (exactly once through its own log) or snapshots written from ``foreachBatch``, which
+name their batch, so that one that was already written is skipped when it is delivered again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from tessera.functions.text import first_token, parse_amount
 from tessera.operators.lookup import lookup_join, registry_code
 from tessera.plans import features as feat, jobs, projects as proj
+from tessera.sources.snapshots import is_written, latest_per_key, newest_snapshot, read_snapshot, write_snapshot
 from tessera.sources.tables import PROJECTS_SCHEMA, Sources
-from tessera.sources.versioned import COMPACT_EVERY, VersionedTable, append_versions, read_versions
 
 
 def project_stream(spark: SparkSession, stream_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,27 +32,34 @@ def project_stream(spark: SparkSession, stream_dir: str, files_per_batch: int |
     return reader.parquet(stream_dir)
 
 
-def _start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], trigger: dict | None, name: str) -> StreamingQuery:
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handler)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+def _append(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+    """Add the rows to a folder of parquet files, each once."""
+    writer = stream.writeStream.queryName(name).format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _once(table: VersionedTable, batch_id: int) -> bool:
-    """True when ``batch_id`` still has to be applied to ``table``."""
-    return batch_id not in table.committed_batches()
+def _each_batch(
+    stream: DataFrame, root: str, checkpoint: str, write: Callable[[DataFrame, str], None], trigger: dict | None, name: str, mode: str = "append"
+) -> StreamingQuery:
+    """Call ``write`` with every batch and its label, unless the table at ``root`` already has that batch."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        label = f"{crc32(checkpoint.encode()):08x}.{batch_id}"
+        if not is_written(batch.sparkSession, root, label):
+            write(batch, label)
+
+    writer = stream.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 # ---------------------------------------------------------------------------
 # Latest version of every project
 # ---------------------------------------------------------------------------
 
-LATEST_SCHEMA = PROJECTS_SCHEMA
-
 
 def read_latest_projects(spark: SparkSession, target_root: str) -> DataFrame:
     """The newest row of every project in a target kept by ``start_latest_projects``."""
-    return read_versions(VersionedTable(spark, target_root), "id", proj.LOAD_TIME, LATEST_SCHEMA)
+    return latest_per_key(spark.read.schema(PROJECTS_SCHEMA).parquet(target_root), "id", proj.LOAD_TIME)
 
 
 def start_latest_projects(
@@ -62,29 +69,19 @@ def start_latest_projects(
     checkpoint: str,
     files_per_batch: int | None = None,
     trigger: dict | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep ``target_root`` able to give the newest row of every project id.
 
-    Each batch appends its rows (newest per id within the batch); readers take the
-    newest row per id over everything appended, so late old rows and redelivered rows
-    change nothing. Periodic compaction keeps reads short.
+    Each batch appends its rows; readers take the newest row per id over everything appended, so
+    late old rows and redelivered rows change nothing.
     """
-    target = VersionedTable(spark, target_root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if _once(target, batch_id):
-            append_versions(target, batch, "id", proj.LOAD_TIME, LATEST_SCHEMA, batch_id, compact_every)
-
-    return _start(project_stream(spark, stream_dir, files_per_batch), checkpoint, handle, trigger, "latest_projects")
+    return _append(project_stream(spark, stream_dir, files_per_batch), target_root, checkpoint, trigger, "latest_projects")
 
 
 # ---------------------------------------------------------------------------
 # Unresolved country names with running counts
 # ---------------------------------------------------------------------------
 
-UNRESOLVED_SCHEMA = StructType([StructField("name", StringType()), StructField("rows", LongType())])
-
 
 def start_unresolved_names(
     spark: SparkSession,
@@ -97,26 +94,18 @@ def start_unresolved_names(
 ) -> StreamingQuery:
     """Running row counts of the project country names the registry cannot resolve.
 
-    The counts are a streaming aggregation whose state lives in the checkpoint; each
-    batch's updated counts, one row per name, meet the registry and then replace the stored
-    ones by name.
+    The counts are a streaming aggregation whose state lives in the checkpoint; after each batch
+    all of them, one row per name, meet the registry and replace the stored ones.
     """
     s = Sources(spark, source_dir)
-    target = VersionedTable(spark, target_root)
     names = project_stream(spark, stream_dir, files_per_batch).select(first_token("countryname").alias("name"))
     counts = names.groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if _once(target, batch_id):
-            target.create_if_absent(UNRESOLVED_SCHEMA)
-            current = target.read(UNRESOLVED_SCHEMA)
-            coded = registry_code(batch, "name", s.registry, s.rows("country_registry"))
-            fresh = coded.where(F.col("registry_code").isNull()).select("name", F.col("rows").cast("bigint"))
-            kept = current.join(fresh.select("name"), "name", "left_anti")
-            target.replace(kept.unionByName(fresh), batch_id)
+    def write(batch: DataFrame, label: str) -> None:
+        coded = registry_code(batch, "name", s.registry, s.rows("country_registry"))
+        write_snapshot(coded.where(F.col("registry_code").isNull()).select("name", F.col("rows").cast("bigint")), target_root, label)
 
-    writer = counts.writeStream.queryName("unresolved_names").outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(handle).trigger(**(trigger or {"availableNow": True})).start()
+    return _each_batch(counts, target_root, checkpoint, write, trigger, "unresolved_names", "complete")
 
 
 # ---------------------------------------------------------------------------
@@ -158,8 +147,8 @@ def totals_of(current: DataFrame) -> DataFrame:
 
 def read_commitment_totals(spark: SparkSession, root: str) -> DataFrame:
     """Totals per code over the newest version of every project kept under ``root``."""
-    current = read_versions(VersionedTable(spark, f"{root}/current"), "id", proj.LOAD_TIME, CURRENT_AMOUNTS_SCHEMA)
-    return totals_of(current)
+    amounts = spark.read.schema(CURRENT_AMOUNTS_SCHEMA).parquet(f"{root}/current")
+    return totals_of(latest_per_key(amounts, "id", proj.LOAD_TIME))
 
 
 def start_commitment_totals(
@@ -170,23 +159,15 @@ def start_commitment_totals(
     checkpoint: str,
     files_per_batch: int | None = None,
     trigger: dict | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep ``<root>/current`` (code and amount of every project version, merged on
-    read to the newest per project) up to date; ``read_commitment_totals`` gives the
-    totals per code over it.
+    """Keep ``<root>/current`` (code and amount of every project version) up to date;
+    ``read_commitment_totals`` gives the totals per code over the newest of each project.
 
     A newer version replaces the older one's amount; an older late row changes
     nothing. Each batch only appends its own rows.
     """
-    s = Sources(spark, source_dir)
-    current_t = VersionedTable(spark, f"{root}/current")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if _once(current_t, batch_id):
-            append_versions(current_t, current_amounts(s, batch), "id", proj.LOAD_TIME, CURRENT_AMOUNTS_SCHEMA, batch_id, compact_every)
-
-    return _start(project_stream(spark, stream_dir, files_per_batch), checkpoint, handle, trigger, "commitment_totals")
+    amounts = current_amounts(Sources(spark, source_dir), project_stream(spark, stream_dir, files_per_batch))
+    return _append(amounts, f"{root}/current", checkpoint, trigger, "commitment_totals")
 
 
 # ---------------------------------------------------------------------------
@@ -202,15 +183,7 @@ def start_projects_quarantine(
     v = proj.validated(project_stream(spark, stream_dir, files_per_batch))
     out = []
     for name, cond in (("typed", F.col("reason").isNull()), ("quarantine", F.col("reason").isNotNull())):
-        w = (
-            v.where(cond)
-            .writeStream.queryName(f"projects_{name}")
-            .format("parquet")
-            .option("checkpointLocation", f"{checkpoint_root}/{name}")
-            .option("path", f"{root}/{name}")
-            .trigger(**(trigger or {"availableNow": True}))
-        )
-        out.append(w.start())
+        out.append(_append(v.where(cond), f"{root}/{name}", f"{checkpoint_root}/{name}", trigger, f"projects_{name}"))
     return out
 
 
@@ -221,7 +194,7 @@ def start_projects_quarantine(
 
 def read_feature_target(spark: SparkSession, target_root: str) -> DataFrame:
     """The feature target kept by ``start_feature_upsert``: newest row per project id."""
-    return jobs.read_target(VersionedTable(spark, target_root))
+    return jobs.read_target(spark, target_root)
 
 
 def start_feature_upsert(
@@ -232,24 +205,20 @@ def start_feature_upsert(
     checkpoint: str,
     files_per_batch: int | None = None,
     trigger: dict | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Upsert the feature rows of every batch into the typed target.
 
-    A batch appends only its new and changed rows, and ``read_feature_target`` gives the newest
-    row per project id, so an older row arriving later never replaces a newer one. The
-    indicators do not change while the stream runs, so they are written once, one row per
+    An older row arriving later never replaces a newer one, and project ids keep their surrogate
+    ids. The indicators do not change while the stream runs, so they are written once, one row per
     country, next to the target, and each batch joins that stored copy.
     """
     s = Sources(spark, source_dir)
-    target = VersionedTable(spark, target_root)
-    series_t = VersionedTable(spark, f"{target_root.rstrip('/')}_series")
-    if not series_t.exists():
-        series_t.replace(feat.panel_series(s))
-    series = series_t.read()
+    series_root = f"{target_root.rstrip('/')}_series"
+    if newest_snapshot(spark, series_root) is None:
+        write_snapshot(feat.panel_series(s), series_root)
+    series = read_snapshot(spark, series_root)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if _once(target, batch_id):
-            jobs.upsert_features(s, target, batch, batch_id, series, compact_every)
+    def write(batch: DataFrame, label: str) -> None:
+        jobs.upsert_features(s, target_root, batch, series, label)
 
-    return _start(project_stream(spark, stream_dir, files_per_batch), checkpoint, handle, trigger, "feature_upsert")
+    return _each_batch(project_stream(spark, stream_dir, files_per_batch), target_root, checkpoint, write, trigger, "feature_upsert")

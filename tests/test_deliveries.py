@@ -13,8 +13,8 @@ from tessera.plans.deliveries import merge_delivery, merge_project_delivery, mon
 from tessera.plans.jobs import TARGET_SCHEMA, feature_etl_upsert, read_target
 from tessera.plans.projects import project_history
 from tessera.plans.suggestions import suggest_codes
+from tessera.sources.snapshots import read_snapshot
 from tessera.sources.tables import PROJECTS_SCHEMA, read_table
-from tessera.sources.versioned import VersionedTable
 
 
 def day(n):
@@ -65,16 +65,16 @@ def test_delivery_states(spark):
 def test_delivery_tables(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "odd")
     result = merge_project_delivery(spark, folder, f"{scratch}/delivery")
-    bad = VersionedTable(spark, f"{scratch}/delivery/quarantine").read()
+    bad = spark.read.parquet(f"{scratch}/delivery/quarantine")
     delivery = read_table(spark, folder, "projects_delivery")
     assert bad.columns == [*delivery.columns, "reason"] and bad.count() > 0
     assert bad.drop("reason").exceptAll(delivery).isEmpty()
-    assert VersionedTable(spark, f"{scratch}/delivery/current").read().count() == result.count()
+    assert read_snapshot(spark, f"{scratch}/delivery/current").count() == result.count()
 
 
 def test_monthly_loads_keep_their_target(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
-    contents = lambda: {r["project_id_alt"]: r for r in read_target(VersionedTable(spark, f"{scratch}/t")).collect()}
+    contents = lambda: {r["project_id_alt"]: r for r in read_target(spark, f"{scratch}/t").collect()}
     first = monthly_feature_loads(spark, folder, f"{scratch}/t").orderBy("month").collect()
     loaded = contents()
     assert first[-1]["target_rows"] == len(loaded) == sum(r["inserted"] for r in first)

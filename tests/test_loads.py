@@ -8,26 +8,25 @@ import pytest
 from tessera.plans.jobs import append_features, read_target, upsert_features
 from tessera.plans.projects import load_country_lookups
 from tessera.sources.tables import Sources
-from tessera.sources.versioned import VersionedTable
 
 
 def test_append_twice_doubles(spark, data_dir, scratch):
     s = Sources(spark, os.path.join(data_dir, "sf0.001"))
-    target = VersionedTable(spark, f"{scratch}/append")
+    target = f"{scratch}/append"
     first = append_features(s, target)
     n = first.count()
     assert sorted(r["index"] for r in first.select("index").collect()) == list(range(n))
     append_features(s, target)
-    assert target.read().count() == 2 * n
+    assert spark.read.parquet(target).count() == 2 * n
 
 
 def test_upsert_rerun_changes_nothing(spark, data_dir, scratch):
     s = Sources(spark, os.path.join(data_dir, "odd"))
-    target = VersionedTable(spark, f"{scratch}/upsert")
+    target = f"{scratch}/upsert"
     upsert_features(s, target)
-    once = sorted(map(tuple, read_target(target).collect()), key=str)
+    once = sorted(map(tuple, read_target(spark, target).collect()), key=str)
     upsert_features(s, target)
-    twice = sorted(map(tuple, read_target(target).collect()), key=str)
+    twice = sorted(map(tuple, read_target(spark, target).collect()), key=str)
     assert once == twice
     ids = [r[0] for r in once]
     assert len(ids) == len(set(ids)) and min(ids) > 0

@@ -6,6 +6,9 @@ from contextlib import redirect_stdout
 
 from tessera.plans import analysis, features, indicators, projects
 
+# Jobs that compare the spelling of names.
+SPELLING_JOBS = ("suggest_country_overrides",)
+
 
 def _plan(df) -> str:
     buf = io.StringIO()
@@ -50,7 +53,12 @@ def test_no_cross_joins_or_python_in_any_job(spark, data_dir):
         if job.__module__ == sink_jobs.__name__:
             continue  # the sink jobs write while they run; their plans are covered by the jobs they wrap
         text = _plan(job(spark, folder))
-        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        python = ("BatchEvalPython", "ArrowEvalPython")
+        if name in SPELLING_JOBS:
+            # Spark has no function for canonical decomposition; it runs on distinct names, above the aggregation by name.
+            assert text.index("ArrowEvalPython") < text.index("HashAggregate")
+            python = python[:1]
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", *python):
             assert bad not in text, (name, bad)
 
 

@@ -60,18 +60,3 @@ def test_population_stores_give_the_table_back(spark, data_dir, scratch):
     back = read_population_stores(spark, *write_population_stores(wide, scratch))
     assert back.columns == wide.columns and wide.count() > wide.distinct().count()
     assert back.exceptAll(wide).isEmpty() and wide.exceptAll(back).isEmpty()
-
-
-def test_an_unreadable_log_is_no_missing_table(spark, scratch):
-    import os
-
-    import pytest
-
-    from tessera.sources.versioned import VersionedTable
-
-    assert not VersionedTable(spark, f"{scratch}/none").exists()
-    os.makedirs(f"{scratch}/broken/_log")
-    with open(f"{scratch}/broken/_log/part-0.parquet", "w") as f:
-        f.write("made-up text instead of a log")
-    with pytest.raises(Exception):
-        VersionedTable(spark, f"{scratch}/broken").exists()
