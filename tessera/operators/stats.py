@@ -214,6 +214,36 @@ def fit_line(df: DataFrame, x: str, y: str, group_cols: list[str] | None = None,
     )
 
 
+def leave_one_out_lines(df: DataFrame, x: str, y: str, key: str) -> DataFrame:
+    """Each row's least-squares line through all others: adds ``slope`` and ``intercept``.
+
+    Rows without ``x`` or ``y`` are left out; ``key`` is unique. The sums over all rows, less the row's
+    own part, give its line, so one pass serves all. A row that holds nearly all the spread of
+    ``x`` (there is one at most) would leave little but rounding errors, and gets a fit of
+    its own. If the others have fewer than two distinct ``x``, both are null.
+    """
+    known = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    sums = {"n": F.count(F.lit(1)), "lo": F.min(x), "hi": F.max(x)}
+    sums |= {name: getattr(F, f"regr_{name}")(F.col(y), F.col(x)) for name in ("avgx", "avgy", "sxx", "sxy")}
+    t = known.agg(*[c.alias(name) for name, c in sums.items()]).first()
+    if t["n"] < 3 or t["lo"] == t["hi"]:
+        return known.withColumns({c: F.lit(None).cast("double") for c in ("slope", "intercept")})
+    ends = known.agg(F.count_if(F.col(x) == t["lo"]).alias("lo"), F.count_if(F.col(x) == t["hi"]).alias("hi")).first()
+    # The others are all alike if only this row differs from them.
+    alone = [F.col(x) == t[end] for end in ("lo", "hi") if ends[end] == 1 and ends["lo"] + ends["hi"] == t["n"]]
+    defined = ~alone[0] if alone else F.lit(True)
+
+    n, dx, dy = t["n"], F.col(x) - t["avgx"], F.col(y) - t["avgy"]
+    spread = t["sxx"] - dx * dx * (n / (n - 1))
+    slope = (t["sxy"] - dx * dy * (n / (n - 1))) / spread
+    intercept = (t["avgy"] - dy / (n - 1)) - slope * (t["avgx"] - dx / (n - 1))
+    heavy = known.where(defined & (spread < 0.01 * t["sxx"])).select(key).first()
+    if heavy:
+        own, of_own = fit_line(known.where(F.col(key) != heavy[0]), x, y).first(), F.col(key) == heavy[0]
+        slope, intercept = F.when(of_own, own["slope"]).otherwise(slope), F.when(of_own, own["intercept"]).otherwise(intercept)
+    return known.withColumns({"slope": F.when(defined, slope), "intercept": F.when(defined, intercept)})
+
+
 def linspace_rows(df: DataFrame, lo: float, hi: float, n: int, index_col: str = "i", x_col: str = "x") -> DataFrame:
     """Attach ``n`` evenly spaced points from ``lo`` to ``hi`` (both included) to every row.
 

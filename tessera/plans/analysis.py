@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.lookup import broadcast_small, exclude_names
 from tessera.operators.reshape import explode_series, series_frame, year_columns, year_labels
-from tessera.operators.stats import box_summary, fit_line, outside_fences, predict_grid, quartile_fences
+from tessera.operators.stats import box_summary, fit_line, leave_one_out_lines, outside_fences, predict_grid, quartile_fences
 from tessera.sources.tables import Sources
 
 # Year of the single-year analysis.
@@ -86,6 +86,12 @@ def with_outlier_counts(stacked: DataFrame, fences: DataFrame, group_cols: list[
     return fences.join(counts, group_cols, "left").withColumn("outliers", F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint"))
 
 
+def country_influence_2016(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2016 line of GDP on population without each country in turn, and the GDP that it predicts for it."""
+    lines = leave_one_out_lines(cross_section(Sources(spark, source_dir)), "population", "gdp", "countryname")
+    return lines.select("countryname", "gdp", "slope", "intercept", (F.col("intercept") + F.col("slope") * F.col("population")).alias("predicted"))
+
+
 def largest_economy(cs: DataFrame) -> DataFrame:
     """One row: the name with the largest gdp among rows with both values (ties: smallest name)."""
     both = cs.where(F.col("population").isNotNull() & F.col("gdp").isNotNull())

@@ -655,3 +655,65 @@ SUGGEST_COUNTRY_OVERRIDES = _with(
     "CASE WHEN s.name IS NOT NULL THEN 'spelling' WHEN p.name IS NOT NULL THEN 'part' ELSE 'none' END AS match "
     "FROM names n LEFT JOIN spelled s ON n.name = s.name LEFT JOIN parts p ON n.name = p.name",
 )
+
+
+# ---------------------------------------------------------------------------
+# Current projects
+# ---------------------------------------------------------------------------
+
+_CURRENT_CTES = [
+    ("aliases", ALIASES),
+    ("resolved", _LATEST_RESOLVED),
+    ("current", CLEAN.replace("SELECT id,", "SELECT id, regionname, project_name, boardapprovaldate, closingdate,", 1)),
+]
+COMMITMENT_CUBE = _with(
+    _CURRENT_CTES,
+    "SELECT regionname, sector1, year, grouping(regionname) = 1 AS all_regions, grouping(sector1) = 1 AS all_sectors, grouping(year) = 1 AS all_years, "
+    "count(*) AS projects, sum(CAST(coalesce(nullif(replace(totalamt, ',', ''), ''), '0') AS DECIMAL(38, 0))) AS commitment "
+    "FROM current GROUP BY CUBE (regionname, sector1, year) HAVING count(*) > 0",
+)
+LARGEST_PROJECTS_PER_COUNTRY = _with(
+    _CURRENT_CTES + [("sized", "SELECT *, CAST(nullif(replace(totalamt, ',', ''), '') AS BIGINT) AS amount FROM current")],
+    "SELECT countrycode, rank() OVER (PARTITION BY countrycode ORDER BY amount DESC) AS rank, id, project_name, amount "
+    "FROM sized WHERE amount <> 0 QUALIFY rank <= 10",
+)
+CONCURRENT_PROJECTS = _with(
+    _CURRENT_CTES
+    + [
+        (
+            "spans",
+            "SELECT id, countrycode, CAST(nullif(boardapprovaldate, '') AS TIMESTAMPTZ) AS approval, CAST(nullif(closingdate, '') AS TIMESTAMPTZ) AS closing FROM current",
+        )
+    ],
+    "SELECT a.id, a.countrycode, a.approval, count(b.id) AS running FROM spans a LEFT JOIN spans b ON a.countrycode = b.countrycode AND a.id <> b.id "
+    "AND b.approval <= a.approval AND (b.closing IS NULL OR b.closing > a.approval) WHERE a.approval IS NOT NULL GROUP BY ALL",
+)
+COUNTRY_INFLUENCE_2016 = _with(
+    CS_CTES + [("known", "SELECT * FROM cs WHERE population IS NOT NULL AND gdp IS NOT NULL")],
+    "SELECT a.countryname, a.gdp, CASE WHEN count(DISTINCT b.population) > 1 THEN regr_slope(b.gdp, b.population) END AS slope, "
+    "CASE WHEN count(DISTINCT b.population) > 1 THEN regr_intercept(b.gdp, b.population) END AS intercept, "
+    "intercept + slope * a.population AS predicted FROM known a LEFT JOIN known b ON a.countryname <> b.countryname "
+    "GROUP BY a.countryname, a.gdp, a.population",
+)
+DELIVERY_AGAINST_KNOWN_STATE = _with(
+    [
+        ("delivered", "SELECT DISTINCT ON (id, loaded_at) id, loaded_at, status, closingdate, totalamt FROM projects_delivery"),
+        (
+            "known",
+            "SELECT DISTINCT ON (id, loaded_at) id, loaded_at, status, closingdate, totalamt FROM (SELECT 0 AS source, * FROM projects "
+            "UNION ALL BY NAME SELECT 1 AS source, * FROM projects_delivery) ORDER BY id, loaded_at, source",
+        ),
+    ],
+    "SELECT d.*, k.loaded_at AS known_at, k.status AS known_status, k.closingdate AS known_closingdate, k.totalamt AS known_totalamt "
+    "FROM delivered d LEFT JOIN known k ON d.id = k.id AND k.loaded_at < d.loaded_at "
+    "QUALIFY row_number() OVER (PARTITION BY d.id, d.loaded_at ORDER BY k.loaded_at DESC) = 1",
+)
+STREAM_MONTHLY_COMMITMENTS = (
+    "SELECT month, sum(versions) AS versions, count(*) AS projects, sum(amount) AS commitment FROM (SELECT strftime(loaded_at, '%Y-%m') AS month, id, "
+    "count(DISTINCT loaded_at) AS versions, arg_max(CAST(coalesce(nullif(replace(totalamt, ',', ''), ''), '0') AS DECIMAL(38, 0)), loaded_at) AS amount "
+    "FROM projects GROUP BY ALL) GROUP BY month"
+)
+STREAM_PROJECT_CHANGES = (
+    "SELECT id, loaded_at AS changed_at, before AS from_status, status AS to_status FROM (SELECT id, loaded_at, status, "
+    "lag(status) OVER (PARTITION BY id ORDER BY loaded_at) AS before FROM (SELECT DISTINCT id, loaded_at, status FROM projects)) WHERE status <> before"
+)

@@ -1,4 +1,4 @@
-"""Code suggestions for country names that neither the overrides nor the registry resolve."""
+"""Code suggestions for country names that neither the overrides nor the registry resolve, and for misspelt ones."""
 
 from __future__ import annotations
 
@@ -79,3 +79,46 @@ def suggest_country_overrides(spark: SparkSession, source_dir: str) -> DataFrame
     coded = resolve_codes(name_counts(s), "name", s.checked_registry(), s.overrides, s.rows("country_registry"), s.rows("country_overrides"))
     open_names = exclude_names(coded.where("countrycode = ''"), "name", s.non_countries, s.rows("non_countries"))
     return suggest_codes(open_names.select("name", "rows"), s.registry, s.rows("country_registry"))
+
+
+# A misspelt name is at most so many single-character edits away.
+MOST_EDITS = 2
+# Registry columns that hold names; codes are too short to be told from misspelt ones.
+NAME_COLUMNS = ("name", "official_name", "common_name")
+
+
+def match_misspelt(names: DataFrame, registry: DataFrame, registry_rows: int, edits: int = MOST_EDITS) -> DataFrame:
+    """Add to each distinct ``name`` the ``code`` of the nearest registry entry, if only one is nearest.
+
+    ``distance`` is the fewest characters to insert, delete or replace, null above ``edits``; ``entries``
+    counts the codes at that distance. Case, accents and the amount of white space don't count.
+
+    An entry is cut into one part more than there may be edits, so one part stands unchanged in
+    any name near enough, moved by no more than the edits. Names are joined with entries by
+    such parts and lengths, and only these pairs are compared.
+    """
+    parts = edits + 1
+    begin = lambda part: f"(length * ({part}) div {parts})"
+    cut = f"substring(plain, {begin('part')} + moved + 1, {begin('part + 1')} - {begin('part')})"
+    each_part = F.explode(F.sequence(F.lit(0), F.lit(edits))).alias("part")
+
+    entries = registry.select("alpha_3", F.explode(F.array(*NAME_COLUMNS)).alias("entry")).where("entry is not null")
+    entries = entries.select("alpha_3", plain_form("entry").alias("plain")).where("plain <> ''").distinct()
+    entries = entries.select("alpha_3", "plain", F.length("plain").alias("length"), F.lit(0).alias("moved"), each_part)
+    entries = entries.select("alpha_3", F.col("plain").alias("entry"), "length", "part", F.expr(cut).alias("text"))
+
+    plain = names.withColumn("plain", plain_form("name"))
+    own = F.length("plain")
+    tried = plain.select("plain").where("plain <> ''").distinct()
+    tried = tried.select("plain", F.explode(F.sequence(F.greatest(F.lit(1), own - edits), own + edits)).alias("length"))
+    tried = tried.select("*", each_part).select("*", F.explode(F.sequence(F.lit(-edits), F.lit(edits))).alias("moved"))
+    inside = f"{begin('part')} + moved >= 0 and {begin('part + 1')} + moved <= length(plain)"
+    tried = tried.where(inside).select("plain", "length", "part", F.expr(cut).alias("text")).distinct()
+
+    near = tried.join(broadcast_small(entries, row_bound=registry_rows * len(NAME_COLUMNS) * parts), ["length", "part", "text"])
+    near = near.select("plain", "alpha_3", "entry").distinct().withColumn("distance", F.levenshtein("plain", "entry", edits)).where("distance >= 0")
+    by_distance = near.groupBy("plain", "distance").agg(F.count_distinct("alpha_3").alias("entries"), F.min("alpha_3").alias("code"))
+    nearest = by_distance.groupBy("plain").agg(F.min(F.struct("distance", "entries", "code")).alias("best"))
+    code = F.when(F.col("best.entries") == 1, F.col("best.code"))
+    found = plain.join(nearest, "plain", "left")
+    return found.select(*names.columns, code.alias("code"), "best.distance", F.coalesce("best.entries", F.lit(0)).cast("long").alias("entries"))

@@ -57,6 +57,18 @@ def is_written(spark: SparkSession, root: str, label: str) -> bool:
     return any(done and name.split("-")[1] == label for name, done in _folders(spark, root))
 
 
+def write_once(df: DataFrame, root: str, label: str) -> None:
+    """Write the rows of a run, unless one with this label has completed."""
+    if not is_written(df.sparkSession, root, label):
+        write_snapshot(df, root, label)
+
+
+def read_all_runs(spark: SparkSession, root: str, schema: StructType | str, besides: str | None = None) -> DataFrame:
+    """The rows of all completed runs together, for tables to which each run adds its own; one label may be left out."""
+    paths = [f"{root}/{name}" for name, done in _folders(spark, root) if done and name.split("-")[1] != besides]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per key: the one with the greatest ``order_col`` (any among ties)."""
     w = Window.partitionBy(key).orderBy(F.col(order_col).desc())

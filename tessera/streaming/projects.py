@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from tessera.functions.text import first_token, parse_amount
 from tessera.operators.lookup import lookup_join, registry_code
 from tessera.plans import features as feat, jobs, projects as proj
-from tessera.sources.snapshots import is_written, latest_per_key, newest_snapshot, read_snapshot, write_snapshot
+from tessera.sources.snapshots import is_written, latest_per_key, newest_snapshot, read_snapshot, write_once, write_snapshot
 from tessera.sources.tables import PROJECTS_SCHEMA, Sources
 
 
@@ -32,21 +32,19 @@ def project_stream(spark: SparkSession, stream_dir: str, files_per_batch: int |
     return reader.parquet(stream_dir)
 
 
-def _append(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+def start_append(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
     """Add the rows to a folder of parquet files, each once."""
     writer = stream.writeStream.queryName(name).format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _each_batch(
-    stream: DataFrame, root: str, checkpoint: str, write: Callable[[DataFrame, str], None], trigger: dict | None, name: str, mode: str = "append"
+def start_batches(
+    stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, str], None], trigger: dict | None, name: str, mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``write`` with every batch and its label, unless the table at ``root`` already has that batch."""
+    """Call ``write`` with every batch and its label, which stays the same if the batch is handed over again."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"{crc32(checkpoint.encode()):08x}.{batch_id}"
-        if not is_written(batch.sparkSession, root, label):
-            write(batch, label)
+        write(batch, f"{crc32(checkpoint.encode()):08x}.{batch_id}")
 
     writer = stream.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -75,7 +73,7 @@ def start_latest_projects(
     Each batch appends its rows; readers take the newest row per id over everything appended, so
     late old rows and redelivered rows change nothing.
     """
-    return _append(project_stream(spark, stream_dir, files_per_batch), target_root, checkpoint, trigger, "latest_projects")
+    return start_append(project_stream(spark, stream_dir, files_per_batch), target_root, checkpoint, trigger, "latest_projects")
 
 
 # ---------------------------------------------------------------------------
@@ -103,9 +101,9 @@ def start_unresolved_names(
 
     def write(batch: DataFrame, label: str) -> None:
         coded = registry_code(batch, "name", s.registry, s.rows("country_registry"))
-        write_snapshot(coded.where(F.col("registry_code").isNull()).select("name", F.col("rows").cast("bigint")), target_root, label)
+        write_once(coded.where(F.col("registry_code").isNull()).select("name", F.col("rows").cast("bigint")), target_root, label)
 
-    return _each_batch(counts, target_root, checkpoint, write, trigger, "unresolved_names", "complete")
+    return start_batches(counts, checkpoint, write, trigger, "unresolved_names", "complete")
 
 
 # ---------------------------------------------------------------------------
@@ -167,7 +165,7 @@ def start_commitment_totals(
     nothing. Each batch only appends its own rows.
     """
     amounts = current_amounts(Sources(spark, source_dir), project_stream(spark, stream_dir, files_per_batch))
-    return _append(amounts, f"{root}/current", checkpoint, trigger, "commitment_totals")
+    return start_append(amounts, f"{root}/current", checkpoint, trigger, "commitment_totals")
 
 
 # ---------------------------------------------------------------------------
@@ -183,7 +181,7 @@ def start_projects_quarantine(
     v = proj.validated(project_stream(spark, stream_dir, files_per_batch))
     out = []
     for name, cond in (("typed", F.col("reason").isNull()), ("quarantine", F.col("reason").isNotNull())):
-        out.append(_append(v.where(cond), f"{root}/{name}", f"{checkpoint_root}/{name}", trigger, f"projects_{name}"))
+        out.append(start_append(v.where(cond), f"{root}/{name}", f"{checkpoint_root}/{name}", trigger, f"projects_{name}"))
     return out
 
 
@@ -219,6 +217,7 @@ def start_feature_upsert(
     series = read_snapshot(spark, series_root)
 
     def write(batch: DataFrame, label: str) -> None:
-        jobs.upsert_features(s, target_root, batch, series, label)
+        if not is_written(batch.sparkSession, target_root, label):
+            jobs.upsert_features(s, target_root, batch, series, label)
 
-    return _each_batch(project_stream(spark, stream_dir, files_per_batch), target_root, checkpoint, write, trigger, "feature_upsert")
+    return start_batches(project_stream(spark, stream_dir, files_per_batch), checkpoint, write, trigger, "feature_upsert")
