@@ -25,6 +25,8 @@ TEMPLATES = {
     "All rights reserved": "all-rights-reserved",
 }
 CONTAINMENT = 0.8
+# Words of a text that are looked at together, beside their neighbours.
+STRETCH = 64
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -52,6 +54,47 @@ def _having_any(text: Column, tokens: set[str]) -> Column:
     return text.rlike("(?i)" + "|".join(sorted(map(re.escape, tokens)))) if tokens else F.lit(False)
 
 
+def _stretches(text: Column, reach: int) -> Column:
+    """The words of a text in stretches, each with ``reach`` more words on both sides.
+
+    So a word is only ever held with its neighbours, however long the text is.
+    """
+    whole = F.transform(F.array(words_of(text)), lambda w: F.struct(w.alias("words"), F.size(w).alias("n")))
+
+    def cut(text: Column) -> Column:
+        begins = F.when(text["n"] > 0, F.sequence(F.lit(0), text["n"] - 1, F.lit(STRETCH))).otherwise(F.array().cast("array<int>"))
+        first = lambda at: F.greatest(F.lit(0), at - reach)
+        size = lambda at: at - first(at) + STRETCH + reach
+        return F.transform(
+            begins, lambda at: F.struct(at.alias("begin"), first(at).alias("first"), F.slice(text["words"], first(at) + 1, size(at)).alias("words"))
+        )
+
+    return F.flatten(F.transform(whole, cut))
+
+
+def candidate_blocks(places: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Blocks of words around a template's rare words, and what speaks against comparing each.
+
+    ``places`` has ``doc_id``, the ``token`` at the place ``at`` and the ``words`` around it. A block begins
+    with a template word, since one that doesn't holds no more than the next. ``repeated``: an
+    earlier rare word has the same block. ``too_short``: the text ends before enough words.
+    ``too_late``: up to the rare word it has so few template words that those after it can't
+    make up for them.
+    """
+    begins = F.sequence(F.greatest(F.lit(0), F.col("at") - F.col("width") + 1), F.col("at"))
+    begins = F.filter(begins, lambda i: F.array_contains("tokens", F.get("words", i)))
+    blocks = places.join(prefixes, "token").withColumn("begins", begins)
+    blocks = blocks.select(*places.columns, "tokens", "rare", "width", "least", "label", F.size("begins").alias("n"), F.posexplode("begins").alias("nth", "start"))
+    before, left = F.col("at") - F.col("start"), F.size("words") - F.col("at")
+    after = F.least(left, F.col("width") - before) - 1
+    return blocks.select(
+        "*",
+        F.arrays_overlap(F.slice("words", F.col("start") + 1, before), "rare").alias("repeated"),
+        (F.size("words") - F.col("start") < F.col("least")).alias("too_short"),
+        (F.col("n") - F.col("nth") + after < F.col("least")).alias("too_late"),
+    )
+
+
 def find_licenses(
     docs: DataFrame,
     phrases: dict[str, str] = PHRASES,
@@ -63,9 +106,10 @@ def find_licenses(
     A block is any run of as many words as the template has; it matches if it holds at least
     the share ``containment`` of the template's different words. All template words are ordered by
     their frequency in the corpus. A match must then hold one of the template's first
-    (rarest) words, so only places of these are joined with the templates (prefix filter);
-    blocks too short to hold enough words are out (length filter), as are those whose
-    word comes too late in the order to leave enough others (positional filter).
+    (rarest) words, so only places of these are joined with the templates (prefix filter).
+    Of the blocks around them those are compared that are long enough (length filter) and
+    have their first rare word early enough (positional filter); see ``candidate_blocks``.
+    Long texts are cut into overlapping stretches, so the work grows with the number of words.
 
     Returns per document: ``doc_id``, ``n_words``, ``n_base`` (places of a phrase), ``first_word`` and ``last_word``
     (the first and last such place, in words from 0, else null), ``base_labels``, ``labels`` (also those of
@@ -81,15 +125,20 @@ def find_licenses(
     for i, (wording, label) in enumerate(wordings):
         tokens = sorted(set(wording), key=rank.get)
         least = math.ceil(containment * len(tokens) - 1e-9)
-        prefixes += [(token, i, place, tokens, len(wording), least, label) for place, token in enumerate(tokens[: len(tokens) - least + 1])]
+        rare = tokens[: len(tokens) - least + 1]
+        prefixes += [(token, tokens, rare, len(wording), least, label) for token in rare]
     spark = docs.sparkSession
     # As many rows as the templates have prefix words.
-    joined = F.broadcast(spark.createDataFrame(prefixes, "token string, template int, place int, tokens array<string>, width int, least int, label string"))
+    joined = F.broadcast(spark.createDataFrame(prefixes, "token string, tokens array<string>, rare array<string>, width int, least int, label string"))
 
     text = text_or_empty()
     wanted = {p[-1] for p in phrase_words} | {p[0] for p in prefixes}
-    hits = docs.where(_having_any(text, wanted)).select("doc_id", words_of(text).alias("words"))
-    places = hits.select("doc_id", "words", F.posexplode("words").alias("at", "token")).where(F.col("token").isin(sorted(wanted)))
+    reach = max([len(p) for p in phrase_words] + [len(wording) for wording, _ in wordings], default=1)
+    hits = docs.where(_having_any(text, wanted)).select("doc_id", F.inline(_stretches(text, reach)))
+    places = hits.select("*", F.posexplode("words").alias("at", "token")).where(F.col("token").isin(sorted(wanted)))
+    # Neighbours belong to another stretch.
+    own = (F.col("first") + F.col("at") >= F.col("begin")) & (F.col("first") + F.col("at") < F.col("begin") + STRETCH)
+    places = places.where(own).drop("begin")
 
     # Phrases end at their last word.
     base = []
@@ -98,20 +147,15 @@ def find_licenses(
         same = (F.col("token") == words[-1]) & (start >= 0)
         for i, word in enumerate(words[:-1]):
             same = same & (F.get("words", start + i) == word)
-        base.append(F.when(same, F.struct(start.cast("long").alias("start"), F.lit(label).alias("label"))))
+        base.append(F.when(same, F.struct((F.col("first") + start).cast("long").alias("start"), F.lit(label).alias("label"))))
     named = places.select("doc_id", F.explode(F.array_compact(F.array(*base))).alias("b")).select(
         "doc_id", "b.start", "b.label", F.lit(1.0).alias("score"), F.lit(True).alias("base")
     )
 
-    size = F.size("tokens")
-    candidates = places.join(joined, "token").where((size - F.col("place") >= F.col("least")) & (F.size("words") >= F.col("least")))
-    blocks = candidates.select(
-        "doc_id", "words", "tokens", "width", "least", "label",
-        F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - F.col("width") + 1), F.col("at"))).alias("start"),
-    )
+    blocks = candidate_blocks(places, joined).where("not (repeated or too_short or too_late)")
     held = F.size(F.array_intersect(F.slice("words", F.col("start") + 1, F.col("width")), "tokens"))
     matched = blocks.withColumn("held", held).where(F.col("held") >= F.col("least")).select(
-        "doc_id", F.col("start").cast("long"), "label", (F.col("held") / size).alias("score"), F.lit(False).alias("base")
+        "doc_id", (F.col("first") + F.col("start")).cast("long").alias("start"), "label", (F.col("held") / F.size("tokens")).alias("score"), F.lit(False).alias("base")
     )
 
     joined_labels = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")

@@ -3,7 +3,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from tessera.llm.licenses import CONTAINMENT, PHRASES, TEMPLATES, find_licenses
+from tessera.llm import licenses
+from tessera.llm.licenses import CONTAINMENT, PHRASES, STRETCH, TEMPLATES, find_licenses
 
 
 def words_of(text):
@@ -49,5 +50,32 @@ def test_wording_that_repeats_words_is_found_with_changes(documents):
     assert [(r["labels"], round(r["score"], 9)) for r in got] == [("gpl", round(14 / 17, 9))] * 2
 
 
+def test_a_very_long_text_of_template_words(documents):
+    rng = random.Random(2)
+    words = sorted({w for t in TEMPLATES for w in words_of(t)} - {"mit", "apache", "public"})
+    text = " ".join(rng.choice(words) for _ in range(1_000_000))
+    got = find_licenses(documents({1: f"{text} MIT License"})).first()
+    assert (got["n_words"], got["n_base"], got["first_word"]) == (1_000_002, 1, 1_000_000)
+
+
+def test_notices_across_the_ends_of_stretches(documents):
+    notice = "this work is licensed under a creative commons attribution"
+    rows = {i: " ".join(["x"] * (STRETCH - 9 + i) + [notice, "mit license"]) for i in range(12)}
+    got = {r[0]: (*r[1:7], round(r[7], 9)) for r in find_licenses(documents(rows)).collect()}
+    assert got == {i: brute(t) for i, t in rows.items()}
+
+
+def test_every_filter_removes_blocks(documents, monkeypatch):
+    seen = []
+    blocks = licenses.candidate_blocks
+    monkeypatch.setattr(licenses, "candidate_blocks", lambda *a: seen.append(blocks(*a)) or seen[-1])
+    rng = random.Random(6)
+    words = [w for t in TEMPLATES for w in words_of(t)]
+    find_licenses(documents({i: " ".join(rng.choice(words) for _ in range(40)) for i in range(50)}))
+    counts = seen[0].agg(*[F.count_if(c).alias(c) for c in ("repeated", "too_short", "too_late")], F.count("*").alias("n")).first()
+    assert 0 < min(counts["repeated"], counts["too_short"], counts["too_late"]) and counts["repeated"] < counts["n"]
+    assert seen[0].where("too_late and not too_short").count() > 0
+
+
 def test_nothing_to_scan(documents):
     assert find_licenses(documents([])).collect() == []
