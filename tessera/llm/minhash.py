@@ -63,9 +63,9 @@ def fingerprint(values: np.ndarray) -> bytes:
     return (values & np.uint32(0xFF)).astype(np.uint8).tobytes()
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """The share of equal values in two signatures, which estimates the Jaccard similarity."""
-    return float(np.count_nonzero(a == b)) / len(a)
+def likeness(a: bytes, b: bytes) -> float:
+    """The share of equal bytes in two fingerprints, which estimates the Jaccard similarity."""
+    return float(np.count_nonzero(np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8))) / len(a)
 
 
 def band_keys(values: np.ndarray) -> np.ndarray:
@@ -123,25 +123,26 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
             out = []
             for doc_id, text, guest in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 own = signature(text)
+                own_print = fingerprint(own)
                 if last:
-                    last_id, last_text, last_own = last
+                    last_id, last_text, last_own, last_print = last
                     changed = edited(last_text, text)
-                    other = signature(changed)
+                    other_print = fingerprint(signature(changed))
                     found = np.unique(shingles(last_text))
                     out.append(
                         {
                             "doc_id": last_id,
                             "n_chars": len(last_text),
                             "edited_sha256": sha256(changed.encode("utf-8", "replace")).hexdigest(),
-                            "fingerprint": fingerprint(last_own),
-                            "edited_fingerprint": fingerprint(other),
-                            "near_edited": likeness(last_own, other),
-                            "near_next": likeness(last_own, own),
+                            "fingerprint": last_print,
+                            "edited_fingerprint": other_print,
+                            "near_edited": likeness(last_print, other_print),
+                            "near_next": likeness(last_print, own_print),
                             "bands": band_keys(last_own).tolist(),
                             "shingle_set": int(np.bitwise_xor.reduce(found * _WORD_FACTORS[0] ^ (found >> np.uint64(17))).view(np.int64)),
                         }
                     )
-                last = None if guest else (doc_id, text, own)
+                last = None if guest else (doc_id, text, own, own_print)
             if out:
                 yield pa.RecordBatch.from_pylist(out, schema=_COMPARED_ARROW)
 

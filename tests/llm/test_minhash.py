@@ -38,6 +38,9 @@ def test_edited_texts_and_likeness(documents, rows):
         changed = text[: len(text) - len(text) // 3] + after[: len(text) // 3]
         assert got[i]["edited_sha256"] == sha256(changed.encode()).hexdigest()
         assert got[i]["n_chars"] == len(text)
+        alike = lambda a, b: sum(x == y for x, y in zip(a, b)) / len(a)
+        assert got[i]["near_edited"] == alike(got[i]["fingerprint"], got[i]["edited_fingerprint"])
+        assert got[i]["near_next"] == alike(got[i]["fingerprint"], got[following]["fingerprint"])
         if text and changed:
             assert got[i]["near_edited"] == pytest.approx(jaccard(text, changed), abs=0.2)
         if text and after:
