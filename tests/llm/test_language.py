@@ -47,3 +47,23 @@ def test_no_labels_no_language(documents):
 def test_filters_hold_every_ngram_of_their_language(filters):
     masks = np.concatenate([filters.containing(g, 0) for g in ngrams("komita mikota")])
     assert all(m >> filters.languages.index("aa") & 1 for m in masks.tolist())
+
+
+def test_filters_answer_like_exact_sets(documents):
+    """Without false positives the filters would count what plain sets of each language's n-grams hold."""
+    rng = random.Random(12)
+    rows = {i: list(SYLLABLES)[i % 3] for i in range(240)}
+    texts = {i: made_up(rng, SYLLABLES[lang], 40) for i, lang in rows.items()}
+    filters = fit_filters(documents(texts, rows))
+    grams = lambda text: [g for block in ngrams(text) for g in block.tolist()]
+    rates = {lang: {} for lang in SYLLABLES}
+    for i, lang in rows.items():
+        for g in set(grams(texts[i])):
+            rates[lang][g] = rates[lang].get(g, 0) + 1 / 80
+    most = {g: max(r.get(g, 0) for r in rates.values()) for r in rates.values() for g in r}
+    own = {lang: {g for g, share in r.items() if share >= 0.1 * most[g] - 1e-12} for lang, r in rates.items()}
+    for _ in range(60):
+        text = made_up(rng, SYLLABLES[rng.choice(list(SYLLABLES))], 15)
+        held = {lang: sum(g in own[lang] for g in grams(text)) / len(grams(text)) for lang in own}
+        lang, score = filters.predict(text)
+        assert held[lang] >= max(held.values()) - 0.01 and abs(score - held[lang]) < 0.01

@@ -1,4 +1,6 @@
+import math
 import random
+import re
 
 import pytest
 
@@ -50,3 +52,28 @@ def test_rules_are_the_paths_of_a_tree():
         ]
     )
     assert tree_rules(tree) == ["f1 <= 0.5D", "f1 <= 0.5D AND f0 <= 2.0D", "f1 <= 0.5D AND f0 > 2.0D", "f1 > 0.5D"]
+
+
+def plain_statistics(text):
+    """The statistics of ``quality.statistics``, from plain Python."""
+    chars, words, lines = max(1, len(text)), re.split(r"[ \t\n\r\f\v]+", text), text.split("\n")
+    share = lambda keep: sum(map(keep, text)) / chars
+    return [
+        math.log10(len(text) + 1), share(str.isalpha), share(str.isupper), share(str.isnumeric),
+        len(set(words)) / len(words) if text else 0.0, len(set(lines)) / len(lines) if text else 0.0, len(text) / len(words),
+    ]
+
+
+def test_scores_equal_rules_in_plain_python(documents, model):
+    rng = random.Random(21)
+    texts = {i: made_up(rng, i % 2) for i in range(100)} | {200: "", 201: "A 1\nA 1\n\nß"}
+    scores = {r["doc_id"]: r["score"] for r in score_quality(documents(texts), model).collect()}
+    for i, text in texts.items():
+        values = {f"f{n}": v for n, v in enumerate(plain_statistics(text))}
+        holds = lambda rule: eval(re.sub(r"(?<=[\d.])D\b", "", rule).replace("AND", "and"), {}, values)
+        logit = model.intercept + sum(w for rule, w in model.rules.items() if holds(rule))
+        assert abs(scores[i] - 1 / (1 + math.exp(-logit))) < 1e-9
+
+
+def test_an_empty_table_has_no_scores(documents, model):
+    assert score_quality(documents([]), model).collect() == []

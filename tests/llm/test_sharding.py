@@ -3,6 +3,24 @@ from pyspark.sql import functions as F
 from tessera.llm.sharding import shard_documents
 
 
+def split(hashes, limit, bits=""):
+    """Shards by splitting one set of (64 hash bits, size, id) at a time, until each fits."""
+    if sum(size for _, size, _ in hashes) <= limit or len({h for h, _, _ in hashes}) == 1:
+        return {i: bits for _, _, i in hashes}
+    halves = [[x for x in hashes if x[0][len(bits)] == bit] for bit in "01"]
+    return {k: v for bit, half in zip("01", halves) if half for k, v in split(half, limit, bits + bit).items()}
+
+
+def test_shards_equal_a_recursive_split(documents):
+    docs = documents({i: "é" * (i * 53 % 700) for i in range(300)})
+    rows = docs.select("doc_id", F.octet_length("text"), F.lpad(F.bin(F.xxhash64("doc_id")), 64, "0")).collect()
+    got = shard_documents(docs, limit=5000)
+    assert {r["doc_id"]: r["shard"] for r in got.collect()} == split([(r[2], r[1], r[0]) for r in rows], 5000)
+    # One shard for each partition.
+    held = got.select("shard", F.spark_partition_id().alias("p")).distinct().collect()
+    assert len({r["p"] for r in held}) == len(held) == len({r["shard"] for r in held})
+
+
 def test_shards_fit_keep_all_rows_and_split_only_where_needed(documents):
     rows = {i: "x" * (i * 37 % 900) for i in range(400)} | {1000: "y" * 5000, 1001: None}
     docs = documents(rows).withColumn("Shard", F.lit("old")).withColumn("cell", F.lit(1))
