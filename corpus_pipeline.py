@@ -15,6 +15,9 @@ from tessera.llm.common import read_documents, store
 from tessera.llm.jobs import WORD_VOCABULARY, vocabulary
 from tessera.operators.lookup import broadcast_small
 
+# Passages of this many bytes are cut if they occur again: some thirty words, so that none of fifty escapes.
+PASSAGE_BYTES = 200
+
 
 def _shared_ids(docs: DataFrame) -> DataFrame:
     """The ids that several rows have, and null if any row has no id."""
@@ -81,7 +84,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
     A character that a cut goes through is lost. Documents stay even if nothing is left.
     """
     rows = _with_row_ids(docs)
-    kept = repeats.remove_repeats(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    kept = repeats.remove_repeats(rows.select(F.col("row_id").alias("doc_id"), "text"), PASSAGE_BYTES)
     kept = kept.select(F.col("doc_id").alias("row_id"), F.expr("try_validate_utf8(cast(kept as string))").alias("whole"), "kept")
     text = F.coalesce("whole", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
     cut = kept.select("row_id", text.alias("text"))
