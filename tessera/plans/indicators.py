@@ -7,7 +7,7 @@ years carried as one array; the rows are exploded to one row per year only at th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.impute import carry_fill, mean_fill
@@ -272,3 +272,26 @@ def population_shard_coverage(spark: SparkSession, source_dir: str) -> DataFrame
         "in_third",
         lost.cast("int").alias("lost_years"),
     )
+
+
+def imputation_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each way of filling gaps is from the truth: every known value is hidden once and filled in.
+
+    ``carried`` takes the latest earlier value, else the earliest later one; ``mean`` that of all others.
+    ``error`` is the mean relative difference, so zeros are not hidden, nor are values that stand alone.
+    """
+    s = Sources(spark, source_dir)
+    long = exclude_names(indicator_long(spark, source_dir).where("value is not null"), "countryname", s.non_countries, s.rows("non_countries"))
+    whole = Window.partitionBy("indicator", "countryname", "countrycode")
+    in_order = whole.orderBy("year")
+    others = F.count("value").over(whole) - 1
+    filled = long.select(
+        "indicator",
+        "value",
+        F.coalesce(F.lag("value").over(in_order), F.lead("value").over(in_order)).alias("carried"),
+        F.when(others > 0, (F.sum("value").over(whole) - F.col("value")) / others).alias("mean"),
+    ).where("value <> 0 and carried is not null")
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("value")) / F.abs(F.col("value"))).alias(c)
+    sums = filled.groupBy("indicator").agg(F.count("value").alias("hidden"), error("carried"), error("mean"))
+    methods = F.array(*[F.struct(F.lit(m).alias("method"), "hidden", F.col(m).alias("error")) for m in ("carried", "mean")])
+    return sums.select("indicator", F.inline(methods))

@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tessera.functions.dates import date_parts, parse_timestamp
+from tessera.functions.text import parse_amount
 from tessera.operators.ordering import row_index
 from tessera.operators.reshape import WIDE_KEYS, split_years, stitch_shards, year_columns
 from tessera.plans import features as feat, projects as proj
@@ -27,7 +28,7 @@ from tessera.plans.profiling import sparse_columns
 from tessera.session import ensure_checkpoint_dir, run_dir
 from tessera.sources.files import read_csv, read_json_records, write_csv, write_json_records
 from tessera.sources.tables import Sources
-from tessera.sources.snapshots import read_snapshot, upsert, write_snapshot
+from tessera.sources.snapshots import newest_snapshot, read_snapshot, upsert, write_snapshot
 
 FEATURE_SCHEMA = StructType(
     [
@@ -64,6 +65,8 @@ TARGET_SCHEMA = StructType(
     ]
 )
 TARGET_COLUMNS = [f.name for f in TARGET_SCHEMA.fields if not f.name.startswith("_")]
+# What the target can be extended by.
+EXTENSION = [StructField("rural_share", DoubleType()), StructField("power_access", DoubleType()), StructField("amount", LongType())]
 # Extraction time that splits the incremental load into two runs.
 INCREMENTAL_CUTOFF = dt.datetime(2019, 7, 1)
 # Year ranges of the three population stores.
@@ -165,6 +168,31 @@ def incremental_feature_upsert(spark: SparkSession, source_dir: str, target_dir:
     return read_target(spark, target_dir)
 
 
+def extended_target_rows(s: Sources) -> DataFrame:
+    """Rows of the extended target: one per project, from its latest extraction and the first matching country by name."""
+    series = feat.panel_series(s, {"rural_share": s.rural_share_wide, "power_access": s.power_access_wide})
+    joined = feat.attach_panel(s, proj.clean(s, s.projects, keep=[proj.LOAD_TIME]), series)
+    first = Window.partitionBy("id").orderBy(F.desc(proj.LOAD_TIME), F.col("countryname").asc_nulls_last())
+    latest = joined.withColumn("_rn", F.row_number().over(first)).where("_rn = 1")
+    return latest.withColumn("amount", parse_amount("totalamt")).withColumnsRenamed({"id": "project_id_alt", proj.LOAD_TIME: "_loaded_at"})
+
+
+def extend_feature_target(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Extend the feature target by rural share, power access and a numeric amount; returns it.
+
+    Its projects keep their surrogate ids and get the new columns too, whether or not a later
+    extraction mentions them. Without a target yet, one is first made from the extractions
+    before the cutoff. The wider table becomes visible in one step.
+    """
+    s = Sources(spark, source_dir)
+    target_dir = target_dir or run_dir(spark, "extended_features")
+    if newest_snapshot(spark, target_dir) is None:
+        upsert_features(s, target_dir, s.projects.where(F.col(proj.LOAD_TIME) < F.lit(INCREMENTAL_CUTOFF).cast("timestamp_ntz")))
+    wider = StructType([*TARGET_SCHEMA.fields, *EXTENSION])
+    upsert(extended_target_rows(s), target_dir, "project_id_alt", "_loaded_at", wider, refresh=True)
+    return read_snapshot(spark, target_dir, wider).select(*TARGET_COLUMNS, *[f.name for f in EXTENSION])
+
+
 def replace_panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace a table with the country-year panel in one step; returns its contents."""
     target_dir = run_dir(spark, "panel_table")

@@ -717,3 +717,36 @@ STREAM_PROJECT_CHANGES = (
     "SELECT id, loaded_at AS changed_at, before AS from_status, status AS to_status FROM (SELECT id, loaded_at, status, "
     "lag(status) OVER (PARTITION BY id ORDER BY loaded_at) AS before FROM (SELECT DISTINCT id, loaded_at, status FROM projects)) WHERE status <> before"
 )
+IMPUTATION_BACKTEST = _with(
+    [
+        ("long", INDICATOR_LONG),
+        ("known", f"SELECT * FROM long WHERE value IS NOT NULL AND countryname NOT IN {NON_NAMES}"),
+        (
+            "filled",
+            "SELECT indicator, value, coalesce(lag(value) OVER o, lead(value) OVER o) AS carried, (sum(value) OVER w - value) / nullif(count(*) OVER w - 1, 0) AS mean "
+            "FROM known WINDOW o AS (PARTITION BY indicator, countryname, countrycode ORDER BY year), w AS (PARTITION BY indicator, countryname, countrycode)",
+        ),
+        ("hidden", "SELECT * FROM filled WHERE value <> 0 AND carried IS NOT NULL"),
+    ],
+    "SELECT indicator, 'carried' AS method, count(*) AS hidden, avg(abs(carried - value) / abs(value)) AS error FROM hidden GROUP BY indicator "
+    "UNION ALL SELECT indicator, 'mean', count(*), avg(abs(mean - value) / abs(value)) FROM hidden GROUP BY indicator",
+)
+CLOSURE_TRAINING_SNAPSHOTS = _with(
+    [
+        ("span", "SELECT min(loaded_at) AS lo, max(loaded_at) AS hi FROM projects"),
+        (
+            "months",
+            "SELECT CAST(m AS DATE) AS as_of FROM (SELECT unnest(generate_series(date_trunc('month', lo), hi, INTERVAL 1 MONTH)) AS m, lo, hi FROM span) "
+            "WHERE m > lo AND m + INTERVAL 90 DAY <= hi",
+        ),
+        (
+            "known",
+            "SELECT DISTINCT ON (as_of, id) as_of, p.* FROM months JOIN projects p ON p.loaded_at < as_of ORDER BY as_of, id, loaded_at DESC",
+        ),
+        ("aliases", ALIASES),
+        ("resolved", RESOLVED.replace("FROM projects)", "FROM known)")),
+        ("current", CLEAN.replace("SELECT id,", "SELECT as_of, status, id,", 1)),
+    ],
+    "SELECT as_of, id, countrycode, sector1, totalamt, year, year_close, CAST(EXISTS (SELECT 1 FROM projects q WHERE q.id = c.id AND q.status = 'Closed' "
+    "AND q.loaded_at >= as_of AND q.loaded_at < as_of + INTERVAL 90 DAY) AS INTEGER) AS closed FROM current c WHERE status = 'Active'",
+)

@@ -75,12 +75,17 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def upsert(incoming: DataFrame, root: str, key: str, order_col: str, schema: StructType, id_col: str = "id", label: str = "run") -> int:
+def upsert(
+    incoming: DataFrame, root: str, key: str, order_col: str, schema: StructType, id_col: str = "id", label: str = "run", refresh: bool = False
+) -> int:
     """Insert or update one row per key in the table at ``root``; returns how many keys are new.
 
     A stored row gives way only to a newer one (by ``order_col``), so late rows and repeated runs
     change nothing. A stored key keeps its surrogate id; new keys get ids above all others (which
     new key gets which is arbitrary). The incoming rows are computed once.
+
+    With ``refresh`` stored rows also give way to incoming ones of the same time, which fills columns
+    that ``schema`` has and the stored rows lack.
     """
     spark = incoming.sparkSession
     newest = latest_per_key(incoming.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields if f.name != id_col]), key, order_col)
@@ -90,6 +95,8 @@ def upsert(incoming: DataFrame, root: str, key: str, order_col: str, schema: Str
     stored = read_snapshot(spark, root, schema)
     known = stored.select(F.col(key).alias("_key"), F.col(id_col).alias("_id"), F.col(order_col).alias("_seen"))
     later = (F.col(order_col) > F.col("_seen")) | (F.col("_seen").isNull() & F.col(order_col).isNotNull())
+    if refresh:
+        later = later | F.col(order_col).eqNullSafe(F.col("_seen"))
     matched = newest.join(known, F.col(key).eqNullSafe(F.col("_key")), "left").where(F.col("_id").isNull() | later).drop("_key", "_seen")
     matched = matched.checkpoint(eager=True)
     if matched.isEmpty():

@@ -89,3 +89,23 @@ def test_features_from_delivered_files(spark, data_dir, scratch):
     assert sorted(map(tuple, features(delivered).collect()), key=str) == want
     saved = delivered.save(f"{scratch}/saved")
     assert sorted(map(tuple, project_features(spark, saved).collect()), key=str) == want
+
+
+def test_an_extended_target_keeps_its_projects(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from tessera.plans.features import extended_features
+    from tessera.plans.jobs import INCREMENTAL_CUTOFF, extend_feature_target, feature_etl_upsert
+
+    folder, target = os.path.join(data_dir, "odd"), f"{scratch}/target"
+    s = Sources(spark, folder)
+    upsert_features(s, target, s.projects.where(F.col("loaded_at") < F.lit(INCREMENTAL_CUTOFF).cast("timestamp_ntz")))
+    ids = {r["project_id_alt"]: r["id"] for r in read_target(spark, target).collect()}
+    extended = extend_feature_target(spark, folder, target)
+    rows = {r["project_id_alt"]: r for r in extended.collect()}
+    assert len(rows) == len({r["id"] for r in rows.values()}) == feature_etl_upsert(spark, folder).count()
+    assert ids.items() <= {k: r["id"] for k, r in rows.items()}.items() and len(ids) < len(rows)
+    # Every row, those held before included, is one of the extended feature table.
+    values = [c for c in extended.columns if c not in ("id", "project_id_alt")]
+    assert extended.select(F.col("project_id_alt").alias("id"), *values).exceptAll(extended_features(spark, folder).select("id", *values)).isEmpty()
+    assert {r["project_id_alt"]: r for r in extend_feature_target(spark, folder, target).collect()} == rows
