@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from tessera.plans import analysis, closure, deliveries, features, indicators, jobs, profiling, projects, suggestions
+from tessera.plans import analysis, closure, deliveries, features, indicators, jobs, portfolio, profiling, projects, suggestions
 
-_MODULES = (projects, indicators, features, analysis, profiling, jobs, deliveries, closure, suggestions)
+_MODULES = (projects, indicators, features, analysis, portfolio, profiling, jobs, deliveries, closure, suggestions)
 
 
 def available_jobs() -> dict:

@@ -55,7 +55,7 @@ def test_no_cross_joins_or_python_in_any_job(spark, data_dir):
         text = _plan(job(spark, folder))
         python = ("BatchEvalPython", "ArrowEvalPython")
         if name in SPELLING_JOBS:
-            # Spark has no function for canonical decomposition; it runs on distinct names, above the aggregation by name.
+            # Spark has no function for canonical decomposition; it runs on distinct names, so above their aggregation.
             assert text.index("ArrowEvalPython") < text.index("HashAggregate")
             python = python[:1]
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", *python):
