@@ -73,6 +73,15 @@ def test_stages_keep_what_they_should(spark, documents):
     assert left[5] == f"é {own('f')}".removesuffix("299 ") and left[6] == own("s").removesuffix("299 ") + "ende ü"
 
 
+def test_passages_of_fifty_words_are_cut(spark, documents):
+    own = lambda letter, n: " ".join(f"{letter}{i:04}" for i in range(n))
+    passage = own("p", 50)  # 299 bytes
+    rows = {1: f"{own('a', 90)} {passage} {own('b', 9)}", 2: f"{own('c', 5)} {passage}", 3: own("d", 200), 4: f"{own('e', 90)} {own('p', 20)}"}
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, documents(rows), "").collect()}
+    # Both passages have a space before them, and only one has another after it.
+    assert left == {1: f"{own('a', 90)} {own('b', 9)}", 2: own("c", 5), 3: rows[3], 4: rows[4]}
+
+
 def test_repeated_rows_and_missing_ids_keep_their_texts(spark, documents):
     own = lambda letter: " ".join(f"{letter}{i}" for i in range(300))
     rows = [(1, own("a")), (1, own("a")), (2, "some words"), (2, "some words"), (3, own("b")), (4, own("c")), (4, own("d"))]
