@@ -12,6 +12,10 @@ stretch of neighbouring ones:
    with shared prefixes left out, and merged by loser trees that pass on the known prefixes.
 4. Neighbours in that order that share enough are compared by what precedes their anchors,
    which decides for every string whether it occurs again.
+
+Where one passage is so frequent that its anchors would fill a key range alone, each copy still brings
+its own text at the passage's two edges. These *crowded* anchors are not sorted: each task notes every
+different string of theirs once, and the notes are compared in tasks chosen by the string's digest.
 """
 
 from __future__ import annotations
@@ -34,6 +38,12 @@ _GRAM = 8
 _BLOCK = 1 << 20
 # Suffixes in a sorted run before it is sent off.
 _RUN = 50_000
+# Anchors with equal bytes behind them that a key range always has room for.
+_ROOM = 1_000
+# Strings of crowded anchors that are compared at a time, for each suffix of a run.
+_STRINGS = 20
+# Groups that strings are dealt into, for each task of a shuffle.
+_STRING_GROUPS = 4
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -122,11 +132,45 @@ def _pack(part: int, items: list) -> dict:
     }
 
 
-def _sort_runs(length: int, splits: np.ndarray):
+def _note_strings(crowded: dict, length: int, first_part: int, groups: int) -> tuple[list[dict], list]:
+    """Every different string of the crowded anchors once, as rows dealt out by its digest.
+
+    ``crowded`` maps the bytes that an anchor's strings cover to the places where they lie. A string
+    found at one place is noted with it, one found at several with -1. What the latter cover is settled
+    and comes second, as items for ``_pack``.
+    """
+    digests = b"".join(xxhash.xxh3_128_digest(covered[i : i + length]) for covered in crowded for i in range(len(covered) - length + 1))
+    digests = np.frombuffer(digests, "S16")
+    sizes = np.array([len(covered) - length + 1 for covered in crowded])
+    ends = np.cumsum(sizes)
+    doc_ids = np.repeat(np.array([at[0][0] for at in crowded.values()], np.int64), sizes)
+    starts = np.arange(len(digests)) + np.repeat(np.array([at[0][1] for at in crowded.values()], np.int64) - ends + sizes, sizes)
+    copied = np.repeat(np.array([len(at) > 1 for at in crowded.values()]), sizes)
+    _, one, which = np.unique(digests, return_index=True, return_inverse=True)
+    again = (np.bincount(which, weights=1 + copied) > 1)[which]
+
+    settled = []
+    for at, low, high in zip(crowded.values(), (ends - sizes).tolist(), ends.tolist()):
+        found = np.flatnonzero(again[low:high])
+        if len(found):
+            settled += [(b"", b"", doc_id, first + int(found[0]), first + int(found[-1]), True) for doc_id, first in at]
+
+    digests, doc_ids, starts = digests[one], doc_ids[one], np.where(again, -1, starts)[one]
+    group = np.frombuffer(digests.tobytes(), "<u4")[::4] % groups
+    order = np.argsort(group, kind="stable")
+    rows = []
+    for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+        values = {"tails": digests[part], "doc_ids": doc_ids[part], "firsts": starts[part]}
+        rows.append({"part": first_part + int(group[part[0]])} | {k: v.tobytes() for k, v in values.items()})
+    return rows, settled
+
+
+def _sort_runs(length: int, splits: np.ndarray, groups: int):
     """Sort the suffixes at the anchors of a task's texts into front-coded runs, one per key range.
 
     Anchors with the same bytes around them stand in a run once, marked as copied. Where the
-    others lie is then settled; they travel in rows of their own, dealt over all tasks.
+    others lie is then settled; they travel in rows of their own, dealt over all tasks. Strings
+    of crowded anchors are noted instead, in ``groups`` parts that follow the key ranges.
     """
 
     def send(found: dict, settled: int) -> pa.RecordBatch:
@@ -143,23 +187,41 @@ def _sort_runs(length: int, splits: np.ndarray):
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        settled, size = -1 - (TaskContext.get().partitionId() << 20), 0
-        found = defaultdict(list)
+        settled, size, strings = -1 - (TaskContext.get().partitionId() << 20), 0, 0
+        found, crowded = defaultdict(list), defaultdict(list)
+
+        def send_strings() -> pa.RecordBatch:
+            rows, copies = _note_strings(crowded, length, len(splits) + 1, groups)
+            return pa.RecordBatch.from_pylist(rows + [_pack(settled, copies)] * bool(copies), schema=_RUN_ARROW)
+
         for batch in batches:
             for doc_id, text, stretches in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 if not stretches.is_valid:
                     continue
                 data = text.as_buffer().to_pybytes()
                 place, farthest, nearest = (stretches.values.field(i).to_numpy() for i in range(3))
-                for place, first, last in zip(place.tolist(), (place - farthest).tolist(), (place - nearest).tolist()):
-                    found[data[place : last + length], data[first:place]].append((doc_id, first, last))
-                    size += 1
+                is_crowded = stretches.values.field(3).to_pylist()
+                for place, first, last, many in zip(place.tolist(), (place - farthest).tolist(), (place - nearest).tolist(), is_crowded):
+                    if many:
+                        at = crowded[data[first : last + length]]
+                        strings += 1 if at else last - first + 1
+                        at.append((doc_id, first))
+                        if strings >= _STRINGS * _RUN:
+                            yield send_strings()
+                            settled, strings = settled - 1, 0
+                            crowded.clear()
+                    else:
+                        found[data[place : last + length], data[first:place]].append((doc_id, first, last))
+                        size += 1
                 if size >= _RUN:
                     yield send(found, settled)
                     settled, size = settled - 1, 0
                     found.clear()
         if found:
             yield send(found, settled)
+            settled -= 1
+        if crowded:
+            yield send_strings()
 
     return sort
 
@@ -192,14 +254,22 @@ def repeated_starts(shared: np.ndarray, before: list[bytes], lows: np.ndarray, l
     return near, far
 
 
-def _merge_runs(length: int):
-    """Merge the runs of one key range and give the stretches of bytes that occur again."""
+def _merge_runs(length: int, ranges: int):
+    """Merge the runs of one key range and give the stretches of bytes that occur again.
+
+    Parts from ``ranges`` on hold notes of strings, and those below 0 what is settled.
+    """
     follow = length - length // 2 + 1
 
     def merge(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         column = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
-        doc_ids, firsts, lasts = column("doc_ids", "<i8"), column("firsts", "<i8"), column("lasts", "<i8")
+        doc_ids, firsts = column("doc_ids", "<i8"), column("firsts", "<i8")
+        if rows[0]["part"] >= ranges:
+            which = np.unique(column("tails", "S16"), return_inverse=True)[1]
+            keep = (np.bincount(which) > 1)[which] & (firsts >= 0)
+            return pa.table({"doc_id": doc_ids[keep], "start": firsts[keep], "end": firsts[keep] + length})
+        lasts = column("lasts", "<i8")
         if rows[0]["part"] < 0:
             return pa.table({"doc_id": doc_ids, "start": firsts, "end": lasts + length})
 
@@ -249,21 +319,31 @@ def _merge_runs(length: int):
     return merge
 
 
+def _exchanged_runs(docs: DataFrame, length: int) -> tuple[DataFrame, int]:
+    """The rows that tasks exchange, to be grouped by ``part``, and the number of key ranges."""
+    found = store(_anchor_table(docs, length), "anchors")
+    repeated = store(found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-hashes")
+    parts = task_count(docs.sparkSession)
+    range_size = (repeated.agg(F.sum("n")).first()[0] or 0) / parts
+    repeated = repeated.select("hash", (F.col("n") > max(range_size, _ROOM)).alias("crowded"))
+    candidates = store(found.join(repeated, "hash").drop("hash"), "repeated-anchors")
+    sorted_ones = candidates.where("not crowded")
+    splits = sorted_ones.approxQuantile("head", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
+    splits = np.unique(np.array(splits or [], np.int64))
+    stretches = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("place", "farthest", "nearest", "crowded")).alias("stretches"))
+    # An outer join, so that Spark deals out the texts once for this and for cutting them.
+    dealt = docs.join(stretches, "doc_id", "left")
+    return dealt.mapInArrow(_sort_runs(length, splits, _STRING_GROUPS * parts), _RUN_SCHEMA), len(splits) + 1
+
+
 def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """Every stretch of bytes that strings of ``length`` bytes occurring elsewhere cover.
 
     ``docs`` has ``doc_id`` and the text's bytes ``data``. Returns ``doc_id``, ``start`` and ``end`` ; stretches of one document may overlap
     or touch.
     """
-    found = store(_anchor_table(docs, length), "anchors")
-    repeated = store(found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-hashes")
-    candidates = store(found.join(repeated, "hash", "left_semi").drop("hash"), "repeated-anchors")
-    parts = task_count(docs.sparkSession)
-    splits = candidates.approxQuantile("head", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    stretches = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("place", "farthest", "nearest")).alias("stretches"))
-    # An outer join, so that Spark deals out the texts once for this and for cutting them.
-    runs = docs.join(stretches, "doc_id", "left").mapInArrow(_sort_runs(length, np.unique(np.array(splits or [], np.int64))), _RUN_SCHEMA)
-    return runs.groupBy("part").applyInArrow(_merge_runs(length), "doc_id long, start long, end long")
+    runs, ranges = _exchanged_runs(docs, length)
+    return runs.groupBy("part").applyInArrow(_merge_runs(length, ranges), "doc_id long, start long, end long")
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:

@@ -52,6 +52,34 @@ def test_what_is_left_equals_brute_force(documents, monkeypatch, length, seed):
         assert sum(s["end"] - s["start"] for s in r["spans"]) == r["n_bytes"] - len(want[i])
 
 
+@pytest.mark.parametrize(("length", "run"), [(40, 5), (64, 50_000)])
+def test_strings_of_crowded_anchors_equal_brute_force(documents, monkeypatch, length, run):
+    monkeypatch.setattr(repeats, "_RUN", run)
+    monkeypatch.setattr(repeats, "_ROOM", 1)
+    monkeypatch.setattr(repeats, "task_count", lambda spark: 60)
+    texts = made_up_texts(random.Random(length), length)
+    got = {r["doc_id"]: bytes(r["kept"]) for r in remove_repeats(documents(texts), length).collect()}
+    assert got == brute(texts, length)
+
+
+def test_a_passage_in_most_documents_loads_no_part_alone(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "_ROOM", 50)
+    monkeypatch.setattr(repeats, "task_count", lambda spark: 40)
+    rng = random.Random(5)
+    own = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, other = own(300), [own(150) for _ in range(200)]
+    texts = {i: own(120) + (passage if i % 3 else other[i % 200]) + own(120) for i in range(900)}
+    docs = documents(texts).selectExpr("doc_id", "cast(text as binary) as data").repartition(8)
+    runs, ranges = repeats._exchanged_runs(docs, 100)
+    notes, items = Counter(), Counter()
+    for r in runs.collect():
+        (notes if r["part"] >= ranges else items)[r["part"]] += len(r["doc_ids"]) // 8
+    assert max(notes.values()) < 2 * np.median(list(notes.values()))
+    assert max(n for part, n in items.items() if part >= 0) < 400
+    got = {r["doc_id"]: bytes(r["kept"]) for r in remove_repeats(documents(texts), 100).collect()}
+    assert got == brute(texts, 100)
+
+
 def test_nothing_repeats_in_an_empty_table(documents):
     assert remove_repeats(documents([])).collect() == []
 
