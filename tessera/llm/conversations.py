@@ -267,7 +267,7 @@ def prefix_tree(conversations: DataFrame, head_id: Column | None = None, head_tu
     linked = found.where("depth > 0").select(
         "conv_id", (F.col("depth") - 1).alias("depth"), *[p.alias(f"print{j}") for j, p in enumerate(above)], F.col("before").alias("turn_hash"),
         "n_convs", "words", "ends_sha256",
-    )
+    )
     parents = found.select(*_NODE, F.col("conv_id").alias("parent"))
     linked = linked.join(parents, _NODE).withColumn("depth", F.col("depth") + 1).drop("print0", "print1", "turn_hash")
     root = found.where("depth = 0").select("conv_id", "depth", "n_convs", "words", "ends_sha256", F.lit(None).cast("long").alias("parent"))
@@ -279,4 +279,4 @@ def prefix_tree(conversations: DataFrame, head_id: Column | None = None, head_tu
     return _sum_below(nodes, deepest).select(
         "conv_id", "depth", F.col("parent").alias("parent_conv_id"), "n_convs", "n_children",
         F.col("leaves").alias("n_leaves"), F.col("saved").alias("saved_tokens"), "ends_sha256",
-    )
+    )

@@ -25,7 +25,7 @@ def brute(text):
     return (
         len(words), len(places), min(starts, default=None), max(starts, default=None),
         ",".join(sorted({label for _, label in places})), ",".join(sorted(labels)), round(score, 9),
-    )
+    )
 
 
 def test_scan_equals_brute_force(documents):

@@ -50,7 +50,7 @@ def test_rules_are_the_paths_of_a_tree():
             "DecisionTreeClassificationModel: depth=2", "  If (feature 1 <= 0.5)", "   If (feature 0 <= 2.0)", "    Predict: 1.0",
             "   Else (feature 0 > 2.0)", "    Predict: 0.0", "  Else (feature 1 > 0.5)", "   Predict: 0.0",
         ]
-    )
+    )
     assert tree_rules(tree) == ["f1 <= 0.5D", "f1 <= 0.5D AND f0 <= 2.0D", "f1 <= 0.5D AND f0 > 2.0D", "f1 > 0.5D"]
 
 
@@ -61,7 +61,7 @@ def plain_statistics(text):
     return [
         math.log10(len(text) + 1), share(str.isalpha), share(str.isupper), share(str.isnumeric),
         len(set(words)) / len(words) if text else 0.0, len(set(lines)) / len(lines) if text else 0.0, len(text) / len(words),
-    ]
+    ]
 
 
 def test_scores_equal_rules_in_plain_python(documents, model):

@@ -21,7 +21,7 @@ def made_up_texts(n, seed):
     parts = [
         "the", "ing", "Tion", "é", "É", "ß", "日本", "́", "J̌", "'s", "'LL", "12", "½", "!!", "$$$", "<|endoftext|>", "<|", "<|EndOfText|>", "<|STARTOFTEXT|>",
         " ", " ", " ", " ", "\n", "\t", "  ", " \n", " ", " ", "\x1c", "\x0b", "😀", "K", "İ", "Σ", "ας", "\x00", "_", "Ǆ",
-    ]
+    ]
     return ["".join(rng.choice(parts) for _ in range(rng.randint(0, 60))) for _ in range(n)]
 
 
