@@ -9,7 +9,7 @@ from tessera.llm.common import store, text_or_empty
 from tessera.llm.extendible import directory, prefix
 from tessera.operators.lookup import broadcast_small
 
-# Different texts per index bucket.
+# Different hashes per index bucket.
 BUCKET_KEYS = 1_000_000
 
 
@@ -27,29 +27,33 @@ def duplicate_groups(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFra
     Returns one row per document: ``doc_id``, ``keep_id`` (the smallest id of its group),
     ``group_size``, ``kept`` and ``text_sha256`` of the normalised text.
 
-    The index has one entry per different text: its 64-bit hash, digest, smallest id and
-    number of copies. Copies are combined before they are shuffled, so a text with very
-    many copies costs each task one row; texts that share a hash stay apart, because
-    entries are formed by comparing whole texts. A directory deals the entries into
-    bucket files, and each document then finds its entry by hash and digest.
+    A directory of hash prefixes doubles until no bucket holds more than ``bucket_keys``
+    different hashes. Each text goes to the bucket of its hash, where texts of one hash are
+    told apart by their bytes. The index keeps one entry for each: bucket, hash, digest,
+    smallest id and number of copies, in shared files in order of bucket and hash. Documents
+    then find their entries there. Copies are combined before they are shuffled, so a text
+    with very many copies costs each task one row.
 
     Null and empty texts are equal. A row repeated with the same id counts as a copy. An
     empty table gives an empty result; other columns are ignored.
     """
-    texts = docs.select("doc_id", normalised().alias("body"))
+    texts = docs.select("doc_id", normalised().alias("body")).withColumn("hash", F.xxhash64("body"))
+    keys = store(texts.select("doc_id", "hash", F.sha2("body", 256).alias("text_sha256")), "text-keys")
+    hashes = store(keys.select("hash").distinct().withColumn("size", F.lit(1).cast("long")), "text-hashes")
+    cells, bits = directory(hashes, bucket_keys)
+    cells = store(cells.select(F.col("cell").alias("_cell"), "bucket"), "text-directory")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_small(cells, row_bytes=64), prefix("hash", bits) == F.col("_cell")).drop("_cell")
+
     entries = (
-        texts.groupBy(F.xxhash64("body").alias("hash"), "body")
+        placed(texts)
+        .groupBy("bucket", "hash", "body")
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("hash", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
+        .select("bucket", "hash", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
     )
     entries = store(entries, "text-entries")
-    cells, bits = directory(entries.select("hash", F.lit(1).cast("long").alias("size")), bucket_keys)
-    cells = broadcast_small(cells.select(F.col("cell").alias("_cell"), "bucket"), row_bytes=64)
-    index = store(
-        entries.join(cells, prefix("hash", bits) == F.col("_cell")).drop("_cell").repartition("bucket", "hash"),
-        "text-index",
-    )
-    keys = texts.select("doc_id", F.xxhash64("body").alias("hash"), F.sha2("body", 256).alias("text_sha256"))
-    return keys.join(index, ["hash", "text_sha256"]).select(
+    index = store(entries.repartitionByRange("bucket", "hash").sortWithinPartitions("bucket", "hash"), "text-index")
+    return placed(keys).join(index, ["bucket", "hash", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
     )
