@@ -87,36 +87,47 @@ MOST_EDITS = 2
 NAME_COLUMNS = ("name", "official_name", "common_name")
 
 
+def shortened_hashes(text: str, most: int, begin: str = "1") -> str:
+    """SQL for the hashes of a text and of all that is left of it without up to ``most`` characters.
+
+    Characters are taken out from left to right, from ``begin`` on, so each choice of places comes up once.
+    """
+    whole = f"array(xxhash64({text}))"
+    if not most:
+        return whole
+    at = f"at{most}"
+    rest = f"concat(substring({text}, 1, {at} - 1), substring({text}, {at} + 1))"
+    # The one-element array keeps the shorter text, which is then used for each further place.
+    shorter = f"flatten(transform(array({rest}), rest{most} -> {shortened_hashes(f'rest{most}', most - 1, at)}))"
+    places = f"if(length({text}) >= {begin}, sequence({begin}, greatest({begin}, length({text}))), array())"
+    return f"concat({whole}, flatten(transform({places}, {at} -> {shorter})))"
+
+
+def pairs_to_compare(texts: DataFrame, entries: DataFrame, edits: int) -> DataFrame:
+    """Pairs of ``plain`` and ``entry`` with a hash in common, among them all that are within ``edits``."""
+    # A short text has hundreds of hashes, so few bytes are much work, which a set number of tasks shares.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = lambda df, text: df.repartition(tasks).select(text, F.explode(F.array_distinct(F.expr(shortened_hashes(text, edits)))).alias("left"))
+    return left(texts, "plain").join(left(entries, "entry").hint("merge"), "left").select("plain", "entry").distinct()
+
+
 def match_misspelt(names: DataFrame, registry: DataFrame, registry_rows: int, edits: int = MOST_EDITS) -> DataFrame:
     """Add to each distinct ``name`` the ``code`` of the nearest registry entry, if only one is nearest.
 
     ``distance`` is the fewest characters to insert, delete or replace, null above ``edits``; ``entries``
     counts the codes at that distance. Case, accents and the amount of white space don't count.
 
-    An entry is cut into one part more than there may be edits, so one part stands unchanged in
-    any name near enough, moved by no more than the edits. Names are joined with entries by
-    such parts and lengths, and only these pairs are compared.
+    Two texts so near to each other become equal when each loses some characters, no more than the
+    edits. So both are joined by hashes of what is left without them, and only these pairs are
+    compared. Other texts hardly ever share such a hash, however many words the names have in common.
     """
-    parts = edits + 1
-    begin = lambda part: f"(length * ({part}) div {parts})"
-    cut = f"substring(plain, {begin('part')} + moved + 1, {begin('part + 1')} - {begin('part')})"
-    each_part = F.explode(F.sequence(F.lit(0), F.lit(edits))).alias("part")
-
     entries = registry.select("alpha_3", F.explode(F.array(*NAME_COLUMNS)).alias("entry")).where("entry is not null")
-    entries = entries.select("alpha_3", plain_form("entry").alias("plain")).where("plain <> ''").distinct()
-    entries = entries.select("alpha_3", "plain", F.length("plain").alias("length"), F.lit(0).alias("moved"), each_part)
-    entries = entries.select("alpha_3", F.col("plain").alias("entry"), "length", "part", F.expr(cut).alias("text"))
-
+    entries = entries.select("alpha_3", plain_form("entry").alias("entry")).where("entry <> ''").distinct()
     plain = names.withColumn("plain", plain_form("name"))
-    own = F.length("plain")
     tried = plain.select("plain").where("plain <> ''").distinct()
-    tried = tried.select("plain", F.explode(F.sequence(F.greatest(F.lit(1), own - edits), own + edits)).alias("length"))
-    tried = tried.select("*", each_part).select("*", F.explode(F.sequence(F.lit(-edits), F.lit(edits))).alias("moved"))
-    inside = f"{begin('part')} + moved >= 0 and {begin('part + 1')} + moved <= length(plain)"
-    tried = tried.where(inside).select("plain", "length", "part", F.expr(cut).alias("text")).distinct()
 
-    near = tried.join(broadcast_small(entries, row_bound=registry_rows * len(NAME_COLUMNS) * parts), ["length", "part", "text"])
-    near = near.select("plain", "alpha_3", "entry").distinct().withColumn("distance", F.levenshtein("plain", "entry", edits)).where("distance >= 0")
+    pairs = pairs_to_compare(tried, entries.select("entry").distinct(), edits)
+    near = pairs.withColumn("distance", F.levenshtein("plain", "entry", edits)).where("distance >= 0").join(entries, "entry")
     by_distance = near.groupBy("plain", "distance").agg(F.count_distinct("alpha_3").alias("entries"), F.min("alpha_3").alias("code"))
     nearest = by_distance.groupBy("plain").agg(F.min(F.struct("distance", "entries", "code")).alias("best"))
     code = F.when(F.col("best.entries") == 1, F.col("best.code"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators.intervals import count_running
 from tessera.operators.stats import fit_line, leave_one_out_lines
 from tessera.plans.deliveries import with_known_state
-from tessera.plans.suggestions import match_misspelt
+from tessera.plans.suggestions import match_misspelt, pairs_to_compare
 from tessera.sources.records import new_fields, read_open_records
 from tessera.streaming.reports import _track
 
@@ -90,6 +90,14 @@ def test_misspelt_names(spark):
     assert got.count() == len(names)
 
 
+def test_common_words_bring_no_pairs(spark):
+    rng = random.Random(3)
+    names = ["united republic of " + "".join(rng.choice("abcdefghijklmnop") for _ in range(9)) for _ in range(200)]
+    texts = spark.createDataFrame([(n[:-1],) for n in names], "plain string")
+    pairs = pairs_to_compare(texts, spark.createDataFrame([(n,) for n in names], "entry string"), 2)
+    assert sorted(map(tuple, pairs.collect())) == sorted((n[:-1], n) for n in names)
+
+
 def test_records_with_other_fields(spark, scratch):
     lines = ['{"id":"1","z":"","a":{"c":{"d":" é"},"b":"2","e":{}},"n":1.50}', '{"z":null}', "{}"]
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{scratch}/r")
