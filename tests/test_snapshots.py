@@ -1,10 +1,13 @@
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from tessera.operators import lookup
+from tessera.sources import snapshots
 from tessera.sources.snapshots import is_written, newest_snapshot, read_snapshot, upsert, write_snapshot
 
 SCHEMA = StructType(
@@ -64,3 +67,25 @@ def test_a_stopped_upsert_leaves_the_table(spark, scratch):
         upsert(failing, root, "key", "t", SCHEMA)
     assert state(spark, root) == before
     assert load(spark, root, [("b", "b1", 2)]) == 1 and state(spark, root) == before | {"b": (2, "b1")}
+
+
+def test_an_upsert_leaves_stored_rows_where_they_lie(spark, scratch, monkeypatch):
+    plans = []
+
+    def write(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_snapshot(df, *args)
+
+    monkeypatch.setattr(snapshots, "write_snapshot", write)
+    states = []
+    for budget in (lookup.BROADCAST_BUDGET_BYTES, 0):
+        monkeypatch.setattr(lookup, "BROADCAST_BUDGET_BYTES", budget)
+        root = f"{scratch}/{budget}"
+        assert load(spark, root, [("a", "a1", 1), ("b", "b1", 1), (None, "n1", 1)]) == 3
+        assert load(spark, root, [("a", "a2", 2), (None, "n2", 2), ("c", "c1", 2), ("d", "d1", 2)]) == 2
+        states.append({k: v for k, (_, v) in state(spark, root).items()})
+        assert sorted(i for i, _ in state(spark, root).values()) == [1, 2, 3, 4, 5]
+    assert states == [{"a": "a2", "b": "b1", None: "n2", "c": "c1", "d": "d1"}] * 2
+    # Only the row counts of the new rows' partitions are shuffled, and stored rows just where their ids are too many to broadcast.
+    moves = [re.findall(r"hashpartitioning\((?!_bucket)", plan) for plan in plans]
+    assert not moves[1] and moves[3]
