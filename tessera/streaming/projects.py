@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from tessera.functions.text import first_token, parse_amount
 from tessera.operators.lookup import lookup_join, registry_code
 from tessera.plans import features as feat, jobs, projects as proj
-from tessera.sources.snapshots import is_written, latest_per_key, newest_snapshot, read_snapshot, write_once, write_snapshot
+from tessera.sources.snapshots import deal_by_key, is_written, latest_per_key, newest_snapshot, read_snapshot, write_once, write_snapshot
 from tessera.sources.tables import PROJECTS_SCHEMA, Sources
 
 
@@ -57,7 +57,8 @@ def start_batches(
 
 def read_latest_projects(spark: SparkSession, target_root: str) -> DataFrame:
     """The newest row of every project in a target kept by ``start_latest_projects``."""
-    return latest_per_key(spark.read.schema(PROJECTS_SCHEMA).parquet(target_root), "id", proj.LOAD_TIME)
+    rows = spark.read.schema(PROJECTS_SCHEMA).parquet(target_root)
+    return latest_per_key(deal_by_key(rows, "id", rows.count()), "id", proj.LOAD_TIME)
 
 
 def start_latest_projects(

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tessera.operators import lookup
+from tessera.plans.projects import projects_latest_versions
 from tessera.sources import snapshots
 from tessera.sources.snapshots import is_written, newest_snapshot, read_snapshot, upsert, write_snapshot
+from tessera.sources.tables import PROJECTS_SCHEMA
+from tessera.streaming.projects import read_latest_projects
 
 SCHEMA = StructType(
     [StructField("id", LongType()), StructField("key", StringType()), StructField("v", StringType()), StructField("t", TimestampNTZType())]
@@ -89,3 +92,15 @@ def test_an_upsert_leaves_stored_rows_where_they_lie(spark, scratch, monkeypatch
     # Only the row counts of the new rows' partitions are shuffled, and stored rows just where their ids are too many to broadcast.
     moves = [re.findall(r"hashpartitioning\((?!_bucket)", plan) for plan in plans]
     assert not moves[1] and moves[3]
+
+
+def test_newest_rows_of_a_large_table_are_found_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshots, "TASK_ROWS", 50)
+    # 1,000 made-up projects in two versions each.
+    made_up = {"id": "cast(id % 1000 as string)", "status": "cast(id div 1000 as string)", "loaded_at": "timestamp_ntz'2019-01-01' + make_dt_interval(id div 1000)"}
+    rows = spark.range(2000).select(*[F.expr(made_up.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in PROJECTS_SCHEMA])
+    rows.write.parquet(f"{scratch}/projects.parquet")
+    for found in (read_latest_projects(spark, f"{scratch}/projects.parquet"), projects_latest_versions(spark, scratch)):
+        got = found.select("id", "status", F.spark_partition_id().alias("task")).collect()
+        assert sorted((int(r["id"]), r["status"]) for r in got) == [(n, "1") for n in range(1000)]
+        assert max(sum(r["task"] == task for r in got) for task in {r["task"] for r in got}) <= 50
